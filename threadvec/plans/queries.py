@@ -216,3 +216,108 @@ def nearest_to_vector(spark: SparkSession, data_dir: str, q: list[float] | None
     p = _profiles(spark, data_dir)
     cands = _candidates(spark, data_dir, p, max_count)
     return neighbors.nearest_to_vector(spark, q or PROBE_VECTOR, cands, k)
+
+
+# ------------------------------------------------------------------- store
+
+
+def latest_store_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current store content: the latest put of each namespace and key."""
+    from threadvec.operators import store
+    return store.latest_store_records(tables.store_puts(spark, data_dir))
+
+
+def decode_store_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity, size and first entry of every current stored list."""
+    from threadvec.operators import store
+    return store.decode_payloads(latest_store_records(spark, data_dir))
+
+
+def explode_store_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per listed community of every current, valid stored list."""
+    from threadvec.operators import store
+    return store.explode_lists(latest_store_records(spark, data_dir))
+
+
+def lookup_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 20 stored communities for each lookup request."""
+    from threadvec.operators import store
+    return store.lookup(tables.lookup_requests(spark, data_dir), latest_store_records(spark, data_dir))
+
+
+def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Found and missing lookups per normalized kind."""
+    from threadvec.operators import store
+    return store.lookup_misses(tables.lookup_requests(spark, data_dir),
+                               latest_store_records(spark, data_dir))
+
+
+# ----------------------------------------------------------------- serving
+
+
+def _all_recommendations(spark: SparkSession, data_dir: str, max_count: int, k: int) -> DataFrame:
+    from threadvec.plans import jobs
+    p = _profiles(spark, data_dir)
+    counts = activity.community_counts(_comments(spark, data_dir, ["subreddit"]))
+    inactive = activity.inactive_communities(counts, max_count)
+    return jobs.search_keys(p.authors, p.communities, inactive, k)
+
+
+def serving_records(spark: SparkSession, data_dir: str, max_count: int = SAMPLE_MAX_COUNT,
+                    k: int = TOP_K) -> DataFrame:
+    """Key-value records of every author's and active community's ranked list."""
+    from threadvec.operators import serving
+    return serving.serving_records(_all_recommendations(spark, data_dir, max_count, k))
+
+
+def _publish(spark: SparkSession, data_dir: str, max_count: int, k: int, names: dict[str, str],
+             method: str, store_dir: str | None) -> DataFrame:
+    from threadvec.operators import serving
+    from threadvec.sources.kvstores import DirectoryStore, read_directory_store
+    store_dir = store_dir or scratch_path(spark, "store")
+    records = serving_records(spark, data_dir, max_count, k)
+
+    def make_client():
+        return DirectoryStore(store_dir)
+
+    serving.publish(records, make_client, names, method)
+    return read_directory_store(spark, store_dir)
+
+
+def publish_bucket_store(spark: SparkSession, data_dir: str, max_count: int = SAMPLE_MAX_COUNT,
+                         k: int = TOP_K, buckets: dict[str, str] | None = None,
+                         store_dir: str | None = None) -> DataFrame:
+    """Publishes every record into a bucket store; returns the store content."""
+    from threadvec.operators import serving
+    content = _publish(spark, data_dir, max_count, k, buckets or serving.NAMESPACES, "put",
+                       store_dir)
+    return content.select(F.col("container").alias("bucket"), "key", "value")
+
+
+def publish_hash_store(spark: SparkSession, data_dir: str, max_count: int = SAMPLE_MAX_COUNT,
+                       k: int = TOP_K, hashes: dict[str, str] | None = None,
+                       store_dir: str | None = None) -> DataFrame:
+    """Publishes every record into hash-store hashes; returns the store content."""
+    from threadvec.operators import serving
+    content = _publish(spark, data_dir, max_count, k, hashes or serving.NAMESPACES, "hset",
+                       store_dir)
+    return content.select(F.col("container").alias("hash"), F.col("key").alias("field"), "value")
+
+
+def recommend_and_publish(spark: SparkSession, data_dir: str, max_count: int = SAMPLE_MAX_COUNT,
+                          k: int = TOP_K, work_dir: str | None = None) -> DataFrame:
+    """The production batch from comments to published lists; returns the ranked rows."""
+    from threadvec.plans import jobs
+    from threadvec.sources.kvstores import DirectoryStore
+    work_dir = work_dir or scratch_path(spark, "recommend")
+    jobs.build_profiles(_comments(spark, data_dir), tables.stop_words(spark, data_dir),
+                        tables.word_vectors(spark, data_dir), f"{work_dir}/profiles")
+    jobs.find_inactive(_comments(spark, data_dir, ["subreddit"]), max_count,
+                       f"{work_dir}/inactive")
+    store_dir = f"{work_dir}/store"
+
+    def make_client():
+        return DirectoryStore(store_dir)
+
+    return jobs.recommend_and_publish(f"{work_dir}/profiles", f"{work_dir}/inactive", k,
+                                      f"{work_dir}/recommendations", make_client, spark=spark)

@@ -233,3 +233,67 @@ SELECT CAST(rank AS INTEGER) AS rank, community, similarity FROM (
   FROM cand c)
 WHERE rank <= {TOP_K}
 """
+
+_CURRENT_STORE = """
+current AS MATERIALIZED (
+  SELECT namespace, key, arg_max(value, (written_at, value)) AS value, max(written_at) AS written_at,
+         count(*) AS n_puts
+  FROM store_puts GROUP BY namespace, key),
+decoded AS MATERIALIZED (
+  SELECT namespace, key, value,
+         json_valid(value) AND json_type(value) = 'ARRAY'
+         AND coalesce(list_bool_and(list_transform(CAST(json_extract(value, '$[*]') AS JSON[]),
+               lambda e: json_type(e) = 'ARRAY' AND json_array_length(e) = 2
+                         AND json_type(e, '$[0]') = 'VARCHAR'
+                         AND json_type(e, '$[1]') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT'))), true)
+         AS valid
+  FROM current),
+items AS MATERIALIZED (
+  SELECT namespace, key, CAST(p AS INTEGER) AS position,
+         json_extract_string(e, '$[0]') AS community, CAST(json_extract(e, '$[1]') AS DOUBLE) AS similarity
+  FROM (SELECT namespace, key, unnest(CAST(json_extract(value, '$[*]') AS JSON[])) AS e,
+               generate_subscripts(CAST(json_extract(value, '$[*]') AS JSON[]), 1) AS p
+        FROM decoded WHERE valid))
+"""
+
+LATEST_STORE_RECORDS = "WITH " + _CURRENT_STORE + """
+SELECT namespace, key, value, written_at, n_puts FROM current
+"""
+
+DECODED_STORE_PAYLOADS = "WITH " + _CURRENT_STORE + """
+SELECT d.namespace, d.key, d.valid,
+       CASE WHEN d.valid THEN CAST(json_array_length(d.value) AS INTEGER) END AS n_items,
+       i.community AS top_community, i.similarity AS top_similarity
+FROM decoded d LEFT JOIN items i ON i.namespace = d.namespace AND i.key = d.key AND i.position = 1
+"""
+
+EXPLODED_STORE_LISTS = "WITH " + _CURRENT_STORE + """
+SELECT namespace, key, position, community, similarity FROM items
+"""
+
+_REQUESTS = r"""
+req AS (
+  SELECT request_id,
+         CASE WHEN lower(regexp_replace(kind, '^\s+|\s+$', '', 'g')) IN ('author', 'subreddit')
+              THEN lower(regexp_replace(kind, '^\s+|\s+$', '', 'g')) END AS ns,
+         lower(regexp_replace(query, '^\s+|\s+$', '', 'g')) AS qkey
+  FROM lookup_requests),
+hits AS (
+  SELECT r.request_id, r.ns, d.valid IS NOT NULL AND d.valid AS found, d.namespace, d.key
+  FROM req r LEFT JOIN decoded d ON d.namespace = r.ns AND d.key = r.qkey AND d.valid)
+"""
+
+LOOKUP_FIRST_20 = "WITH " + _CURRENT_STORE + "," + _REQUESTS + """
+SELECT h.request_id, h.found, i.position, i.community, i.similarity
+FROM hits h JOIN items i ON i.namespace = h.namespace AND i.key = h.key AND i.position <= 20
+WHERE h.found
+UNION ALL
+SELECT h.request_id, h.found, NULL, NULL, NULL FROM hits h
+WHERE NOT h.found OR NOT EXISTS (SELECT 1 FROM items i WHERE i.namespace = h.namespace AND i.key = h.key)
+"""
+
+LOOKUP_MISSES_BY_KIND = "WITH " + _CURRENT_STORE + "," + _REQUESTS + """
+SELECT coalesce(ns, 'invalid') AS kind_norm, count(*) AS n_requests,
+       count(*) FILTER (WHERE found) AS n_found, count(*) FILTER (WHERE NOT found) AS n_missing
+FROM hits GROUP BY coalesce(ns, 'invalid')
+"""
