@@ -321,3 +321,165 @@ def recommend_and_publish(spark: SparkSession, data_dir: str, max_count: int = S
 
     return jobs.recommend_and_publish(f"{work_dir}/profiles", f"{work_dir}/inactive", k,
                                       f"{work_dir}/recommendations", make_client, spark=spark)
+
+
+# --------------------------------------------------------------- ingestion
+
+
+def list_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dump objects waiting for conversion with line counts, sizes and arrival span."""
+    from threadvec.sources import dump
+    return dump.list_dump_files(tables.comment_dump(spark, data_dir))
+
+
+def quarantine_bad_lines(spark: SparkSession, data_dir: str,
+                         out_path: str | None = None) -> DataFrame:
+    """Writes every dump line that cannot become a comment, with its reason, to a side table."""
+    from threadvec.sources import dump
+    out_path = out_path or scratch_path(spark, "quarantine")
+    bad = dump.bad_lines(tables.comment_dump(spark, data_dir))
+    bad.write.mode("overwrite").partitionBy("dump_file").parquet(out_path)
+    return spark.read.parquet(out_path).select("dump_file", "line_no", "reason", "line")
+
+
+def dump_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-level fields and JSON value kinds per dump file."""
+    from threadvec.sources import dump
+    return dump.schema_drift(tables.comment_dump(spark, data_dir))
+
+
+def infer_dump_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One widened SQL type per top-level field over all dump lines."""
+    from threadvec.sources import dump
+    return dump.infer_schema(tables.comment_dump(spark, data_dir))
+
+
+def ingest_dump_to_table(spark: SparkSession, data_dir: str, table_path: str | None = None,
+                         quarantine_path: str | None = None) -> DataFrame:
+    """Converts new dump files into the comment table; returns the rows this run appended."""
+    from threadvec.plans import ingest
+    table_path = table_path or scratch_path(spark, "comment_table")
+    quarantine_path = quarantine_path or f"{table_path}_quarantine"
+    known = _comments(spark, data_dir, ["source_file"])
+    files = ingest.ingest(tables.comment_dump(spark, data_dir), table_path, quarantine_path,
+                          known_files=known)
+    return ingest.read_comments(spark, table_path, files)
+
+
+def restart_ingest_after_stop(spark: SparkSession, data_dir: str,
+                              table_path: str | None = None) -> DataFrame:
+    """Converts the dump in several commits, stopping after the first and restarting.
+
+    Returns the commit log: per file, the rows appended and the bad lines.
+    """
+    from threadvec.plans import ingest
+    table_path = table_path or scratch_path(spark, "comment_table")
+    quarantine_path = f"{table_path}_quarantine"
+    lines = tables.comment_dump(spark, data_dir)
+    known = _comments(spark, data_dir, ["source_file"])
+    ingest.ingest(lines, table_path, quarantine_path, known, files_per_commit=1, max_commits=1)
+    ingest.ingest(lines, table_path, quarantine_path, known, files_per_commit=1)
+    return ingest.committed_files(spark, table_path)
+
+
+def upsert_redelivered_comments(spark: SparkSession, data_dir: str,
+                                out_path: str | None = None) -> DataFrame:
+    """Merges the comment table with the good dump lines, one current row per id."""
+    from threadvec.operators.dedupe import latest_by_id
+    from threadvec.sources import dump
+    out_path = out_path or scratch_path(spark, "current_comments")
+    merged = _current_comments(spark, data_dir)
+    merged.write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
+def _current_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from threadvec.operators.dedupe import latest_by_id
+    from threadvec.sources import dump
+    old = _comments(spark, data_dir, dump.COMMENT_COLUMNS)
+    new = dump.convert(tables.comment_dump(spark, data_dir))
+    return latest_by_id(old.unionByName(new), dump.COMMENT_COLUMNS)
+
+
+def dedupe_comment_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per comment id of the comment table, with its number of copies."""
+    from threadvec.operators.dedupe import latest_by_id
+    cols = ["id", "author", "subreddit", "body", "created_utc", "score", "source_file",
+            "retrieved_on"]
+    return latest_by_id(_comments(spark, data_dir, cols), cols, count_copies=True)
+
+
+def scan_comment_table(spark: SparkSession, data_dir: str, community: str = "AskTheCommons",
+                       start: str = "2025-02-01 00:00:00",
+                       end: str = "2025-03-01 00:00:00") -> DataFrame:
+    """Comments of one community in a half-open time range; the filter reaches the scan."""
+    rows = _comments(spark, data_dir, ["id", "author", "subreddit", "body", "created_utc"])
+    return rows.where((F.col("subreddit") == community)
+                      & (F.col("created_utc") >= F.to_timestamp(F.lit(start)))
+                      & (F.col("created_utc") < F.to_timestamp(F.lit(end))))
+
+
+def holdout_split(spark: SparkSession, data_dir: str, author: str | None = None,
+                  community: str | None = None) -> DataFrame:
+    """The comment table without one author's comments in one community.
+
+    Without arguments the busiest pair is hidden.
+    """
+    from threadvec.operators import evaluation
+    cols = ["id", "author", "subreddit", "body", "created_utc", "score", "source_file",
+            "retrieved_on"]
+    comments = _comments(spark, data_dir, cols)
+    if author is None or community is None:
+        first = top_pairs(spark, data_dir, 1).collect()[0]
+        author, community = first.author, first.community
+    return evaluation.holdout_split(comments, author, community)
+
+
+def sample_training_subset(spark: SparkSession, data_dir: str, fraction: float = 0.2,
+                           seed: int = 42) -> DataFrame:
+    """A repeatable Bernoulli sample of the clean comments."""
+    return clean_comments(spark, data_dir).sample(withReplacement=False, fraction=fraction,
+                                                  seed=seed)
+
+
+# -------------------------------------------------------------- evaluation
+
+
+def _holdout_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = pipeline.holdout_rows(_comments(spark, data_dir), _stop_words(spark, data_dir))
+    return pipeline.build_profiles(rows, tables.word_vectors(spark, data_dir)).pairs
+
+
+def holdout_ranks_fixed_model(spark: SparkSession, data_dir: str, n: int = TRIALS,
+                              k: int = TOP_K) -> DataFrame:
+    """Where each busiest-pair trial's hidden community ranks, with fixed word vectors."""
+    from threadvec.operators import evaluation
+    trials = top_pairs(spark, data_dir, n)
+    ranks = evaluation.holdout_ranks(_holdout_pairs(spark, data_dir),
+                                     trials.select("trial_id", "author", "community"),
+                                     "trial_id", k)
+    return (trials.join(ranks.select("trial_id", "rank", "status"), "trial_id")
+            .select("trial_id", "author", "community", "n_comments", "rank", "status"))
+
+
+def hit_rate(spark: SparkSession, data_dir: str, shown: int = pipeline.SHOWN) -> DataFrame:
+    """Share of holdout trials whose hidden community is among the first ``shown``."""
+    from threadvec.operators import evaluation
+    return evaluation.hit_rate(holdout_ranks_fixed_model(spark, data_dir), shown)
+
+
+def random_holdout_trials(spark: SparkSession, data_dir: str, seed: str = "42") -> DataFrame:
+    """One repeatable random community per author to hide."""
+    from threadvec.operators import evaluation
+    return evaluation.random_trials(author_community_counts(spark, data_dir), seed)
+
+
+def random_holdout_ranks(spark: SparkSession, data_dir: str, seed: str = "42",
+                         k: int = TOP_K) -> DataFrame:
+    """Rank of each author's randomly hidden community, one independent trial per author."""
+    from threadvec.operators import evaluation
+    trials = random_holdout_trials(spark, data_dir, seed)
+    ranks = evaluation.holdout_ranks(_holdout_pairs(spark, data_dir),
+                                     trials.select("author", "community"), "author", k)
+    return (trials.join(ranks.select("author", "rank", "status"), "author")
+            .select("author", "community", "n_comments", "rank", "status"))
