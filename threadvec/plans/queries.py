@@ -483,3 +483,155 @@ def random_holdout_ranks(spark: SparkSession, data_dir: str, seed: str = "42",
                                      trials.select("author", "community"), "author", k)
     return (trials.join(ranks.select("author", "rank", "status"), "author")
             .select("author", "community", "n_comments", "rank", "status"))
+
+
+# ---------------------------------------------------------------- training
+
+
+def _usable_token_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipeline.usable_rows(_comments(spark, data_dir), _stop_words(spark, data_dir))
+
+
+def train_word_model(spark: SparkSession, data_dir: str, min_count: int = SAMPLE_MIN_COUNT,
+                     vector_size: int = DIM, model_path: str | None = None,
+                     overwrite: bool = False) -> DataFrame:
+    """Trains word vectors on the clean comments and saves the model."""
+    from threadvec.operators import training
+    from threadvec.sources.word_model import save_word_model
+    model_path = model_path or scratch_path(spark, "word_model")
+    model, vocab = training.train(_usable_token_rows(spark, data_dir), vector_size, min_count)
+    table = training.trained_table(model, vocab)
+    save_word_model(table.select("word", "vector"), model_path, overwrite)
+    return table
+
+
+def save_and_load_word_model(spark: SparkSession, data_dir: str,
+                             model_path: str | None = None) -> DataFrame:
+    """Saves the word table as a model at a new location and loads it back."""
+    from threadvec.sources.word_model import load_word_model, save_word_model
+    model_path = model_path or scratch_path(spark, "word_model")
+    save_word_model(tables.word_vectors(spark, data_dir), model_path)
+    return load_word_model(spark, model_path)
+
+
+def profiles_from_trained_model(spark: SparkSession, data_dir: str,
+                                min_count: int = SAMPLE_MIN_COUNT,
+                                out_dir: str | None = None) -> DataFrame:
+    """Trains the word model, then builds and writes community and author profiles with it."""
+    from threadvec.operators import training
+    from threadvec.plans import jobs
+    from threadvec.sources.word_model import load_word_model, save_word_model
+    out_dir = out_dir or scratch_path(spark, "trained_profiles")
+    model, _ = training.train(_usable_token_rows(spark, data_dir), DIM, min_count)
+    save_word_model(training.model_vectors(model), f"{out_dir}/word_model")
+    written = jobs.build_profiles(_comments(spark, data_dir), tables.stop_words(spark, data_dir),
+                                  load_word_model(spark, f"{out_dir}/word_model"), out_dir)
+    return jobs.profiles_long(written)
+
+
+def holdout_validation_retrain(spark: SparkSession, data_dir: str, n: int = TRIALS,
+                               min_count: int = 500, vector_size: int = DIM,
+                               k: int = TOP_K) -> DataFrame:
+    """Hides each busiest pair in turn, retrains, rebuilds profiles and ranks the hidden community."""
+    from threadvec.plans import validation
+    comments = _comments(spark, data_dir, ["author", "subreddit", "body"])
+    return validation.retrain_trials(comments, tables.stop_words(spark, data_dir),
+                                     top_pairs(spark, data_dir, n), vector_size, min_count, k)
+
+
+def parameter_sweep(spark: SparkSession, data_dir: str,
+                    grid: list[tuple[int, int]] | None = None, n: int = TRIALS) -> DataFrame:
+    """Vocabulary size and retrained holdout hit rate for each (vector_size, min_count)."""
+    from threadvec.plans import validation
+    comments = _comments(spark, data_dir, ["author", "subreddit", "body"])
+    return validation.sweep(comments, tables.stop_words(spark, data_dir),
+                            top_pairs(spark, data_dir, n), grid or [(25, 500), (10, 500)])
+
+
+# ------------------------------------------------------- approximate search
+
+LSH_TABLES = 8
+LSH_BITS = 8
+LSH_TARGET_FACTOR = 3
+
+
+def cosine_lsh_index(spark: SparkSession, data_dir: str, max_count: int = SAMPLE_MAX_COUNT,
+                     n_tables: int = LSH_TABLES, n_bits: int = LSH_BITS,
+                     out_path: str | None = None) -> DataFrame:
+    """Buckets of every active community in each hash table; the index is written for search."""
+    from threadvec.operators import lsh
+    out_path = out_path or scratch_path(spark, "lsh_index")
+    p = _profiles(spark, data_dir)
+    cands = _candidates(spark, data_dir, p, max_count)
+    index = lsh.build_index(cands, lsh.hyperplanes(n_tables, n_bits))
+    index.write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
+def _approximate(spark: SparkSession, data_dir: str, kind: str, max_count: int, k: int,
+                 n_tables: int, n_bits: int, factor: int) -> DataFrame:
+    from threadvec.operators import lsh
+    p = _profiles(spark, data_dir)
+    cands = pipeline.cut_lineage(_candidates(spark, data_dir, p, max_count))
+    planes = lsh.hyperplanes(n_tables, n_bits)
+    index = pipeline.cut_lineage(lsh.build_index(cands, planes))
+    if kind == "author":
+        queries, key = p.authors.select("author", "vector"), "author"
+    else:
+        queries, key = cands.select(F.col("community").alias("key"), "vector"), "key"
+    return lsh.widening_search(queries, key, cands, index, planes, k, target=factor * k)
+
+
+def approximate_recommend_for_authors(spark: SparkSession, data_dir: str,
+                                      max_count: int = SAMPLE_MAX_COUNT, k: int = TOP_K,
+                                      n_tables: int = LSH_TABLES, n_bits: int = LSH_BITS,
+                                      factor: int = LSH_TARGET_FACTOR) -> DataFrame:
+    """Author recommendations scoring only pairs that share hash buckets."""
+    return _approximate(spark, data_dir, "author", max_count, k, n_tables, n_bits, factor)
+
+
+def approximate_similar_communities(spark: SparkSession, data_dir: str,
+                                    max_count: int = SAMPLE_MAX_COUNT, k: int = TOP_K,
+                                    n_tables: int = LSH_TABLES, n_bits: int = LSH_BITS,
+                                    factor: int = LSH_TARGET_FACTOR) -> DataFrame:
+    """Similar communities scoring only pairs that share hash buckets."""
+    found = _approximate(spark, data_dir, "community", max_count, k, n_tables, n_bits, factor)
+    return found.select(F.col("key").alias("community"), "rank",
+                        F.col("community").alias("neighbor"), "similarity")
+
+
+def widening_lsh_search(spark: SparkSession, data_dir: str, max_count: int = SAMPLE_MAX_COUNT,
+                        k: int = TOP_K, n_tables: int = LSH_TABLES,
+                        n_bits: int = LSH_BITS) -> DataFrame:
+    """Author search widening buckets until every author has ``k`` candidates."""
+    return _approximate(spark, data_dir, "author", max_count, k, n_tables, n_bits, 1)
+
+
+def lsh_recall_report(spark: SparkSession, data_dir: str, max_count: int = SAMPLE_MAX_COUNT,
+                      k: int = 20, settings: list[tuple[int, int, int]] | None = None) -> DataFrame:
+    """Recall against exact search and share of pairs scored, per (tables, bits, factor)."""
+    from threadvec.operators import lsh
+    p = _profiles(spark, data_dir)
+    cands = pipeline.cut_lineage(_candidates(spark, data_dir, p, max_count))
+    authors = pipeline.cut_lineage(pipeline.nonzero(p.authors).select("author", "vector"))
+    exact = pipeline.cut_lineage(neighbors.cosine_top_k(authors, ["author"], cands, k,
+                                                        neighbor="community"))
+    n_pairs = authors.count() * cands.count()
+    out = []
+    for n_tables, n_bits, factor in settings or [(4, 8, 1), (8, 10, 3)]:
+        planes = lsh.hyperplanes(n_tables, n_bits)
+        index = pipeline.cut_lineage(lsh.build_index(cands, planes))
+        approx = pipeline.cut_lineage(
+            lsh.widening_search(authors, "author", cands, index, planes, k, factor * k))
+        scored = lsh_scored_pairs(authors, index, planes, factor * k)
+        out.append((n_tables, n_bits, factor, k, lsh.recall(approx, exact, "author"),
+                    scored / n_pairs if n_pairs else 0.0))
+    return spark.createDataFrame(out, "n_tables int, n_bits int, target_factor int, k int, "
+                                      "recall double, share_scored double")
+
+
+def lsh_scored_pairs(authors: DataFrame, index: DataFrame, planes, target: int) -> int:
+    """Pairs sharing a full-length bucket in some table: the first-round scoring work."""
+    from threadvec.operators import lsh
+    qb = lsh.with_buckets(authors, "author", "vector", planes)
+    return qb.join(index, ["table_id", "bucket"]).select("author", "community").distinct().count()
