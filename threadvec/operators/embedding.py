@@ -40,36 +40,42 @@ def sized_for_broadcast(words: DataFrame, limit: int = MAX_BROADCAST_WORDS) -> D
 
 
 def _weighted_sums(dim: int) -> list:
-    weight = F.try_divide(F.lit(1.0), F.col("n_tokens"))
+    weight = F.try_divide(F.col("_sign").cast("double"), F.col("n_tokens"))
     return [F.coalesce(F.sum(F.col(f"w{i}") * weight), F.lit(0.0)).alias(f"v{i}")
             for i in range(dim)]
 
 
-def token_rows(rows: DataFrame, keys: list[str], filtered: str = "filtered") -> DataFrame:
+def token_rows(rows: DataFrame, keys: list[str], filtered: str = "filtered",
+               sign: str | None = None) -> DataFrame:
     """One row per token occurrence, plus one row with a null token for an empty comment.
 
     ``pos`` is the token position; position 0 or a null position marks the
     one row that stands for the comment itself, so comments can be counted
     after the explode without an identifier.
     """
-    return rows.select(*keys, F.size(filtered).alias("n_tokens"),
+    weight = F.col(sign) if sign else F.lit(1)
+    return rows.select(*keys, F.size(filtered).alias("n_tokens"), weight.alias("_sign"),
                        F.posexplode_outer(filtered).alias("pos", "word"))
 
 
 def pair_sums(rows: DataFrame, words: DataFrame, keys: list[str] | None = None,
-              dim: int = DIM, filtered: str = "filtered") -> DataFrame:
+              dim: int = DIM, filtered: str = "filtered", sign: str | None = None) -> DataFrame:
     """Per key combination: ``n_comments``, ``n_nonzero`` and the sum ``v0..`` of comment vectors.
 
     ``n_nonzero`` counts token occurrences whose word vector is non-zero; a
-    key whose count is 0 has no comment with a non-zero vector.
+    key whose count is 0 has no comment with a non-zero vector.  With a
+    ``sign`` column of +1/-1 the sums are signed, which gives the change to
+    apply when comments are replaced or removed.
     """
     keys = keys or ["author", "subreddit"]
-    exploded = token_rows(rows, keys, filtered)
+    exploded = token_rows(rows, keys, filtered, sign)
     joined = exploded.join(words, "word", "left")
     first_row = F.col("pos").isNull() | (F.col("pos") == 0)
     return joined.groupBy(*keys).agg(
-        F.count(F.when(first_row, 1)).alias("n_comments"),
-        F.count(F.when(F.col("nonzero"), 1)).alias("n_nonzero"),
+        F.coalesce(F.sum(F.when(first_row, F.col("_sign"))), F.lit(0)).cast("long")
+        .alias("n_comments"),
+        F.coalesce(F.sum(F.when(F.col("nonzero"), F.col("_sign"))), F.lit(0)).cast("long")
+        .alias("n_nonzero"),
         *_weighted_sums(dim),
     )
 

@@ -635,3 +635,98 @@ def lsh_scored_pairs(authors: DataFrame, index: DataFrame, planes, target: int)
     from threadvec.operators import lsh
     qb = lsh.with_buckets(authors, "author", "vector", planes)
     return qb.join(index, ["table_id", "bucket"]).select("author", "community").distinct().count()
+
+
+# ------------------------------------------------------------ incremental
+
+
+def _profiles_long(p: pipeline.Profiles) -> DataFrame:
+    a = p.authors.select(F.lit("author").alias("kind"), F.col("author").alias("name"), "vector",
+                         "n_comments", "n_nonzero")
+    c = p.communities.select(F.lit("community").alias("kind"), F.col("community").alias("name"),
+                             "vector", "n_comments", "n_nonzero")
+    return a.unionByName(c)
+
+
+def incremental_profile_update(spark: SparkSession, data_dir: str,
+                               root: str | None = None) -> DataFrame:
+    """Brings stored profiles up to date with a new dump by applying only the changes."""
+    from threadvec.operators.dedupe import latest_by_id
+    from threadvec.plans import incremental
+    from threadvec.sources import dump
+    root = root or scratch_path(spark, "profile_versions")
+    cols = incremental.KEY_COLUMNS
+    base = pipeline.cut_lineage(latest_by_id(_comments(spark, data_dir, cols), cols))
+    stop = _stop_words(spark, data_dir)
+    base_profiles = pipeline.build_profiles(pipeline.usable_rows(base, stop),
+                                            tables.word_vectors(spark, data_dir))
+    incremental.write_version(_profiles_long(base_profiles), root, "v0")
+    arrivals = dump.convert(tables.comment_dump(spark, data_dir)).select(*cols)
+    delta = incremental.profile_delta(
+        incremental.changed_versions(base, arrivals), stop,
+        embedding.sized_for_broadcast(embedding.word_table(tables.word_vectors(spark, data_dir))))
+    updated = incremental.apply_delta(incremental.read_profiles(spark, root), delta)
+    written = incremental.write_version(updated, root, "v1")
+    return written.select("kind", "name", "vector", "n_comments")
+
+
+def _current(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipeline.cut_lineage(_current_comments(spark, data_dir))
+
+
+def refresh_touched_recommendations(spark: SparkSession, data_dir: str,
+                                    max_count: int = SAMPLE_MAX_COUNT, k: int = TOP_K,
+                                    store_dir: str | None = None) -> DataFrame:
+    """Recomputes and republishes recommendations of authors with new comments only."""
+    from threadvec.operators import serving
+    from threadvec.operators.cleaning import author_exists
+    from threadvec.sources import dump
+    from threadvec.sources.kvstores import DirectoryStore
+    store_dir = store_dir or scratch_path(spark, "store")
+    current = _current(spark, data_dir)
+    p = pipeline.build_profiles(pipeline.usable_rows(current, _stop_words(spark, data_dir)),
+                                tables.word_vectors(spark, data_dir))
+    counts = activity.community_counts(current)
+    cands = pipeline.candidates(p.communities, counts, max_count)
+    touched = (dump.convert(tables.comment_dump(spark, data_dir)).where(author_exists())
+               .select("author").distinct())
+    authors = p.authors.join(touched, "author", "left_semi").select("author", "vector")
+    recs = neighbors.cosine_top_k(authors, ["author"], cands, k, neighbor="community")
+    recs = pipeline.cut_lineage(recs)
+    records = serving.serving_records(recs.select(F.lit("author").alias("kind"),
+                                                  F.col("author").alias("key"), "rank",
+                                                  "community", "similarity"))
+
+    def make_client():
+        return DirectoryStore(store_dir)
+
+    serving.publish(records, make_client, serving.NAMESPACES, "put")
+    return recs.select("author", "rank", "community", "similarity")
+
+
+def end_to_end_refresh(spark: SparkSession, data_dir: str, max_count: int = SAMPLE_MAX_COUNT,
+                       k: int = TOP_K, work_dir: str | None = None) -> DataFrame:
+    """Ingest, merge, rebuild profiles, find inactive communities, search and publish."""
+    from threadvec.operators.dedupe import latest_by_id
+    from threadvec.plans import ingest, jobs
+    from threadvec.sources import dump
+    from threadvec.sources.kvstores import DirectoryStore
+    work_dir = work_dir or scratch_path(spark, "refresh")
+    table = f"{work_dir}/comment_table"
+    lines = tables.comment_dump(spark, data_dir)
+    old = _comments(spark, data_dir, dump.COMMENT_COLUMNS)
+    files = ingest.ingest(lines, table, f"{work_dir}/quarantine", known_files=old)
+    arrived = ingest.read_comments(spark, table, files)
+    merged = latest_by_id(old.unionByName(arrived), dump.COMMENT_COLUMNS)
+    merged.write.mode("overwrite").parquet(f"{work_dir}/current_comments")
+    current = spark.read.parquet(f"{work_dir}/current_comments")
+    jobs.build_profiles(current, tables.stop_words(spark, data_dir),
+                        tables.word_vectors(spark, data_dir), f"{work_dir}/profiles")
+    jobs.find_inactive(current, max_count, f"{work_dir}/inactive")
+    store_dir = f"{work_dir}/store"
+
+    def make_client():
+        return DirectoryStore(store_dir)
+
+    return jobs.recommend_and_publish(f"{work_dir}/profiles", f"{work_dir}/inactive", k,
+                                      f"{work_dir}/recommendations", make_client, spark=spark)
