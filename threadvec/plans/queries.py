@@ -730,3 +730,39 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str, max_count: int = SAMP
 
     return jobs.recommend_and_publish(f"{work_dir}/profiles", f"{work_dir}/inactive", k,
                                       f"{work_dir}/recommendations", make_client, spark=spark)
+
+
+def holdout_ranks_approximate(spark: SparkSession, data_dir: str, n: int = TRIALS,
+                              k: int = TOP_K, n_tables: int = LSH_TABLES,
+                              n_bits: int = LSH_BITS) -> DataFrame:
+    """Holdout trials ranked through the hash index instead of exact search.
+
+    Each trial's author profile excludes the hidden pair; it is searched with
+    the widening hash search over every community with a non-zero comment
+    vector (indexed once, without per-trial changes), and the hidden
+    community's position in the returned list is its rank.
+    """
+    from threadvec.operators import evaluation, lsh
+    trials = top_pairs(spark, data_dir, n)
+    pairs = _holdout_pairs(spark, data_dir)
+    tp = evaluation.trial_profiles(pairs, trials.select("trial_id", "author", "community"),
+                                   "trial_id")
+    comps = [f"v{i}" for i in range(DIM)]
+    cands = pipeline.cut_lineage(
+        pairs.where(F.col("subreddit").isNotNull())
+        .groupBy(F.col("subreddit").alias("community"))
+        .agg(F.sum("n_nonzero").alias("nz"), *[F.sum(c).alias(c) for c in comps])
+        .where(F.col("nz") > 0).select("community", F.array(*comps).alias("vector")))
+    planes = lsh.hyperplanes(n_tables, n_bits)
+    index = pipeline.cut_lineage(lsh.build_index(cands, planes))
+    queries = tp.where(F.col("a_nonzero") > 0).select("trial_id", F.col("a_vec").alias("vector"))
+    found = lsh.widening_search(queries, "trial_id", cands, index, planes, k)
+    hits = found.select("trial_id", F.col("community"), F.col("rank").alias("_r"))
+    joined = (tp.select("trial_id", "author", "community", "a_nonzero")
+              .join(hits, ["trial_id", "community"], "left"))
+    status = (F.when(F.col("a_nonzero") <= 0, "no_profile")
+              .when(F.col("_r").isNotNull(), "ranked").otherwise("miss"))
+    ranked = joined.select("trial_id", F.when(status == "ranked", F.col("_r")).alias("rank"),
+                           status.alias("status"))
+    return (trials.join(ranked, "trial_id")
+            .select("trial_id", "author", "community", "n_comments", "rank", "status"))
