@@ -297,3 +297,41 @@ SELECT coalesce(ns, 'invalid') AS kind_norm, count(*) AS n_requests,
        count(*) FILTER (WHERE found) AS n_found, count(*) FILTER (WHERE NOT found) AS n_missing
 FROM hits GROUP BY coalesce(ns, 'invalid')
 """
+
+DUMP_FILE_LISTING = """
+SELECT dump_file, count(*) AS n_lines, sum(octet_length(encode(line)) + 1) AS n_bytes,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM comment_dump GROUP BY dump_file
+"""
+
+CURRENT_ROW_PER_ID = """
+SELECT id, author, subreddit, body, created_utc, score, source_file, retrieved_on, n_copies FROM (
+  SELECT *, count(*) OVER (PARTITION BY id) AS n_copies,
+         row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC NULLS LAST,
+                            source_file DESC NULLS LAST, score DESC NULLS LAST, body DESC NULLS LAST,
+                            author DESC NULLS LAST, subreddit DESC NULLS LAST,
+                            created_utc DESC NULLS LAST) AS rn
+  FROM comment_log)
+WHERE rn = 1
+"""
+
+BUSIEST_COMMUNITY_FEBRUARY_SCAN = """
+SELECT id, author, subreddit, body, created_utc FROM comment_log
+WHERE subreddit = 'AskTheCommons'
+  AND created_utc >= TIMESTAMPTZ '2025-02-01 00:00:00+00'
+  AND created_utc < TIMESTAMPTZ '2025-03-01 00:00:00+00'
+"""
+
+WITHOUT_BUSIEST_PAIR = f"""
+WITH top AS ({BUSIEST_PAIRS.replace(f'LIMIT {TRIALS}', 'LIMIT 1')})
+SELECT id, author, subreddit, body, created_utc, score, source_file, retrieved_on
+FROM comment_log
+WHERE NOT (author IS NOT DISTINCT FROM (SELECT author FROM top)
+           AND subreddit IS NOT DISTINCT FROM (SELECT community FROM top))
+"""
+
+RANDOM_COMMUNITY_PER_AUTHOR = f"""
+SELECT author, arg_min(community, md5('42|' || author || '|' || community)) AS community,
+       arg_min(n_comments, md5('42|' || author || '|' || community)) AS n_comments
+FROM ({AUTHOR_COMMUNITY_COUNTS}) GROUP BY author
+"""
