@@ -335,3 +335,51 @@ SELECT author, arg_min(community, md5('42|' || author || '|' || community)) AS c
        arg_min(n_comments, md5('42|' || author || '|' || community)) AS n_comments
 FROM ({AUTHOR_COMMUNITY_COUNTS}) GROUP BY author
 """
+
+# Holdout rows keep every body kind; a null body has no tokens.
+_HOLDOUT_VECTORS = ("WITH " + _COMMENT_VECTORS.replace(
+    "WHERE author IS NOT NULL AND author <> '[deleted]' AND body IS NOT NULL AND body <> '[deleted]'",
+    "WHERE author IS NOT NULL AND author <> '[deleted]'"))
+
+HOLDOUT_RANKS_FIXED_VECTORS = _HOLDOUT_VECTORS + f""",
+trials AS MATERIALIZED ({BUSIEST_PAIRS}),
+outside AS MATERIALIZED (
+  SELECT t.trial_id, v.author, v.subreddit, v.i, v.x, v.n_nonzero
+  FROM trials t JOIN cvec v
+    ON NOT (v.author = t.author AND v.subreddit IS NOT DISTINCT FROM t.community)),
+aprof_t AS MATERIALIZED (
+  SELECT k.trial_id, list(s ORDER BY i) AS vector, max(nz) AS nz FROM (
+    SELECT k.trial_id, k.i, sum(k.x) AS s, sum(k.n_nonzero) AS nz
+    FROM outside k JOIN trials t ON t.trial_id = k.trial_id AND k.author = t.author
+    GROUP BY k.trial_id, k.i) k GROUP BY k.trial_id),
+cprof_t AS MATERIALIZED (
+  SELECT trial_id, subreddit AS community, list(s ORDER BY i) AS vector, max(nz) AS nz FROM (
+    SELECT trial_id, subreddit, i, sum(x) AS s, sum(n_nonzero) AS nz FROM outside
+    WHERE subreddit IS NOT NULL GROUP BY trial_id, subreddit, i)
+  GROUP BY trial_id, subreddit),
+scored AS MATERIALIZED (
+  SELECT c.trial_id, c.community, round({_cosine('a.vector', 'c.vector')}, 9) AS r
+  FROM cprof_t c JOIN aprof_t a ON a.trial_id = c.trial_id
+  WHERE c.nz > 0 AND a.nz > 0),
+target AS (
+  SELECT t.trial_id,
+         (SELECT 1 + count(*) FROM scored b, scored h
+          WHERE b.trial_id = t.trial_id AND h.trial_id = t.trial_id AND h.community = t.community
+            AND b.community <> t.community
+            AND (b.r > h.r OR (b.r = h.r AND b.community < t.community))) AS pos,
+         EXISTS (SELECT 1 FROM scored h WHERE h.trial_id = t.trial_id AND h.community = t.community) AS cand,
+         coalesce((SELECT nz FROM aprof_t a WHERE a.trial_id = t.trial_id), 0) AS anz
+  FROM trials t)
+SELECT t.trial_id, t.author, t.community, t.n_comments,
+       CASE WHEN g.anz > 0 AND g.cand AND g.pos <= {TOP_K} THEN CAST(g.pos AS INTEGER) END AS rank,
+       CASE WHEN g.anz = 0 THEN 'no_profile' WHEN g.cand AND g.pos <= {TOP_K} THEN 'ranked'
+            ELSE 'miss' END AS status
+FROM trials t JOIN target g ON g.trial_id = t.trial_id
+"""
+
+HOLDOUT_HIT_RATE_AT_20 = f"""
+SELECT count(*) AS n_trials, count(*) FILTER (WHERE status = 'ranked' AND rank <= 20) AS n_hits,
+       CAST(count(*) FILTER (WHERE status = 'ranked' AND rank <= 20) AS DOUBLE) / nullif(count(*), 0)
+         AS hit_rate
+FROM ({HOLDOUT_RANKS_FIXED_VECTORS})
+"""
