@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from threadvec.functions.vectors import DIM, is_nonzero
 from threadvec.operators import activity, embedding
 from threadvec.operators.cleaning import author_exists, clean_comments, with_filtered_tokens
-from threadvec.session import checkpoint_root
+from threadvec.session import scratch_path
 
 # Library defaults are the production constants.
 MAX_COUNT = 10_000
@@ -25,10 +25,29 @@ TOP_K = 100
 SHOWN = 20
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and read it from there."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Writes ``df`` as Parquet below the shared checkpoint folder and reads it back.
+
+    The written table ends the lineage (a lost executor recomputes from it,
+    not from the comments) and later reads prune columns.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartitions ``df`` when its scan gives fewer tasks than the cluster has cores.
+
+    Few, large row groups (small tables written in one piece) would put all
+    text work in one task; large tables already have many splits and are
+    left alone, so this never adds a shuffle of a big input.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 @dataclass
@@ -49,13 +68,13 @@ class Profiles:
 
 def usable_rows(comments: DataFrame, stop_words: list[str]) -> DataFrame:
     """Clean comments with their stop-word-free tokens in ``filtered``."""
-    rows = clean_comments(comments.select("author", "subreddit", "body"))
+    rows = spread(clean_comments(comments.select("author", "subreddit", "body")))
     return with_filtered_tokens(rows, stop_words)
 
 
 def holdout_rows(comments: DataFrame, stop_words: list[str]) -> DataFrame:
     """Rows of existing authors with every kind of body; a null body has no tokens."""
-    rows = comments.select("author", "subreddit", "body").where(author_exists())
+    rows = spread(comments.select("author", "subreddit", "body").where(author_exists()))
     return with_filtered_tokens(rows, stop_words)
 
 
@@ -64,7 +83,7 @@ def build_profiles(rows: DataFrame, word_vectors: DataFrame, dim: int = DIM,
     words = embedding.sized_for_broadcast(embedding.word_table(word_vectors, dim))
     pairs = embedding.pair_sums(rows, words, ["author", "subreddit"], dim)
     if checkpoint:
-        pairs = cut_lineage(pairs)
+        pairs = cut_lineage(pairs, "pair_sums")
     return Profiles(pairs, dim)
 
 
