@@ -83,3 +83,23 @@ def test_training_refuses_empty_vocabulary_and_existing_model(spark, small_dir,
         save_word_model(tables.word_vectors(spark, small_dir), path)
     assert loaded.count() == tables.word_vectors(spark, small_dir).count()
     assert F is not None
+
+
+def test_ingest_to_orc(spark, small_dir, scratch):
+    lines = tables.comment_dump(spark, small_dir)
+    path = f"{scratch}/orc"
+    files = ingest.ingest(lines, path, f"{scratch}/qo", fmt="orc")
+    assert ingest.ingest(lines, path, f"{scratch}/qo", fmt="orc") == []
+    n = ingest.read_comments(spark, path, files, fmt="orc").count()
+    from threadvec.sources import dump
+    assert n == dump.convert(lines).count()
+
+
+def test_profile_pointer_switches(spark, scratch):
+    from threadvec.plans import incremental
+    df = spark.createDataFrame([("author", "a", [1.0], 1, 1)],
+                               "kind string, name string, vector array<double>, n_comments long, n_nonzero long")
+    incremental.write_version(df, f"{scratch}/p", "v0")
+    incremental.write_version(df.withColumn("n_comments", F.lit(2).cast("long")), f"{scratch}/p", "v1")
+    assert incremental.current_version(spark, f"{scratch}/p") == "v1"
+    assert incremental.read_profiles(spark, f"{scratch}/p").first().n_comments == 2
