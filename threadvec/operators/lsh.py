@@ -10,9 +10,9 @@ Arrow batch.
 Search matches keys to candidates that share a bucket prefix in any table
 (an equi-join on ``(table_id, prefix)``), scores only those pairs with the
 exact cosine and keeps the best ``k``.  The widening search shortens the
-prefix round by round, like an LSH forest (Bawa, Condie and Garcia-Molina,
+prefix round by round, like an LSH forest (Bawa, Condie and Ganesan,
 WWW 2005), for keys that have not yet found enough distinct candidates; keys
-still short when the prefix reaches zero are searched exactly with the
+still short at the shortest prefix are searched exactly with the
 broadcast matrix product instead of emitting every pair.
 """
 
@@ -98,11 +98,14 @@ def _score(pairs: DataFrame, queries: DataFrame, candidates: DataFrame, key: str
 
 def widening_search(queries: DataFrame, key: str, candidates: DataFrame, index: DataFrame,
                     planes: np.ndarray, k: int, target: int | None = None, step: int = 2,
-                    dim: int = DIM) -> DataFrame:
+                    dim: int = DIM, min_prefix: int = 3) -> DataFrame:
     """``(key, rank, community, similarity)`` with ``min(k, |candidates|)`` rows per query.
 
     A query leaves the rounds once it has found ``target`` (default ``k``)
-    distinct candidates; found pairs are scored exactly and ranked.
+    distinct candidates; found pairs are scored exactly and ranked.  Prefixes
+    stop at ``min_prefix`` bits (buckets then hold about 1/8 of the
+    candidates); queries still short go to the exact matrix-product search,
+    so no round pairs a query with most of the candidates as rows.
     """
     target = target or k
     n_bits = planes.shape[1]
@@ -112,7 +115,7 @@ def widening_search(queries: DataFrame, key: str, candidates: DataFrame, index:
     pending = qb
     finished = []
     prefix = n_bits
-    while prefix > 0:
+    while prefix >= min(min_prefix, n_bits):
         shift = n_bits - prefix
         probe = pending.select(key, "table_id", F.shiftright("bucket", shift).alias("_p"))
         idx = index.select("table_id", "community", F.shiftright("bucket", shift).alias("_p"))
@@ -122,7 +125,7 @@ def widening_search(queries: DataFrame, key: str, candidates: DataFrame, index:
         done = counted.where(F.col("_n") >= target).select(key, "community")
         finished.append(done)
         pending = pending.join(done.select(key).distinct(), key, "left_anti")
-        prefix = max(0, prefix - step)
+        prefix -= step
     found = None
     for part in finished:
         found = part if found is None else found.unionByName(part)

@@ -550,9 +550,12 @@ def parameter_sweep(spark: SparkSession, data_dir: str,
 
 # ------------------------------------------------------- approximate search
 
-LSH_TABLES = 8
+# Measured on the sample tables: 16 tables of 8 bits with a pool of 8k
+# candidates per key return over 95% of the exact top 100 among ~1,700
+# candidates; a pool of 3k returned 66%.
+LSH_TABLES = 16
 LSH_BITS = 8
-LSH_TARGET_FACTOR = 3
+LSH_TARGET_FACTOR = 8
 
 
 def cosine_lsh_index(spark: SparkSession, data_dir: str, max_count: int = SAMPLE_MAX_COUNT,
@@ -601,10 +604,14 @@ def approximate_similar_communities(spark: SparkSession, data_dir: str,
 
 
 def widening_lsh_search(spark: SparkSession, data_dir: str, max_count: int = SAMPLE_MAX_COUNT,
-                        k: int = TOP_K, n_tables: int = LSH_TABLES,
-                        n_bits: int = LSH_BITS) -> DataFrame:
-    """Author search widening buckets until every author has ``k`` candidates."""
-    return _approximate(spark, data_dir, "author", max_count, k, n_tables, n_bits, 1)
+                        k: int = TOP_K, n_tables: int = LSH_TABLES, n_bits: int = LSH_BITS,
+                        factor: int = LSH_TARGET_FACTOR) -> DataFrame:
+    """Author search widening buckets until every author has at least ``factor * k`` candidates.
+
+    The pool is larger than ``k`` because the best ``k`` by cosine are not
+    the first ``k`` that share a bucket; the pool size sets the recall.
+    """
+    return _approximate(spark, data_dir, "author", max_count, k, n_tables, n_bits, factor)
 
 
 def lsh_recall_report(spark: SparkSession, data_dir: str, max_count: int = SAMPLE_MAX_COUNT,
@@ -618,7 +625,7 @@ def lsh_recall_report(spark: SparkSession, data_dir: str, max_count: int = SAMPL
                                                         neighbor="community"))
     n_pairs = authors.count() * cands.count()
     out = []
-    for n_tables, n_bits, factor in settings or [(4, 8, 1), (8, 10, 3)]:
+    for n_tables, n_bits, factor in settings or [(8, 8, 3), (16, 8, 8)]:
         planes = lsh.hyperplanes(n_tables, n_bits)
         index = pipeline.cut_lineage(lsh.build_index(cands, planes))
         approx = pipeline.cut_lineage(
@@ -756,7 +763,8 @@ def holdout_ranks_approximate(spark: SparkSession, data_dir: str, n: int = TRIAL
     planes = lsh.hyperplanes(n_tables, n_bits)
     index = pipeline.cut_lineage(lsh.build_index(cands, planes))
     queries = tp.where(F.col("a_nonzero") > 0).select("trial_id", F.col("a_vec").alias("vector"))
-    found = lsh.widening_search(queries, "trial_id", cands, index, planes, k)
+    found = lsh.widening_search(queries, "trial_id", cands, index, planes, k,
+                                target=LSH_TARGET_FACTOR * k)
     hits = found.select("trial_id", F.col("community"), F.col("rank").alias("_r"))
     joined = (tp.select("trial_id", "author", "community", "a_nonzero")
               .join(hits, ["trial_id", "community"], "left"))
