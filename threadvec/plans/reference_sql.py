@@ -341,8 +341,10 @@ _HOLDOUT_VECTORS = ("WITH " + _COMMENT_VECTORS.replace(
     "WHERE author IS NOT NULL AND author <> '[deleted]' AND body IS NOT NULL AND body <> '[deleted]'",
     "WHERE author IS NOT NULL AND author <> '[deleted]'"))
 
-HOLDOUT_RANKS_FIXED_VECTORS = _HOLDOUT_VECTORS + f""",
-trials AS MATERIALIZED ({BUSIEST_PAIRS}),
+def _holdout_ranks(trials_sql: str) -> str:
+    """Ranks per trial by rebuilding profiles without the hidden pair, trial by trial."""
+    return _HOLDOUT_VECTORS + f""",
+trials AS MATERIALIZED ({trials_sql}),
 outside AS MATERIALIZED (
   SELECT t.trial_id, v.author, v.subreddit, v.i, v.x, v.n_nonzero
   FROM trials t JOIN cvec v
@@ -377,9 +379,18 @@ SELECT t.trial_id, t.author, t.community, t.n_comments,
 FROM trials t JOIN target g ON g.trial_id = t.trial_id
 """
 
+
+HOLDOUT_RANKS_FIXED_VECTORS = _holdout_ranks(BUSIEST_PAIRS)
+
 HOLDOUT_HIT_RATE_AT_20 = f"""
 SELECT count(*) AS n_trials, count(*) FILTER (WHERE status = 'ranked' AND rank <= 20) AS n_hits,
        CAST(count(*) FILTER (WHERE status = 'ranked' AND rank <= 20) AS DOUBLE) / nullif(count(*), 0)
          AS hit_rate
 FROM ({HOLDOUT_RANKS_FIXED_VECTORS})
 """
+
+RANDOM_HOLDOUT_RANKS_FIXED_VECTORS = f"""
+SELECT author, community, n_comments, rank, status FROM ({_holdout_ranks(
+    "SELECT author AS trial_id, author, community, n_comments FROM ("
+    + RANDOM_COMMUNITY_PER_AUTHOR + ")")})
+"""
