@@ -99,7 +99,19 @@ def test_profile_pointer_switches(spark, scratch):
     from threadvec.plans import incremental
     df = spark.createDataFrame([("author", "a", [1.0], 1, 1)],
                                "kind string, name string, vector array<double>, n_comments long, n_nonzero long")
-    incremental.write_version(df, f"{scratch}/p", "v0")
-    incremental.write_version(df.withColumn("n_comments", F.lit(2).cast("long")), f"{scratch}/p", "v1")
+    other = spark.createDataFrame([("author", f"b{i}", [1.0], 1, 1) for i in range(40)],
+                                  "kind string, name string, vector array<double>, n_comments long, n_nonzero long")
+    incremental.write_version(df.unionByName(other), f"{scratch}/p", "v0")
+    delta = spark.createDataFrame([("author", "a", 1, 0, 2.0)],
+                                  "kind string, name string, n_comments long, n_nonzero long, v0 double")
+    incremental.update(f"{scratch}/p", delta, "v1", dim=1)
     assert incremental.current_version(spark, f"{scratch}/p") == "v1"
-    assert incremental.read_profiles(spark, f"{scratch}/p").first().n_comments == 2
+    rows = {r.name: r for r in incremental.read_profiles(spark, f"{scratch}/p").collect()}
+    assert rows["a"].n_comments == 2 and rows["a"].vector == [3.0] and len(rows) == 41
+    old = {r.name: r.n_comments for r in incremental.read_profiles(spark, f"{scratch}/p", "v0").collect()}
+    assert old["a"] == 1
+    # Only the bucket holding "a" was rewritten for v1.
+    import json as _json
+    from threadvec.session import read_small_text
+    v1 = _json.loads(read_small_text(spark, f"{scratch}/p/_manifests/v1.json"))
+    assert sum(1 for p in v1.values() if p and "/v1/" in p) == 1

@@ -672,8 +672,7 @@ def incremental_profile_update(spark: SparkSession, data_dir: str,
     delta = incremental.profile_delta(
         incremental.changed_versions(base, arrivals), stop,
         embedding.sized_for_broadcast(embedding.word_table(tables.word_vectors(spark, data_dir))))
-    updated = incremental.apply_delta(incremental.read_profiles(spark, root), delta)
-    written = incremental.write_version(updated, root, "v1")
+    written = incremental.update(root, delta, "v1")
     return written.select("kind", "name", "vector", "n_comments")
 
 
