@@ -115,3 +115,23 @@ def test_profile_pointer_switches(spark, scratch):
     from threadvec.session import read_small_text
     v1 = _json.loads(read_small_text(spark, f"{scratch}/p/_manifests/v1.json"))
     assert sum(1 for p in v1.values() if p and "/v1/" in p) == 1
+
+
+def test_latest_row_choices_pre_aggregate_before_shuffle(spark, small_dir):
+    for query in (queries.dedupe_comment_log, queries.latest_store_records,
+                  queries.random_holdout_trials, queries.community_activity):
+        plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        lines = plan.split("\n")
+        exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+        assert any("partial_" in line for line in lines[exchange:]), query.__name__
+
+
+def test_hot_community_is_counted_exactly(spark):
+    from threadvec.operators import activity
+    # A made-up table where one community holds a third of all rows.
+    rows = [(f"u{i}", "Hot" if i % 3 == 0 else f"c{i % 50}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "author string, subreddit string").repartition(8)
+    counts = {r.community: r.n_comments for r in activity.community_counts(df).collect()}
+    assert counts["Hot"] == 1000 and sum(counts.values()) == 3000
+    ranked = activity.community_activity(df).orderBy("rank").collect()
+    assert ranked[0].community == "Hot" and [r.rank for r in ranked] == list(range(1, len(ranked) + 1))
