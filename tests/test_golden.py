@@ -97,3 +97,29 @@ def test_key_collision_and_empty_profiles(spark, frames):
     empty = {(r.kind, r.name) for r in profiles_view.empty_profiles(p.authors, p.communities).collect()}
     assert empty == {("author", "Cy"), ("community", "Tiny")}
     assert math.isclose(1.0, 1.0)
+
+
+def test_blocked_search_equals_broadcast_search(spark):
+    import numpy as np
+    rng = np.random.default_rng(3)
+    cands = spark.createDataFrame([(f"c{i:02d}", rng.standard_normal(4).tolist()) for i in range(40)],
+                                  "community string, vector array<double>")
+    q = spark.createDataFrame([(f"a{i}", rng.standard_normal(4).tolist()) for i in range(25)],
+                              "author string, vector array<double>")
+    whole = neighbors.cosine_top_k(q, ["author"], cands, 7, neighbor="community", dim=4)
+    blocked = neighbors.cosine_top_k(q, ["author"], cands, 7, neighbor="community", dim=4,
+                                     max_broadcast=6)
+    a = sorted((r.author, r.rank, r.community, round(r.similarity, 9)) for r in whole.collect())
+    b = sorted((r.author, r.rank, r.community, round(r.similarity, 9)) for r in blocked.collect())
+    assert a == b and len(a) == 25 * 7
+
+
+def test_blocked_rank_counts_equal_broadcast(spark, frames):
+    comments, words, _ = frames
+    rows = pipeline.holdout_rows(comments, STOP)
+    pairs = pipeline.build_profiles(rows, words, dim=2).pairs
+    trials = spark.createDataFrame([(1, "Ann", "Data"), (2, "Bob", "Food"), (3, "ann", "Food")],
+                                   "trial_id int, author string, community string")
+    a = sorted(map(tuple, holdout_ranks(pairs, trials, "trial_id", 100, 2).collect()))
+    b = sorted(map(tuple, holdout_ranks(pairs, trials, "trial_id", 100, 2, max_broadcast=1).collect()))
+    assert a == b
