@@ -394,3 +394,127 @@ SELECT author, community, n_comments, rank, status FROM ({_holdout_ranks(
     "SELECT author AS trial_id, author, community, n_comments FROM ("
     + RANDOM_COMMUNITY_PER_AUTHOR + ")")})
 """
+
+# Good dump lines (a JSON object with a string id) converted to comment rows.
+_DUMP_ROWS = """
+dump_good AS MATERIALIZED (
+  SELECT dump_file, line_no, line, received_at FROM comment_dump
+  WHERE json_valid(line) AND json_type(line) = 'OBJECT' AND json_type(line, '$.id') = 'VARCHAR'),
+dump_rows AS MATERIALIZED (
+  SELECT json_extract_string(line, '$.id') AS id,
+         json_extract_string(line, '$.author') AS author,
+         json_extract_string(line, '$.subreddit') AS subreddit,
+         json_extract_string(line, '$.body') AS body,
+         to_timestamp(TRY_CAST(json_extract_string(line, '$.created_utc') AS DOUBLE)) AS created_utc,
+         TRY_CAST(json_extract_string(line, '$.score') AS INTEGER) AS score,
+         json_extract_string(line, '$.parent_id') AS parent_id,
+         json_extract_string(line, '$.link_id') AS link_id,
+         CASE WHEN coalesce(json_type(line, '$.edited'), 'NULL') = 'NULL' THEN NULL
+              ELSE CAST(json_extract(line, '$.edited') AS VARCHAR) END AS edited,
+         TRY_CAST(json_extract_string(line, '$.gilded') AS INTEGER) AS gilded,
+         TRY_CAST(json_extract_string(line, '$.controversiality') AS INTEGER) AS controversiality,
+         json_extract_string(line, '$.distinguished') AS distinguished,
+         TRY_CAST(json_extract(line, '$.stickied') AS BOOLEAN) AS stickied,
+         json_extract_string(line, '$.author_flair_text') AS author_flair_text,
+         dump_file AS source_file,
+         to_timestamp(TRY_CAST(json_extract_string(line, '$.retrieved_on') AS DOUBLE)) AS retrieved_on,
+         received_at, line_no
+  FROM dump_good)
+"""
+
+_COMMENT_COLUMNS = ("id, author, subreddit, body, created_utc, score, parent_id, link_id, edited, "
+                    "gilded, controversiality, distinguished, stickied, author_flair_text, "
+                    "source_file, retrieved_on")
+
+_CURRENT_COMMENTS = _DUMP_ROWS + f""",
+current_comments AS MATERIALIZED (
+  SELECT {_COMMENT_COLUMNS} FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY id
+      ORDER BY retrieved_on DESC NULLS LAST, source_file DESC NULLS LAST, score DESC NULLS LAST,
+               body DESC NULLS LAST, author DESC NULLS LAST, subreddit DESC NULLS LAST,
+               created_utc DESC NULLS LAST, parent_id DESC NULLS LAST, link_id DESC NULLS LAST,
+               edited DESC NULLS LAST, gilded DESC NULLS LAST, controversiality DESC NULLS LAST,
+               distinguished DESC NULLS LAST, stickied DESC NULLS LAST,
+               author_flair_text DESC NULLS LAST) AS rn
+    FROM (SELECT {_COMMENT_COLUMNS} FROM comment_log
+          UNION ALL SELECT {_COMMENT_COLUMNS} FROM dump_rows))
+  WHERE rn = 1)
+"""
+
+APPENDED_DUMP_ROWS = "WITH " + _DUMP_ROWS + f"""
+SELECT {_COMMENT_COLUMNS} FROM dump_rows
+WHERE source_file NOT IN (SELECT DISTINCT source_file FROM comment_log)
+"""
+
+CURRENT_COMMENTS = "WITH " + _CURRENT_COMMENTS + f"""
+SELECT {_COMMENT_COLUMNS} FROM current_comments
+"""
+
+CURRENT_COMMENTS_SHORT = "WITH " + _CURRENT_COMMENTS + """
+SELECT id, author, subreddit, body, created_utc, score, source_file, retrieved_on FROM current_comments
+"""
+
+
+def _over_current(fragment: str) -> str:
+    """A fragment over the current comments instead of the comment table."""
+    return fragment.replace("FROM comment_log", "FROM current_comments")
+
+
+CURRENT_PROFILES = ("WITH " + _CURRENT_COMMENTS + "," + _over_current(_PROFILES) + """
+SELECT 'community' AS kind, community AS name, vector, n_comments FROM cprof
+UNION ALL
+SELECT 'author' AS kind, author AS name, vector, n_comments FROM aprof
+""")
+
+
+def _ranked(keys: str, key: str, kind: str | None = None) -> str:
+    kind_col = f"'{kind}' AS kind, " if kind else ""
+    return f"""
+  SELECT {kind_col}{key} AS key, CAST(rank AS INTEGER) AS rank, community, similarity FROM (
+    SELECT q.{key}, c.community,
+           greatest(-1.0, least(1.0, {_cosine('q.vector', 'c.vector')})) AS similarity,
+           row_number() OVER (PARTITION BY q.{key}
+                              ORDER BY round({_cosine('q.vector', 'c.vector')}, 9) DESC, c.community) AS rank
+    FROM {keys} q CROSS JOIN cand c
+    WHERE list_max(list_transform(q.vector, lambda x: abs(x))) > 0)
+  WHERE rank <= {TOP_K}"""
+
+
+_BOTH_KINDS = (_ranked("aprof", "author", "author") + "\nUNION ALL\n"
+               + _ranked("(SELECT community AS ckey, vector FROM cand)", "ckey", "subreddit"))
+
+AUTHOR_AND_COMMUNITY_RECOMMENDATIONS = "WITH " + _CANDIDATES + "\n" + _BOTH_KINDS
+
+REFRESHED_RECOMMENDATIONS = ("WITH " + _CURRENT_COMMENTS + "," + _over_current(_CANDIDATES)
+                             + "\n" + _BOTH_KINDS)
+
+TOUCHED_AUTHOR_RECOMMENDATIONS = ("WITH " + _CURRENT_COMMENTS + "," + _over_current(_CANDIDATES)
+                                  + """,
+touched AS (SELECT DISTINCT author FROM dump_rows
+            WHERE author IS NOT NULL AND author <> '[deleted]'),
+touched_profiles AS (SELECT a.* FROM aprof a JOIN touched t ON t.author = a.author)
+SELECT key AS author, rank, community, similarity FROM ("""
+                                  + _ranked("touched_profiles", "author") + ")")
+
+DAILY_COUNTS_ON_TIME = "WITH " + _DUMP_ROWS + """
+SELECT subreddit AS community, CAST(created_utc AS DATE) AS day, count(DISTINCT id) AS n_comments
+FROM dump_rows
+WHERE subreddit IS NOT NULL AND created_utc IS NOT NULL
+  AND received_at <= created_utc + INTERVAL 48 HOUR
+GROUP BY subreddit, CAST(created_utc AS DATE)
+"""
+
+ACTIVITY_CROSSINGS = "WITH " + _DUMP_ROWS + f""",
+base AS (SELECT subreddit, count(*) AS n FROM comment_log WHERE subreddit IS NOT NULL GROUP BY subreddit),
+arrivals AS (
+  SELECT d.subreddit, d.received_at, coalesce(b.n, 0) AS start,
+         coalesce(b.n, 0) + row_number() OVER (PARTITION BY d.subreddit
+                                               ORDER BY d.received_at, d.source_file, d.line_no) AS running
+  FROM dump_rows d LEFT JOIN base b ON b.subreddit = d.subreddit
+  WHERE d.subreddit IS NOT NULL)
+SELECT subreddit AS community, min(received_at) FILTER (WHERE running = {MAX_COUNT} + 1) AS became_active_at,
+       max(running) AS final_count
+FROM arrivals GROUP BY subreddit
+HAVING max(start) <= {MAX_COUNT} AND max(running) > {MAX_COUNT}
+"""
