@@ -84,21 +84,29 @@ def _served(current: DataFrame) -> DataFrame:
             .where(F.col("_items").isNotNull()))
 
 
-def _normalized_requests(requests: DataFrame) -> DataFrame:
+def _normalized_requests(requests: DataFrame, names: dict[str, str] | None = None) -> DataFrame:
+    """``(request_id, _kind, _ns, _key)``: the request's kind and the store namespace it reads.
+
+    ``names`` maps a kind to its namespace (bucket or hash name); publishing
+    uses the same map, so a reader finds what the writer put.
+    """
+    names = names or {"author": "author", "subreddit": "subreddit"}
     kind = F.lower(strip_space("kind"))
+    known = F.when(kind.isin(*names), kind)
+    mapping = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
     return requests.select(
-        "request_id",
-        F.when(kind.isin("author", "subreddit"), kind).alias("_ns"),
+        "request_id", known.alias("_kind"), F.element_at(mapping, known).alias("_ns"),
         F.lower(strip_space("query")).alias("_key"))
 
 
-def lookup(requests: DataFrame, current: DataFrame, shown: int = SHOWN) -> DataFrame:
+def lookup(requests: DataFrame, current: DataFrame, shown: int = SHOWN,
+           names: dict[str, str] | None = None) -> DataFrame:
     """``(request_id, found, position, community, similarity)``, the first ``shown`` items.
 
     A request that is not found, or finds an empty list, gives one row with
     null position, community and similarity.
     """
-    joined = _normalized_requests(requests).join(_served(current), ["_ns", "_key"], "left")
+    joined = _normalized_requests(requests, names).join(_served(current), ["_ns", "_key"], "left")
     found = F.col("_items").isNotNull()
     listed = joined.select("request_id", found.alias("found"),
                            F.posexplode_outer(F.slice(F.col("_items"), 1, shown))
@@ -108,11 +116,12 @@ def lookup(requests: DataFrame, current: DataFrame, shown: int = SHOWN) -> DataF
                          F.col("_item.similarity").alias("similarity"))
 
 
-def lookup_misses(requests: DataFrame, current: DataFrame) -> DataFrame:
+def lookup_misses(requests: DataFrame, current: DataFrame,
+                  names: dict[str, str] | None = None) -> DataFrame:
     """``(kind_norm, n_requests, n_found, n_missing)`` per normalized kind, ``invalid`` for the rest."""
-    joined = _normalized_requests(requests).join(_served(current), ["_ns", "_key"], "left")
+    joined = _normalized_requests(requests, names).join(_served(current), ["_ns", "_key"], "left")
     found = F.col("_items").isNotNull()
-    return (joined.groupBy(F.coalesce("_ns", F.lit("invalid")).alias("kind_norm"))
+    return (joined.groupBy(F.coalesce("_kind", F.lit("invalid")).alias("kind_norm"))
             .agg(F.count(F.lit(1)).alias("n_requests"),
                  F.count(F.when(found, 1)).alias("n_found"),
                  F.count(F.when(~found, 1)).alias("n_missing")))

@@ -518,3 +518,55 @@ SELECT subreddit AS community, min(received_at) FILTER (WHERE running = {MAX_COU
 FROM arrivals GROUP BY subreddit
 HAVING max(start) <= {MAX_COUNT} AND max(running) > {MAX_COUNT}
 """
+
+QUARANTINED_LINES = r"""
+SELECT dump_file, line_no,
+       CASE WHEN regexp_full_match(line, '\s*') THEN 'empty'
+            WHEN NOT json_valid(line) THEN 'malformed'
+            WHEN json_type(line) <> 'OBJECT' THEN 'not_object'
+            ELSE 'no_id' END AS reason,
+       line
+FROM comment_dump
+WHERE regexp_full_match(line, '\s*') OR NOT json_valid(line) OR json_type(line) <> 'OBJECT'
+   OR json_type(line, '$.id') IS DISTINCT FROM 'VARCHAR'
+"""
+
+_DUMP_FIELDS = """
+fields AS MATERIALIZED (
+  SELECT dump_file, field,
+         CASE json_type(line, '$."' || field || '"')
+              WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+              WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+              WHEN 'DOUBLE' THEN 'number' ELSE 'integer' END AS json_type
+  FROM (SELECT dump_file, line, unnest(json_keys(line)) AS field FROM comment_dump
+        WHERE json_valid(line) AND json_type(line) = 'OBJECT'))
+"""
+
+DUMP_FIELD_KINDS = "WITH " + _DUMP_FIELDS + """
+SELECT dump_file, field, json_type, count(*) AS n_lines FROM fields GROUP BY ALL
+"""
+
+DUMP_INFERRED_SCHEMA = "WITH " + _DUMP_FIELDS + """
+SELECT field,
+       CASE WHEN count(*) FILTER (WHERE json_type <> 'null') = 0 THEN 'string'
+            WHEN count(*) FILTER (WHERE json_type = 'integer') = count(*) FILTER (WHERE json_type <> 'null') THEN 'bigint'
+            WHEN count(*) FILTER (WHERE json_type IN ('integer', 'number')) = count(*) FILTER (WHERE json_type <> 'null') THEN 'double'
+            WHEN count(*) FILTER (WHERE json_type = 'boolean') = count(*) FILTER (WHERE json_type <> 'null') THEN 'boolean'
+            ELSE 'string' END AS sql_type,
+       count(*) FILTER (WHERE json_type <> 'null') AS n_present
+FROM fields GROUP BY field
+"""
+
+WORD_MODEL_ROUND_TRIP = """
+SELECT word, CAST(vector AS DOUBLE[]) AS vector FROM word_vectors
+"""
+
+ROWS_AND_BAD_LINES_PER_FILE = "WITH " + _DUMP_ROWS + f""",
+bad AS ({QUARANTINED_LINES})
+SELECT f.dump_file, coalesce(g.n, 0) AS n_rows, coalesce(b.n, 0) AS n_bad
+FROM (SELECT DISTINCT dump_file FROM comment_dump
+      WHERE dump_file NOT IN (SELECT DISTINCT source_file FROM comment_log)) f
+LEFT JOIN (SELECT source_file, count(*) AS n FROM dump_rows GROUP BY source_file) g
+  ON g.source_file = f.dump_file
+LEFT JOIN (SELECT dump_file, count(*) AS n FROM bad GROUP BY dump_file) b ON b.dump_file = f.dump_file
+"""
