@@ -135,3 +135,19 @@ def test_hot_community_is_counted_exactly(spark):
     assert counts["Hot"] == 1000 and sum(counts.values()) == 3000
     ranked = activity.community_activity(df).orderBy("rank").collect()
     assert ranked[0].community == "Hot" and [r.rank for r in ranked] == list(range(1, len(ranked) + 1))
+
+
+def test_training_sample_is_a_repeatable_bernoulli_subset(spark, small_dir):
+    import math
+    clean = queries.clean_comments(spark, small_dir)
+    n = clean.count()
+    rows = [tuple(r) for r in clean.collect()]
+    for fraction in (0.2, 0.5):
+        sample = queries.sample_training_subset(spark, small_dir, fraction, seed=7)
+        got = [tuple(r) for r in sample.collect()]
+        assert abs(len(got) - fraction * n) <= 4 * math.sqrt(n * fraction * (1 - fraction))
+        assert sorted(got) == sorted(tuple(r) for r in
+                                     queries.sample_training_subset(spark, small_dir, fraction,
+                                                                    seed=7).collect())
+        for r in set(got):
+            assert got.count(r) <= rows.count(r)
