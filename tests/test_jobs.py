@@ -151,3 +151,19 @@ def test_training_sample_is_a_repeatable_bernoulli_subset(spark, small_dir):
                                                                     seed=7).collect())
         for r in set(got):
             assert got.count(r) <= rows.count(r)
+
+
+def test_trained_profiles_cover_every_comment_even_when_training_on_a_sample(spark, small_dir, scratch):
+    from threadvec.plans import reference_sql as sql
+    import duckdb
+    got = {(r.kind, r.name): r.n_comments for r in
+           queries.profiles_from_trained_model(spark, small_dir, min_count=5, out_dir=f"{scratch}/t",
+                                               sample_fraction=0.5).collect()}
+    con = duckdb.connect()
+    for t in ["comment_log", "stop_words", "word_vectors"]:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{small_dir}/{t}.parquet'")
+    expected = {(k, n): c for k, n, _, c in con.execute(sql.BOTH_PROFILES).fetchall()}
+    assert got == expected
+    words = queries.train_word_model(spark, small_dir, min_count=5, model_path=f"{scratch}/m",
+                                     sample_fraction=0.5)
+    assert words.count() > 0

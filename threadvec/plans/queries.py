@@ -492,14 +492,28 @@ def _usable_token_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.usable_rows(_comments(spark, data_dir), _stop_words(spark, data_dir))
 
 
+def _training_rows(spark: SparkSession, data_dir: str, sample_fraction: float | None,
+                   seed: int = 42) -> DataFrame:
+    """Token rows to train on: all clean comments, or a repeatable Bernoulli sample of them.
+
+    Spark ML gathers the model on the driver, so large inputs train on a
+    sample; the vocabulary check in training bounds what is gathered.
+    """
+    rows = _usable_token_rows(spark, data_dir)
+    if sample_fraction is not None and sample_fraction < 1.0:
+        rows = rows.sample(withReplacement=False, fraction=sample_fraction, seed=seed)
+    return rows
+
+
 def train_word_model(spark: SparkSession, data_dir: str, min_count: int = SAMPLE_MIN_COUNT,
                      vector_size: int = DIM, model_path: str | None = None,
-                     overwrite: bool = False) -> DataFrame:
-    """Trains word vectors on the clean comments and saves the model."""
+                     overwrite: bool = False, sample_fraction: float | None = None) -> DataFrame:
+    """Trains word vectors on the clean comments (or a sample of them) and saves the model."""
     from threadvec.operators import training
     from threadvec.sources.word_model import save_word_model
     model_path = model_path or scratch_path(spark, "word_model")
-    model, vocab = training.train(_usable_token_rows(spark, data_dir), vector_size, min_count)
+    model, vocab = training.train(_training_rows(spark, data_dir, sample_fraction), vector_size,
+                                  min_count)
     table = training.trained_table(model, vocab)
     save_word_model(table.select("word", "vector"), model_path, overwrite)
     return table
@@ -516,13 +530,17 @@ def save_and_load_word_model(spark: SparkSession, data_dir: str,
 
 def profiles_from_trained_model(spark: SparkSession, data_dir: str,
                                 min_count: int = SAMPLE_MIN_COUNT,
-                                out_dir: str | None = None) -> DataFrame:
-    """Trains the word model, then builds and writes community and author profiles with it."""
+                                out_dir: str | None = None,
+                                sample_fraction: float | None = None) -> DataFrame:
+    """Trains the word model, then builds and writes community and author profiles with it.
+
+    Training may use a sample; the profiles always cover every clean comment.
+    """
     from threadvec.operators import training
     from threadvec.plans import jobs
     from threadvec.sources.word_model import load_word_model, save_word_model
     out_dir = out_dir or scratch_path(spark, "trained_profiles")
-    model, _ = training.train(_usable_token_rows(spark, data_dir), DIM, min_count)
+    model, _ = training.train(_training_rows(spark, data_dir, sample_fraction), DIM, min_count)
     save_word_model(training.model_vectors(model), f"{out_dir}/word_model")
     written = jobs.build_profiles(_comments(spark, data_dir), tables.stop_words(spark, data_dir),
                                   load_word_model(spark, f"{out_dir}/word_model"), out_dir)
