@@ -1,7 +1,5 @@
 """A hand-checked fixture: two-dimensional word vectors and eleven comments."""
 
-import math
-
 import pytest
 
 from threadvec.operators import activity, neighbors, profiles_view
@@ -96,7 +94,6 @@ def test_key_collision_and_empty_profiles(spark, frames):
     assert [(r.key, r.spellings, r.winner) for r in coll] == [("ann", ["Ann", "ann"], "Ann")]
     empty = {(r.kind, r.name) for r in profiles_view.empty_profiles(p.authors, p.communities).collect()}
     assert empty == {("author", "Cy"), ("community", "Tiny")}
-    assert math.isclose(1.0, 1.0)
 
 
 def test_blocked_search_equals_broadcast_search(spark):

@@ -2,8 +2,6 @@
 
 import json
 
-from pyspark.sql import functions as F
-
 from threadvec.plans import ingest, queries
 from threadvec.sources import tables
 
@@ -82,7 +80,6 @@ def test_training_refuses_empty_vocabulary_and_existing_model(spark, small_dir,
     with pytest.raises(ModelExistsError):
         save_word_model(tables.word_vectors(spark, small_dir), path)
     assert loaded.count() == tables.word_vectors(spark, small_dir).count()
-    assert F is not None
 
 
 def test_ingest_to_orc(spark, small_dir, scratch):

@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from threadvec.functions.text import tokenize
 from threadvec.sources.stopwords import clean_stop_words, stop_word_list
 
@@ -42,4 +40,3 @@ def test_stop_word_removal_keeps_order_and_repeats(spark):
     row = with_filtered_tokens(df, ["about"]).collect()[0]
     assert row.filtered == ["pasta", "pasta", "table"]
     assert row.n_removed == 2
-    assert F is not None

@@ -12,7 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from threadvec.functions.vectors import DIM, is_nonzero
 from threadvec.operators import activity, embedding

@@ -385,8 +385,6 @@ def restart_ingest_after_stop(spark: SparkSession, data_dir: str,
 def upsert_redelivered_comments(spark: SparkSession, data_dir: str,
                                 out_path: str | None = None) -> DataFrame:
     """Merges the comment table with the good dump lines, one current row per id."""
-    from threadvec.operators.dedupe import latest_by_id
-    from threadvec.sources import dump
     out_path = out_path or scratch_path(spark, "current_comments")
     merged = _current_comments(spark, data_dir)
     merged.write.mode("overwrite").parquet(out_path)
