@@ -164,3 +164,21 @@ def test_trained_profiles_cover_every_comment_even_when_training_on_a_sample(spa
     words = queries.train_word_model(spark, small_dir, min_count=5, model_path=f"{scratch}/m",
                                      sample_fraction=0.5)
     assert words.count() > 0
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_top_pairs_is_a_top_n_not_a_full_sort(spark, small_dir):
+    assert "TakeOrderedAndProject" in _plan(queries.top_pairs(spark, small_dir))
+
+
+def test_inactive_communities_are_removed_by_an_anti_join(spark, small_dir):
+    plan = _plan(queries.active_community_profiles(spark, small_dir))
+    assert "LeftAnti" in plan and "NOT IN" not in plan.upper().replace("NOTIN", "")
+
+
+def test_word_table_join_is_broadcast(spark, small_dir):
+    plan = _plan(queries.comment_vectors(spark, small_dir))
+    assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
