@@ -182,3 +182,18 @@ def test_inactive_communities_are_removed_by_an_anti_join(spark, small_dir):
 def test_word_table_join_is_broadcast(spark, small_dir):
     plan = _plan(queries.comment_vectors(spark, small_dir))
     assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
+
+
+def test_trained_vectors_rank_hidden_communities_far_above_chance(spark, data_root, scratch):
+    import os
+    from threadvec.operators import evaluation
+    from threadvec.plans import pipeline
+    d = os.path.join(data_root, "sf0.01")
+    words = queries.train_word_model(spark, d, min_count=5, model_path=f"{scratch}/m")
+    rows = pipeline.holdout_rows(queries._comments(spark, d), queries._stop_words(spark, d))
+    pairs = pipeline.build_profiles(rows, words.select("word", "vector")).pairs
+    trials = queries.top_pairs(spark, d).select("trial_id", "author", "community")
+    rate = evaluation.hit_rate(evaluation.holdout_ranks(pairs, trials, "trial_id", 100), 20).first()
+    n_communities = pairs.where("subreddit IS NOT NULL").select("subreddit").distinct().count()
+    assert rate.n_trials == 51
+    assert rate.hit_rate >= 5 * 20 / n_communities
