@@ -197,3 +197,17 @@ def test_trained_vectors_rank_hidden_communities_far_above_chance(spark, data_ro
     n_communities = pairs.where("subreddit IS NOT NULL").select("subreddit").distinct().count()
     assert rate.n_trials == 51
     assert rate.hit_rate >= 5 * 20 / n_communities
+
+
+def test_retraining_holdout_and_sweep(spark, data_root):
+    import os
+    d = os.path.join(data_root, "sf0.01")
+    ranks = queries.holdout_validation_retrain(spark, d, n=2).collect()
+    assert [r.trial_id for r in ranks] == [1, 2]
+    for r in ranks:
+        assert r.status in ("ranked", "miss", "no_profile")
+        assert (r.rank is not None) == (r.status == "ranked")
+    sweep = queries.parameter_sweep(spark, d, grid=[(25, 500)], n=2).collect()
+    assert len(sweep) == 1
+    assert sweep[0].vocab_size == queries.vocabulary_counts(spark, d, min_count=500).count()
+    assert 0.0 <= sweep[0].hit_rate <= 1.0
