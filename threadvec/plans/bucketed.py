@@ -1,0 +1,87 @@
+"""Versioned tables stored by hash bucket of a key.
+
+A table lives in a root folder.  Each version writes some buckets (one
+folder per bucket, partitioned by ``bucket``) and a manifest naming, for
+every bucket, the folder holding its current rows; buckets a version did
+not touch keep the folder of the version before.  The pointer file naming
+the current version is switched last, so readers see a whole version, and a
+job that stops early leaves the previous one current.  Writing a new
+version from a named base makes updates replayable: repeating a version
+from the same base gives the same result.
+
+Updates read and rewrite only the buckets holding changed keys, so their
+cost follows the size of the change, not of the table.
+"""
+
+from __future__ import annotations
+
+import json
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from threadvec.session import path_exists, read_small_text, write_text_atomically
+
+POINTER = "_CURRENT"
+
+
+@dataclass(frozen=True)
+class BucketedTable:
+    root: str
+    keys: tuple[str, ...]
+    schema: str
+    buckets: int = 64
+
+    def bucket(self) -> Column:
+        """The bucket of a row: a hash of its key columns."""
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def current_version(self, spark: SparkSession) -> str | None:
+        pointer = f"{self.root}/{POINTER}"
+        if not path_exists(spark, pointer):
+            return None
+        return read_small_text(spark, pointer).strip()
+
+    def manifest(self, spark: SparkSession, version: str) -> dict[int, str | None]:
+        text = read_small_text(spark, f"{self.root}/_manifests/{version}.json")
+        return {int(b): p for b, p in json.loads(text).items()}
+
+    def touched(self, keys: DataFrame) -> list[int]:
+        """The buckets of the given key rows (at most ``buckets`` values)."""
+        return sorted(r.bucket for r in keys.select(self.bucket().alias("bucket")).distinct().collect())
+
+    def read(self, spark: SparkSession, version: str | None = None,
+             only: list[int] | None = None) -> DataFrame:
+        """Rows of ``version`` (default: current), optionally of some buckets only."""
+        version = version or self.current_version(spark)
+        if version is None:
+            return spark.createDataFrame([], self.schema)
+        paths = [p for b, p in sorted(self.manifest(spark, version).items())
+                 if p and (only is None or b in only)]
+        if not paths:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(*paths)
+
+    def write(self, df: DataFrame, version: str, base: str | None = None,
+              touched: list[int] | None = None) -> DataFrame:
+        """Writes ``df`` as ``version``: every bucket, or only ``touched`` on top of ``base``.
+
+        With a base, ``df`` must hold the complete new rows of the touched
+        buckets; a touched bucket left without rows becomes empty.
+        """
+        spark = df.sparkSession
+        data = f"{self.root}/data/{version}"
+        df.withColumn("bucket", self.bucket()).write.mode("overwrite").partitionBy(
+            "bucket").parquet(data)
+        written = {b: f"{data}/bucket={b}" for b in range(self.buckets)}
+        if base is None:
+            manifest = {b: (p if path_exists(spark, p) else None) for b, p in written.items()}
+        else:
+            manifest = self.manifest(spark, base)
+            for b in touched or []:
+                manifest[b] = written[b] if path_exists(spark, written[b]) else None
+        write_text_atomically(spark, f"{self.root}/_manifests/{version}.json",
+                              json.dumps({str(b): p for b, p in manifest.items()}))
+        write_text_atomically(spark, f"{self.root}/{POINTER}", version)
+        return self.read(spark, version)
