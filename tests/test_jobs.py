@@ -211,3 +211,18 @@ def test_retraining_holdout_and_sweep(spark, data_root):
     assert len(sweep) == 1
     assert sweep[0].vocab_size == queries.vocabulary_counts(spark, d, min_count=500).count()
     assert 0.0 <= sweep[0].hit_rate <= 1.0
+
+
+def test_upsert_rerun_changes_nothing_and_touches_few_buckets(spark, small_dir, scratch):
+    import json as _json
+    from threadvec.session import read_small_text
+    root = f"{scratch}/current"
+    first = sorted(map(tuple, queries.upsert_redelivered_comments(spark, small_dir, root).collect()), key=repr)
+    again = sorted(map(tuple, queries.upsert_redelivered_comments(spark, small_dir, root).collect()), key=repr)
+    assert first == again
+    from threadvec.sources import dump
+    from threadvec.streaming import merge
+    manifest = _json.loads(read_small_text(spark, f"{root}/_manifests/v0.json"))
+    rewritten = {int(b) for b, p in manifest.items() if p and "/data/v0/" in p}
+    arriving = merge.comment_table(root).touched(dump.convert(tables.comment_dump(spark, small_dir)).select("id"))
+    assert rewritten == set(arriving)

@@ -383,12 +383,20 @@ def restart_ingest_after_stop(spark: SparkSession, data_dir: str,
 
 
 def upsert_redelivered_comments(spark: SparkSession, data_dir: str,
-                                out_path: str | None = None) -> DataFrame:
-    """Merges the comment table with the good dump lines, one current row per id."""
-    out_path = out_path or scratch_path(spark, "current_comments")
-    merged = _current_comments(spark, data_dir)
-    merged.write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+                                table_root: str | None = None) -> DataFrame:
+    """Merges the good dump lines into the current comment table by id; returns the table.
+
+    The table is bucketed by id: the merge rewrites only the buckets holding
+    arriving ids, and merging the same dump again leaves the content as it is.
+    """
+    from threadvec.sources import dump
+    from threadvec.streaming import merge
+    table = merge.comment_table(table_root or scratch_path(spark, "current_comments"))
+    merge.start(table, _comments(spark, data_dir, dump.COMMENT_COLUMNS))
+    version = table.current_version(spark)
+    batch = 0 if version == merge.START else int(version[1:]) + 1
+    merge.merge_batch(table, dump.convert(tables.comment_dump(spark, data_dir)), batch)
+    return table.read(spark).select(*dump.COMMENT_COLUMNS)
 
 
 def _current_comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -729,19 +737,20 @@ def refresh_touched_recommendations(spark: SparkSession, data_dir: str,
 def end_to_end_refresh(spark: SparkSession, data_dir: str, max_count: int = SAMPLE_MAX_COUNT,
                        k: int = TOP_K, work_dir: str | None = None) -> DataFrame:
     """Ingest, merge, rebuild profiles, find inactive communities, search and publish."""
-    from threadvec.operators.dedupe import latest_by_id
     from threadvec.plans import ingest, jobs
     from threadvec.sources import dump
     from threadvec.sources.kvstores import DirectoryStore
+    from threadvec.streaming import merge
     work_dir = work_dir or scratch_path(spark, "refresh")
     table = f"{work_dir}/comment_table"
     lines = tables.comment_dump(spark, data_dir)
     old = _comments(spark, data_dir, dump.COMMENT_COLUMNS)
     files = ingest.ingest(lines, table, f"{work_dir}/quarantine", known_files=old)
     arrived = ingest.read_comments(spark, table, files)
-    merged = latest_by_id(old.unionByName(arrived), dump.COMMENT_COLUMNS)
-    merged.write.mode("overwrite").parquet(f"{work_dir}/current_comments")
-    current = spark.read.parquet(f"{work_dir}/current_comments")
+    comments = merge.comment_table(f"{work_dir}/current_comments")
+    merge.start(comments, old)
+    merge.merge_batch(comments, arrived, 0)
+    current = comments.read(spark)
     jobs.build_profiles(current, tables.stop_words(spark, data_dir),
                         tables.word_vectors(spark, data_dir), f"{work_dir}/profiles")
     jobs.find_inactive(current, max_count, f"{work_dir}/inactive")
