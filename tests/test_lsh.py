@@ -24,3 +24,11 @@ def test_widening_returns_k_and_meets_recall(spark):
     assert set(counts.values()) == {10}
     exact = neighbors.cosine_top_k(authors, ["author"], cands, 10, neighbor="community")
     assert lsh.recall(approx, exact, "author") >= 0.9
+
+
+def test_start_prefix_follows_the_expected_pool():
+    # Rounds run at 8, 6 and 4 bits (or 12, 10, 8, ...); the first one kept is
+    # the longest whose expected pool reaches the target.
+    assert lsh.start_prefix(1666, 16, 8, 800, 3) == 4
+    assert lsh.start_prefix(100000, 16, 12, 800, 3) == 10
+    assert lsh.start_prefix(50, 16, 8, 800, 3) == 4

@@ -96,6 +96,23 @@ def _score(pairs: DataFrame, queries: DataFrame, candidates: DataFrame, key: str
     return joined.select(key, "community", cosine("_q", "_c", dim).alias("similarity"))
 
 
+def start_prefix(n_candidates: int, n_tables: int, n_bits: int, target: int,
+                 min_prefix: int, step: int = 2) -> int:
+    """The first round's prefix: the longest one on the round grid expected to fill the pool.
+
+    With ``L`` tables, a candidate shares a ``p``-bit prefix with a random
+    query in some table with probability ``1 - (1 - 2**-p)**L``.  Rounds on
+    the grid ``n_bits, n_bits - step, ...`` whose expected pool is below
+    ``target`` are skipped.  A key that would have finished in a skipped
+    round now finishes with a larger pool, so skipping never lowers recall.
+    """
+    grid = list(range(n_bits, min_prefix - 1, -step)) or [n_bits]
+    for p in grid:
+        if n_candidates * (1 - (1 - 2.0 ** -p) ** n_tables) >= target:
+            return p
+    return grid[-1]
+
+
 def widening_search(queries: DataFrame, key: str, candidates: DataFrame, index: DataFrame,
                     planes: np.ndarray, k: int, target: int | None = None, step: int = 2,
                     dim: int = DIM, min_prefix: int = 3) -> DataFrame:
@@ -114,7 +131,8 @@ def widening_search(queries: DataFrame, key: str, candidates: DataFrame, index:
     qb = cut_lineage(with_buckets(queries, key, "vector", planes))
     pending = qb
     finished = []
-    prefix = n_bits
+    prefix = start_prefix(candidates.count(), planes.shape[0], n_bits, target,
+                          min(min_prefix, n_bits), step)
     while prefix >= min(min_prefix, n_bits):
         shift = n_bits - prefix
         probe = pending.select(key, "table_id", F.shiftright("bucket", shift).alias("_p"))
