@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadvec.functions.vectors import DIM, cosine, is_nonzero
-from threadvec.operators.neighbors import cosine_top_k, list_matrix
+from threadvec.operators.neighbors import MAX_BROADCAST_CANDIDATES, cosine_top_k, list_matrix
 from threadvec.plans.pipeline import cut_lineage
 
 SEED = 42
@@ -89,9 +89,11 @@ def _rank(scored: DataFrame, key: str, k: int) -> DataFrame:
 
 
 def _score(pairs: DataFrame, queries: DataFrame, candidates: DataFrame, key: str,
-           dim: int) -> DataFrame:
+           dim: int, n_candidates: int) -> DataFrame:
     q = queries.select(key, F.col("vector").alias("_q"))
     c = candidates.select("community", F.col("vector").alias("_c"))
+    if n_candidates <= MAX_BROADCAST_CANDIDATES:
+        c = F.broadcast(c)
     joined = pairs.join(q, key).join(c, "community")
     return joined.select(key, "community", cosine("_q", "_c", dim).alias("similarity"))
 
@@ -131,7 +133,8 @@ def widening_search(queries: DataFrame, key: str, candidates: DataFrame, index:
     qb = cut_lineage(with_buckets(queries, key, "vector", planes))
     pending = qb
     finished = []
-    prefix = start_prefix(candidates.count(), planes.shape[0], n_bits, target,
+    n_candidates = candidates.count()
+    prefix = start_prefix(n_candidates, planes.shape[0], n_bits, target,
                           min(min_prefix, n_bits), step)
     while prefix >= min(min_prefix, n_bits):
         shift = n_bits - prefix
@@ -147,7 +150,7 @@ def widening_search(queries: DataFrame, key: str, candidates: DataFrame, index:
     found = None
     for part in finished:
         found = part if found is None else found.unionByName(part)
-    scored = _score(found, queries, candidates, key, dim)
+    scored = _score(found, queries, candidates, key, dim, n_candidates)
     ranked = _rank(scored, key, k).select(key, "rank", "community", "similarity")
     rest = queries.join(pending.select(key).distinct(), key, "left_semi")
     exact = cosine_top_k(rest, [key], candidates, k, neighbor="community", dim=dim)
