@@ -21,6 +21,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from threadvec.functions.vectors import DIM, is_nonzero
 
@@ -125,22 +127,16 @@ def _search_block(spark: SparkSession, queries: DataFrame, key_cols: list[str],
                   names: list[str], unit: np.ndarray, k: int, dim: int) -> DataFrame:
     bc = spark.sparkContext.broadcast((names, unit))
     key_fields = [queries.schema[c] for c in key_cols]
-    from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
     schema = StructType(key_fields + [StructField("rank", IntegerType(), False),
                                       StructField("_neighbor", StringType(), False),
                                       StructField("similarity", DoubleType(), False)])
-    arrow_fields = [pa.field(f.name, _arrow_type(f.dataType)) for f in key_fields] + [
+    arrow_fields = [pa.field(f.name, to_arrow_type(f.dataType)) for f in key_fields] + [
         pa.field("rank", pa.int32()), pa.field("_neighbor", pa.string()),
         pa.field("similarity", pa.float64())]
     fn = _search_batches(bc, key_cols, vector, k, dim, pa.schema(arrow_fields))
     return queries.select(*key_cols, vector).mapInArrow(fn, schema)
 
 
-def _arrow_type(dt):
-    from pyspark.sql.pandas.types import to_arrow_type
-    return to_arrow_type(dt)
-
-
 def cosine_top_k(queries: DataFrame, key_cols: list[str], candidates: DataFrame,
                  k: int, neighbor: str = "neighbor", vector: str = "vector",
                  candidate_name: str = "community", dim: int = DIM,

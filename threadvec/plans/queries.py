@@ -15,15 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadvec.functions.vectors import DIM
-from threadvec.operators import activity, neighbors, profiles_view, vocabulary
-from threadvec.operators import embedding
+from threadvec.operators import (activity, embedding, evaluation, lsh, neighbors, profiles_view,
+                                 serving, store, training, vocabulary)
+from threadvec.operators.cleaning import author_exists, with_filtered_tokens, with_tokens
 from threadvec.operators.cleaning import clean_comments as clean_rows
-from threadvec.operators.cleaning import with_filtered_tokens, with_tokens
-from threadvec.plans import pipeline
+from threadvec.operators.dedupe import latest_by_id
+from threadvec.plans import incremental, ingest, jobs, pipeline, validation
 from threadvec.plans.pipeline import TOP_K
 from threadvec.session import scratch_path
-from threadvec.sources import tables
+from threadvec.sources import dump, tables
+from threadvec.sources.kvstores import DirectoryStore, read_directory_store
 from threadvec.sources.stopwords import clean_stop_words, stop_word_list
+from threadvec.sources.word_model import load_word_model, save_word_model
+from threadvec.streaming import merge
 
 SAMPLE_MAX_COUNT = 5
 SAMPLE_MIN_COUNT = 5
@@ -106,7 +110,6 @@ def author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes the community and author profile tables; returns both as ``(kind, name, ...)``."""
-    from threadvec.plans import jobs
     out_dir = out_dir or scratch_path(spark, "profiles")
     written = jobs.build_profiles(_comments(spark, data_dir), tables.stop_words(spark, data_dir),
                                   tables.word_vectors(spark, data_dir), out_dir)
@@ -161,7 +164,6 @@ def find_inactive_communities(spark: SparkSession, data_dir: str,
                               max_count: int = SAMPLE_MAX_COUNT,
                               out_path: str | None = None) -> DataFrame:
     """Writes the inactive-community table and returns it."""
-    from threadvec.plans import jobs
     out_path = out_path or scratch_path(spark, "inactive")
     jobs.find_inactive(_comments(spark, data_dir, ["subreddit"]), max_count, out_path)
     return spark.read.parquet(out_path)
@@ -205,7 +207,6 @@ def recommend_for_authors(spark: SparkSession, data_dir: str, max_count: int = S
 def recommendation_lists(spark: SparkSession, data_dir: str, max_count: int = SAMPLE_MAX_COUNT,
                          k: int = TOP_K) -> DataFrame:
     """Each author's recommendations as one ordered list."""
-    from threadvec.operators import serving
     recs = recommend_for_authors(spark, data_dir, max_count, k)
     return serving.ranked_lists(recs, "author")
 
@@ -223,31 +224,26 @@ def nearest_to_vector(spark: SparkSession, data_dir: str, q: list[float] | None
 
 def latest_store_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current store content: the latest put of each namespace and key."""
-    from threadvec.operators import store
     return store.latest_store_records(tables.store_puts(spark, data_dir))
 
 
 def decode_store_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity, size and first entry of every current stored list."""
-    from threadvec.operators import store
     return store.decode_payloads(latest_store_records(spark, data_dir))
 
 
 def explode_store_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listed community of every current, valid stored list."""
-    from threadvec.operators import store
     return store.explode_lists(latest_store_records(spark, data_dir))
 
 
 def lookup_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 stored communities for each lookup request."""
-    from threadvec.operators import store
     return store.lookup(tables.lookup_requests(spark, data_dir), latest_store_records(spark, data_dir))
 
 
 def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Found and missing lookups per normalized kind."""
-    from threadvec.operators import store
     return store.lookup_misses(tables.lookup_requests(spark, data_dir),
                                latest_store_records(spark, data_dir))
 
@@ -256,7 +252,6 @@ def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_recommendations(spark: SparkSession, data_dir: str, max_count: int, k: int) -> DataFrame:
-    from threadvec.plans import jobs
     p = _profiles(spark, data_dir)
     counts = activity.community_counts(_comments(spark, data_dir, ["subreddit"]))
     inactive = activity.inactive_communities(counts, max_count)
@@ -266,14 +261,11 @@ def _all_recommendations(spark: SparkSession, data_dir: str, max_count: int, k:
 def serving_records(spark: SparkSession, data_dir: str, max_count: int = SAMPLE_MAX_COUNT,
                     k: int = TOP_K) -> DataFrame:
     """Key-value records of every author's and active community's ranked list."""
-    from threadvec.operators import serving
     return serving.serving_records(_all_recommendations(spark, data_dir, max_count, k))
 
 
 def _publish(spark: SparkSession, data_dir: str, max_count: int, k: int, names: dict[str, str],
              method: str, store_dir: str | None) -> DataFrame:
-    from threadvec.operators import serving
-    from threadvec.sources.kvstores import DirectoryStore, read_directory_store
     store_dir = store_dir or scratch_path(spark, "store")
     records = serving_records(spark, data_dir, max_count, k)
 
@@ -288,7 +280,6 @@ def publish_bucket_store(spark: SparkSession, data_dir: str, max_count: int = SA
                          k: int = TOP_K, buckets: dict[str, str] | None = None,
                          store_dir: str | None = None) -> DataFrame:
     """Publishes every record into a bucket store; returns the store content."""
-    from threadvec.operators import serving
     content = _publish(spark, data_dir, max_count, k, buckets or serving.NAMESPACES, "put",
                        store_dir)
     return content.select(F.col("container").alias("bucket"), "key", "value")
@@ -298,7 +289,6 @@ def publish_hash_store(spark: SparkSession, data_dir: str, max_count: int = SAMP
                        k: int = TOP_K, hashes: dict[str, str] | None = None,
                        store_dir: str | None = None) -> DataFrame:
     """Publishes every record into hash-store hashes; returns the store content."""
-    from threadvec.operators import serving
     content = _publish(spark, data_dir, max_count, k, hashes or serving.NAMESPACES, "hset",
                        store_dir)
     return content.select(F.col("container").alias("hash"), F.col("key").alias("field"), "value")
@@ -307,8 +297,6 @@ def publish_hash_store(spark: SparkSession, data_dir: str, max_count: int = SAMP
 def recommend_and_publish(spark: SparkSession, data_dir: str, max_count: int = SAMPLE_MAX_COUNT,
                           k: int = TOP_K, work_dir: str | None = None) -> DataFrame:
     """The production batch from comments to published lists; returns the ranked rows."""
-    from threadvec.plans import jobs
-    from threadvec.sources.kvstores import DirectoryStore
     work_dir = work_dir or scratch_path(spark, "recommend")
     jobs.build_profiles(_comments(spark, data_dir), tables.stop_words(spark, data_dir),
                         tables.word_vectors(spark, data_dir), f"{work_dir}/profiles")
@@ -328,14 +316,12 @@ def recommend_and_publish(spark: SparkSession, data_dir: str, max_count: int = S
 
 def list_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump objects waiting for conversion with line counts, sizes and arrival span."""
-    from threadvec.sources import dump
     return dump.list_dump_files(tables.comment_dump(spark, data_dir))
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str,
                          out_path: str | None = None) -> DataFrame:
     """Writes every dump line that cannot become a comment, with its reason, to a side table."""
-    from threadvec.sources import dump
     out_path = out_path or scratch_path(spark, "quarantine")
     bad = dump.bad_lines(tables.comment_dump(spark, data_dir))
     bad.write.mode("overwrite").partitionBy("dump_file").parquet(out_path)
@@ -344,20 +330,17 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str,
 
 def dump_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level fields and JSON value kinds per dump file."""
-    from threadvec.sources import dump
     return dump.schema_drift(tables.comment_dump(spark, data_dir))
 
 
 def infer_dump_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """One widened SQL type per top-level field over all dump lines."""
-    from threadvec.sources import dump
     return dump.infer_schema(tables.comment_dump(spark, data_dir))
 
 
 def ingest_dump_to_table(spark: SparkSession, data_dir: str, table_path: str | None = None,
                          quarantine_path: str | None = None) -> DataFrame:
     """Converts new dump files into the comment table; returns the rows this run appended."""
-    from threadvec.plans import ingest
     table_path = table_path or scratch_path(spark, "comment_table")
     quarantine_path = quarantine_path or f"{table_path}_quarantine"
     known = _comments(spark, data_dir, ["source_file"])
@@ -372,7 +355,6 @@ def restart_ingest_after_stop(spark: SparkSession, data_dir: str,
 
     Returns the commit log: per file, the rows appended and the bad lines.
     """
-    from threadvec.plans import ingest
     table_path = table_path or scratch_path(spark, "comment_table")
     quarantine_path = f"{table_path}_quarantine"
     lines = tables.comment_dump(spark, data_dir)
@@ -389,8 +371,6 @@ def upsert_redelivered_comments(spark: SparkSession, data_dir: str,
     The table is bucketed by id: the merge rewrites only the buckets holding
     arriving ids, and merging the same dump again leaves the content as it is.
     """
-    from threadvec.sources import dump
-    from threadvec.streaming import merge
     table = merge.comment_table(table_root or scratch_path(spark, "current_comments"))
     merge.start(table, _comments(spark, data_dir, dump.COMMENT_COLUMNS))
     version = table.current_version(spark)
@@ -400,8 +380,6 @@ def upsert_redelivered_comments(spark: SparkSession, data_dir: str,
 
 
 def _current_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    from threadvec.operators.dedupe import latest_by_id
-    from threadvec.sources import dump
     old = _comments(spark, data_dir, dump.COMMENT_COLUMNS)
     new = dump.convert(tables.comment_dump(spark, data_dir))
     return latest_by_id(old.unionByName(new), dump.COMMENT_COLUMNS)
@@ -409,7 +387,6 @@ def _current_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_comment_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per comment id of the comment table, with its number of copies."""
-    from threadvec.operators.dedupe import latest_by_id
     cols = ["id", "author", "subreddit", "body", "created_utc", "score", "source_file",
             "retrieved_on"]
     return latest_by_id(_comments(spark, data_dir, cols), cols, count_copies=True)
@@ -431,7 +408,6 @@ def holdout_split(spark: SparkSession, data_dir: str, author: str | None = None,
 
     Without arguments the busiest pair is hidden.
     """
-    from threadvec.operators import evaluation
     cols = ["id", "author", "subreddit", "body", "created_utc", "score", "source_file",
             "retrieved_on"]
     comments = _comments(spark, data_dir, cols)
@@ -459,7 +435,6 @@ def _holdout_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_ranks_fixed_model(spark: SparkSession, data_dir: str, n: int = TRIALS,
                               k: int = TOP_K) -> DataFrame:
     """Where each busiest-pair trial's hidden community ranks, with fixed word vectors."""
-    from threadvec.operators import evaluation
     trials = top_pairs(spark, data_dir, n)
     ranks = evaluation.holdout_ranks(_holdout_pairs(spark, data_dir),
                                      trials.select("trial_id", "author", "community"),
@@ -470,20 +445,17 @@ def holdout_ranks_fixed_model(spark: SparkSession, data_dir: str, n: int = TRIAL
 
 def hit_rate(spark: SparkSession, data_dir: str, shown: int = pipeline.SHOWN) -> DataFrame:
     """Share of holdout trials whose hidden community is among the first ``shown``."""
-    from threadvec.operators import evaluation
     return evaluation.hit_rate(holdout_ranks_fixed_model(spark, data_dir), shown)
 
 
 def random_holdout_trials(spark: SparkSession, data_dir: str, seed: str = "42") -> DataFrame:
     """One repeatable random community per author to hide."""
-    from threadvec.operators import evaluation
     return evaluation.random_trials(author_community_counts(spark, data_dir), seed)
 
 
 def random_holdout_ranks(spark: SparkSession, data_dir: str, seed: str = "42",
                          k: int = TOP_K) -> DataFrame:
     """Rank of each author's randomly hidden community, one independent trial per author."""
-    from threadvec.operators import evaluation
     trials = random_holdout_trials(spark, data_dir, seed)
     ranks = evaluation.holdout_ranks(_holdout_pairs(spark, data_dir),
                                      trials.select("author", "community"), "author", k)
@@ -515,8 +487,6 @@ def train_word_model(spark: SparkSession, data_dir: str, min_count: int = SAMPLE
                      vector_size: int = DIM, model_path: str | None = None,
                      overwrite: bool = False, sample_fraction: float | None = None) -> DataFrame:
     """Trains word vectors on the clean comments (or a sample of them) and saves the model."""
-    from threadvec.operators import training
-    from threadvec.sources.word_model import save_word_model
     model_path = model_path or scratch_path(spark, "word_model")
     model, vocab = training.train(_training_rows(spark, data_dir, sample_fraction), vector_size,
                                   min_count)
@@ -528,7 +498,6 @@ def train_word_model(spark: SparkSession, data_dir: str, min_count: int = SAMPLE
 def save_and_load_word_model(spark: SparkSession, data_dir: str,
                              model_path: str | None = None) -> DataFrame:
     """Saves the word table as a model at a new location and loads it back."""
-    from threadvec.sources.word_model import load_word_model, save_word_model
     model_path = model_path or scratch_path(spark, "word_model")
     save_word_model(tables.word_vectors(spark, data_dir), model_path)
     return load_word_model(spark, model_path)
@@ -542,9 +511,6 @@ def profiles_from_trained_model(spark: SparkSession, data_dir: str,
 
     Training may use a sample; the profiles always cover every clean comment.
     """
-    from threadvec.operators import training
-    from threadvec.plans import jobs
-    from threadvec.sources.word_model import load_word_model, save_word_model
     out_dir = out_dir or scratch_path(spark, "trained_profiles")
     model, _ = training.train(_training_rows(spark, data_dir, sample_fraction), DIM, min_count)
     save_word_model(training.model_vectors(model), f"{out_dir}/word_model")
@@ -557,7 +523,6 @@ def holdout_validation_retrain(spark: SparkSession, data_dir: str, n: int = TRIA
                                min_count: int = 500, vector_size: int = DIM,
                                k: int = TOP_K) -> DataFrame:
     """Hides each busiest pair in turn, retrains, rebuilds profiles and ranks the hidden community."""
-    from threadvec.plans import validation
     comments = _comments(spark, data_dir, ["author", "subreddit", "body"])
     return validation.retrain_trials(comments, tables.stop_words(spark, data_dir),
                                      top_pairs(spark, data_dir, n), vector_size, min_count, k)
@@ -566,7 +531,6 @@ def holdout_validation_retrain(spark: SparkSession, data_dir: str, n: int = TRIA
 def parameter_sweep(spark: SparkSession, data_dir: str,
                     grid: list[tuple[int, int]] | None = None, n: int = TRIALS) -> DataFrame:
     """Vocabulary size and retrained holdout hit rate for each (vector_size, min_count)."""
-    from threadvec.plans import validation
     comments = _comments(spark, data_dir, ["author", "subreddit", "body"])
     return validation.sweep(comments, tables.stop_words(spark, data_dir),
                             top_pairs(spark, data_dir, n), grid or [(25, 500), (10, 500)])
@@ -586,7 +550,6 @@ def cosine_lsh_index(spark: SparkSession, data_dir: str, max_count: int = SAMPLE
                      n_tables: int = LSH_TABLES, n_bits: int = LSH_BITS,
                      out_path: str | None = None) -> DataFrame:
     """Buckets of every active community in each hash table; the index is written for search."""
-    from threadvec.operators import lsh
     out_path = out_path or scratch_path(spark, "lsh_index")
     p = _profiles(spark, data_dir)
     cands = _candidates(spark, data_dir, p, max_count)
@@ -597,7 +560,6 @@ def cosine_lsh_index(spark: SparkSession, data_dir: str, max_count: int = SAMPLE
 
 def _approximate(spark: SparkSession, data_dir: str, kind: str, max_count: int, k: int,
                  n_tables: int, n_bits: int, factor: int) -> DataFrame:
-    from threadvec.operators import lsh
     p = _profiles(spark, data_dir)
     cands = pipeline.cut_lineage(_candidates(spark, data_dir, p, max_count))
     planes = lsh.hyperplanes(n_tables, n_bits)
@@ -641,7 +603,6 @@ def widening_lsh_search(spark: SparkSession, data_dir: str, max_count: int = SAM
 def lsh_recall_report(spark: SparkSession, data_dir: str, max_count: int = SAMPLE_MAX_COUNT,
                       k: int = 20, settings: list[tuple[int, int, int]] | None = None) -> DataFrame:
     """Recall against exact search and share of pairs scored, per (tables, bits, factor)."""
-    from threadvec.operators import lsh
     p = _profiles(spark, data_dir)
     cands = pipeline.cut_lineage(_candidates(spark, data_dir, p, max_count))
     authors = pipeline.cut_lineage(pipeline.nonzero(p.authors).select("author", "vector"))
@@ -663,7 +624,6 @@ def lsh_recall_report(spark: SparkSession, data_dir: str, max_count: int = SAMPL
 
 def lsh_scored_pairs(authors: DataFrame, index: DataFrame, planes, target: int) -> int:
     """Pairs sharing a full-length bucket in some table: the first-round scoring work."""
-    from threadvec.operators import lsh
     qb = lsh.with_buckets(authors, "author", "vector", planes)
     return qb.join(index, ["table_id", "bucket"]).select("author", "community").distinct().count()
 
@@ -682,9 +642,6 @@ def _profiles_long(p: pipeline.Profiles) -> DataFrame:
 def incremental_profile_update(spark: SparkSession, data_dir: str,
                                root: str | None = None) -> DataFrame:
     """Brings stored profiles up to date with a new dump by applying only the changes."""
-    from threadvec.operators.dedupe import latest_by_id
-    from threadvec.plans import incremental
-    from threadvec.sources import dump
     root = root or scratch_path(spark, "profile_versions")
     cols = incremental.KEY_COLUMNS
     base = pipeline.cut_lineage(latest_by_id(_comments(spark, data_dir, cols), cols))
@@ -708,10 +665,6 @@ def refresh_touched_recommendations(spark: SparkSession, data_dir: str,
                                     max_count: int = SAMPLE_MAX_COUNT, k: int = TOP_K,
                                     store_dir: str | None = None) -> DataFrame:
     """Recomputes and republishes recommendations of authors with new comments only."""
-    from threadvec.operators import serving
-    from threadvec.operators.cleaning import author_exists
-    from threadvec.sources import dump
-    from threadvec.sources.kvstores import DirectoryStore
     store_dir = store_dir or scratch_path(spark, "store")
     current = _current(spark, data_dir)
     p = pipeline.build_profiles(pipeline.usable_rows(current, _stop_words(spark, data_dir)),
@@ -737,10 +690,6 @@ def refresh_touched_recommendations(spark: SparkSession, data_dir: str,
 def end_to_end_refresh(spark: SparkSession, data_dir: str, max_count: int = SAMPLE_MAX_COUNT,
                        k: int = TOP_K, work_dir: str | None = None) -> DataFrame:
     """Ingest, merge, rebuild profiles, find inactive communities, search and publish."""
-    from threadvec.plans import ingest, jobs
-    from threadvec.sources import dump
-    from threadvec.sources.kvstores import DirectoryStore
-    from threadvec.streaming import merge
     work_dir = work_dir or scratch_path(spark, "refresh")
     table = f"{work_dir}/comment_table"
     lines = tables.comment_dump(spark, data_dir)
@@ -773,7 +722,6 @@ def holdout_ranks_approximate(spark: SparkSession, data_dir: str, n: int = TRIAL
     vector (indexed once, without per-trial changes), and the hidden
     community's position in the returned list is its rank.
     """
-    from threadvec.operators import evaluation, lsh
     trials = top_pairs(spark, data_dir, n)
     pairs = _holdout_pairs(spark, data_dir)
     tp = evaluation.trial_profiles(pairs, trials.select("trial_id", "author", "community"),
