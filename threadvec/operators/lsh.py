@@ -114,24 +114,21 @@ def start_prefix(n_candidates: int, n_tables: int, n_bits: int, target: int,
     return grid[-1]
 
 
-def widening_search(queries: DataFrame, key: str, candidates: DataFrame, index: DataFrame,
-                    planes: np.ndarray, k: int, target: int | None = None, step: int = 2,
-                    dim: int = DIM, min_prefix: int = 3) -> DataFrame:
-    """``(key, rank, community, similarity)`` with ``min(k, |candidates|)`` rows per query.
-
-    A query leaves the rounds once it has found ``target`` (default ``k``)
-    distinct candidates; found pairs are scored exactly and ranked.  Prefixes
-    stop at ``min_prefix`` bits (buckets then hold about 1/8 of the
-    candidates); queries still short go to the exact matrix-product search,
-    so no round pairs a query with most of the candidates as rows.
+def widening_pools(queries: DataFrame, key: str, candidates: DataFrame, index: DataFrame,
+                   planes: np.ndarray, target: int, step: int = 2,
+                   min_prefix: int = 3) -> tuple[DataFrame, DataFrame, int]:
+    """The candidate pools of the widening rounds.
+
+    Returns ``(found, rest, n_candidates)``: ``found`` holds the distinct
+    ``(key, community)`` pairs of every query that reached ``target``
+    candidates in some round, ``rest`` the queries still short at the
+    shortest prefix, which are searched exactly.  Inputs must have
+    non-zero vectors.
     """
-    target = target or k
     n_bits = planes.shape[1]
-    queries = queries.where(is_nonzero("vector")).select(key, "vector")
-    candidates = candidates.where(is_nonzero("vector")).select("community", "vector")
     qb = cut_lineage(with_buckets(queries, key, "vector", planes))
     pending = qb
-    finished = []
+    found = None
     n_candidates = candidates.count()
     prefix = start_prefix(n_candidates, planes.shape[0], n_bits, target,
                           min(min_prefix, n_bits), step)
@@ -143,19 +140,46 @@ def widening_search(queries: DataFrame, key: str, candidates: DataFrame, index:
         counted = pairs.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(key)))
         counted = cut_lineage(counted)
         done = counted.where(F.col("_n") >= target).select(key, "community")
-        finished.append(done)
+        found = done if found is None else found.unionByName(done)
         pending = pending.join(done.select(key).distinct(), key, "left_anti")
         prefix -= step
-    found = None
-    for part in finished:
-        found = part if found is None else found.unionByName(part)
+    rest = queries.join(pending.select(key).distinct(), key, "left_semi")
+    return found, rest, n_candidates
+
+
+def widening_search(queries: DataFrame, key: str, candidates: DataFrame, index: DataFrame,
+                    planes: np.ndarray, k: int, target: int | None = None, step: int = 2,
+                    dim: int = DIM, min_prefix: int = 3) -> DataFrame:
+    """``(key, rank, community, similarity)`` with ``min(k, |candidates|)`` rows per query.
+
+    A query leaves the rounds once it has found ``target`` (default ``k``)
+    distinct candidates; found pairs are scored exactly and ranked.  Prefixes
+    stop at ``min_prefix`` bits (buckets then hold about 1/8 of the
+    candidates); queries still short go to the exact matrix-product search,
+    so no round pairs a query with most of the candidates as rows.
+    """
+    queries = queries.where(is_nonzero("vector")).select(key, "vector")
+    candidates = candidates.where(is_nonzero("vector")).select("community", "vector")
+    found, rest, n_candidates = widening_pools(queries, key, candidates, index, planes,
+                                               target or k, step, min_prefix)
     scored = _score(found, queries, candidates, key, dim, n_candidates)
     ranked = _rank(scored, key, k).select(key, "rank", "community", "similarity")
-    rest = queries.join(pending.select(key).distinct(), key, "left_semi")
     exact = cosine_top_k(rest, [key], candidates, k, neighbor="community", dim=dim)
     return ranked.unionByName(exact.select(key, "rank", "community", "similarity"))
 
 
+def scored_share(queries: DataFrame, key: str, candidates: DataFrame, index: DataFrame,
+                 planes: np.ndarray, target: int, step: int = 2, min_prefix: int = 3) -> float:
+    """Share of all (query, candidate) pairs that the widening search scores."""
+    queries = queries.where(is_nonzero("vector")).select(key, "vector")
+    candidates = candidates.where(is_nonzero("vector")).select("community", "vector")
+    found, rest, n_candidates = widening_pools(queries, key, candidates, index, planes, target,
+                                               step, min_prefix)
+    total = queries.count() * n_candidates
+    scored = found.count() + rest.count() * n_candidates
+    return scored / total if total else 0.0
+
+
 def recall(approx: DataFrame, exact: DataFrame, key: str) -> float:
     """Share of exact ``(key, community)`` rows that the approximate result also returns."""
     e = exact.select(key, "community")

@@ -608,26 +608,18 @@ def lsh_recall_report(spark: SparkSession, data_dir: str, max_count: int = SAMPL
     authors = pipeline.cut_lineage(pipeline.nonzero(p.authors).select("author", "vector"))
     exact = pipeline.cut_lineage(neighbors.cosine_top_k(authors, ["author"], cands, k,
                                                         neighbor="community"))
-    n_pairs = authors.count() * cands.count()
     out = []
     for n_tables, n_bits, factor in settings or [(8, 8, 3), (16, 8, 8)]:
         planes = lsh.hyperplanes(n_tables, n_bits)
         index = pipeline.cut_lineage(lsh.build_index(cands, planes))
         approx = pipeline.cut_lineage(
             lsh.widening_search(authors, "author", cands, index, planes, k, factor * k))
-        scored = lsh_scored_pairs(authors, index, planes, factor * k)
-        out.append((n_tables, n_bits, factor, k, lsh.recall(approx, exact, "author"),
-                    scored / n_pairs if n_pairs else 0.0))
+        share = lsh.scored_share(authors, "author", cands, index, planes, factor * k)
+        out.append((n_tables, n_bits, factor, k, lsh.recall(approx, exact, "author"), share))
     return spark.createDataFrame(out, "n_tables int, n_bits int, target_factor int, k int, "
                                       "recall double, share_scored double")
 
 
-def lsh_scored_pairs(authors: DataFrame, index: DataFrame, planes, target: int) -> int:
-    """Pairs sharing a full-length bucket in some table: the first-round scoring work."""
-    qb = lsh.with_buckets(authors, "author", "vector", planes)
-    return qb.join(index, ["table_id", "bucket"]).select("author", "community").distinct().count()
-
-
 # ------------------------------------------------------------ incremental
 
 
