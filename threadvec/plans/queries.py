@@ -521,19 +521,26 @@ def profiles_from_trained_model(spark: SparkSession, data_dir: str,
 
 def holdout_validation_retrain(spark: SparkSession, data_dir: str, n: int = TRIALS,
                                min_count: int = 500, vector_size: int = DIM,
-                               k: int = TOP_K) -> DataFrame:
-    """Hides each busiest pair in turn, retrains, rebuilds profiles and ranks the hidden community."""
+                               k: int = TOP_K, sample_fraction: float | None = None) -> DataFrame:
+    """Hides each busiest pair in turn, retrains, rebuilds profiles and ranks the hidden community.
+
+    ``sample_fraction`` trains each model on a repeatable sample, for inputs
+    too large to train on whole.
+    """
     comments = _comments(spark, data_dir, ["author", "subreddit", "body"])
     return validation.retrain_trials(comments, tables.stop_words(spark, data_dir),
-                                     top_pairs(spark, data_dir, n), vector_size, min_count, k)
+                                     top_pairs(spark, data_dir, n), vector_size, min_count, k,
+                                     sample_fraction)
 
 
 def parameter_sweep(spark: SparkSession, data_dir: str,
-                    grid: list[tuple[int, int]] | None = None, n: int = TRIALS) -> DataFrame:
+                    grid: list[tuple[int, int]] | None = None, n: int = TRIALS,
+                    sample_fraction: float | None = None) -> DataFrame:
     """Vocabulary size and retrained holdout hit rate for each (vector_size, min_count)."""
     comments = _comments(spark, data_dir, ["author", "subreddit", "body"])
     return validation.sweep(comments, tables.stop_words(spark, data_dir),
-                            top_pairs(spark, data_dir, n), grid or [(25, 500), (10, 500)])
+                            top_pairs(spark, data_dir, n), grid or [(25, 500), (10, 500)],
+                            sample_fraction=sample_fraction)
 
 
 # ------------------------------------------------------- approximate search
