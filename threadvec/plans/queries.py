@@ -393,13 +393,17 @@ def dedupe_comment_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_comment_table(spark: SparkSession, data_dir: str, community: str = "AskTheCommons",
-                       start: str = "2025-02-01 00:00:00",
-                       end: str = "2025-03-01 00:00:00") -> DataFrame:
-    """Comments of one community in a half-open time range; the filter reaches the scan."""
+                       start: str = "2025-02-01T00:00:00Z",
+                       end: str = "2025-03-01T00:00:00Z") -> DataFrame:
+    """Comments of one community in a half-open time range; the filter reaches the scan.
+
+    Bounds are ISO-8601 instants; give a zone (``Z`` for UTC) so the range
+    does not depend on the session time zone.
+    """
     rows = _comments(spark, data_dir, ["id", "author", "subreddit", "body", "created_utc"])
     return rows.where((F.col("subreddit") == community)
-                      & (F.col("created_utc") >= F.to_timestamp(F.lit(start)))
-                      & (F.col("created_utc") < F.to_timestamp(F.lit(end))))
+                      & (F.col("created_utc") >= F.lit(start).cast("timestamp"))
+                      & (F.col("created_utc") < F.lit(end).cast("timestamp")))
 
 
 def holdout_split(spark: SparkSession, data_dir: str, author: str | None = None,

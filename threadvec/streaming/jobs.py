@@ -50,6 +50,12 @@ def read_batches(spark: SparkSession, root: str, columns: list[str] | None = Non
     return df.select(*columns) if columns else df
 
 
+def utc_day(ts) -> F.Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def run_daily_counts(lines: DataFrame, out_path: str, checkpoint: str,
                      lateness: str = "48 hours") -> None:
     """Distinct ids per community and UTC day of creation, dropping late lines.
@@ -71,13 +77,13 @@ def run_daily_counts(lines: DataFrame, out_path: str, checkpoint: str,
                          & (F.col("received_at") <= F.col("created") + F.expr(
                              f"INTERVAL {lateness}")))
     dedup = (on_time.withWatermark("created", lateness)
-             .withColumn("day", F.to_date("created"))
+             .withColumn("day", utc_day("created"))
              .dropDuplicatesWithinWatermark(["community", "day", "id"]))
     counts = dedup.groupBy(F.window("created", "1 day"), "community").agg(
         F.count(F.lit(1)).alias("n_comments"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("community", F.to_date(F.col("window.start")).alias("day"), "n_comments",
+        (batch.select("community", utc_day(F.col("window.start")).alias("day"), "n_comments",
                       F.lit(batch_id).cast("long").alias("batch_id"))
          .write.mode("overwrite").parquet(_batch_dir(out_path, batch_id)))
 
