@@ -226,3 +226,18 @@ def test_upsert_rerun_changes_nothing_and_touches_few_buckets(spark, small_dir,
     rewritten = {int(b) for b, p in manifest.items() if p and "/data/v0/" in p}
     arriving = merge.comment_table(root).touched(dump.convert(tables.comment_dump(spark, small_dir)).select("id"))
     assert rewritten == set(arriving)
+
+
+def test_scan_range_does_not_depend_on_session_time_zone(spark, small_dir):
+    utc = sorted(r.id for r in queries.scan_comment_table(spark, small_dir).collect())
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        shifted = sorted(r.id for r in queries.scan_comment_table(spark, small_dir).collect())
+        from threadvec.streaming.jobs import utc_day
+        from datetime import datetime, timezone
+        df = spark.createDataFrame([(datetime(2025, 3, 1, 2, 30, tzinfo=timezone.utc),)], "t timestamp")
+        assert str(df.select(utc_day("t").alias("d")).first().d) == "2025-03-01"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == shifted
