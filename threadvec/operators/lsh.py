@@ -28,6 +28,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from threadvec.functions.vectors import DIM, cosine, is_nonzero
 from threadvec.operators.neighbors import MAX_BROADCAST_CANDIDATES, cosine_top_k, list_matrix
 from threadvec.plans.pipeline import cut_lineage
+from threadvec.session import ship_package
 
 SEED = 42
 
@@ -58,6 +59,7 @@ def with_buckets(df: DataFrame, key: str, vector: str, planes: np.ndarray) -> Da
     arrow_schema = pa.schema([pa.field(key, to_arrow_type(key_field.dataType)),
                               pa.field("table_id", pa.int32()), pa.field("bucket", pa.int64())])
     n_tables, _, dim = planes.shape
+    ship_package(df.sparkSession)
 
     def run(batches):
         for batch in batches:

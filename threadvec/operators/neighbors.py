@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from threadvec.functions.vectors import DIM, is_nonzero
+from threadvec.session import ship_package
 
 # 25 doubles and a name per candidate: about 250 bytes, so 400k candidates
 # broadcast as roughly 100 MB.
@@ -125,6 +126,7 @@ def _search_batches(bc, key_cols: list[str], vector: str, k: int, dim: int,
 
 def _search_block(spark: SparkSession, queries: DataFrame, key_cols: list[str], vector: str,
                   names: list[str], unit: np.ndarray, k: int, dim: int) -> DataFrame:
+    ship_package(spark)
     bc = spark.sparkContext.broadcast((names, unit))
     key_fields = [queries.schema[c] for c in key_cols]
     schema = StructType(key_fields + [StructField("rank", IntegerType(), False),
