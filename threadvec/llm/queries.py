@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threadvec.llm.decontamination import find_contamination
 from threadvec.llm.mixing import mix_sources
+from threadvec.llm.near_duplicates import near_duplicates
 from threadvec.llm.sharding import shard_documents
 from threadvec.llm.tables import documents
 
@@ -31,3 +32,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return (shard_documents(documents(spark, data_dir))
             .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                     F.lit(None).cast("int").alias("grown_shard")))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies, and how many different texts are linked to its own."""
+    return near_duplicates(documents(spark, data_dir))
