@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from threadvec.llm.components import components
 from threadvec.llm.shingles import N_HASHES, minhashes, shingles
-from threadvec.llm.tables import text_slices, utf8, written
+from threadvec.llm.tables import probably_in, text_slices, utf8, written
 from threadvec.session import ship_package
 
 SIMILARITY = 0.8
-BAND_ROWS = 6         # 42 bands of 6 values miss 3 in a million pairs of similarity 0.8
+BAND_ROWS = 5         # 32 bands of 5 values miss 3 in a million pairs of similarity 0.8
 BAND_WEIGHTS = np.random.default_rng(11).integers(1, 1 << 62, (N_HASHES // BAND_ROWS, BAND_ROWS)) * 2 + 1
 SLICE_BYTES = 2 << 20
-STEP = 36           # MinHash values compared before each decision
-TOLERANCE = 1e-7    # a pair is dropped when it is less likely than this to be similar
+STEP = 32           # MinHash values compared before each decision
+TOLERANCE = 1e-10   # a pair is dropped when it is less likely than this to be similar
 BLOCK_TEXTS = 1000    # texts compared with one another in one task
 BLOCK_BYTES = 16 << 20
 
@@ -143,14 +143,15 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
                         F.xxhash64(F.lit(1), text).alias("copy_b"), text.alias("text"))
     signed = written(_bands(keyed), "bands")
     firsts = written(signed.groupBy("copy_a", "copy_b").agg(F.min("id").alias("first")), "first-copies")
-    bands = (signed.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
-             .select("id", F.explode("bands").alias("band")))
-    shared = (bands.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-              .where(F.col("low") != F.col("high")).select("band", "low"))
-    groups = written(components(bands.join(shared, "band").select(F.col("id").alias("a"), F.col("low").alias("b"))),
-                     "candidate-groups")
+    bands = (written(signed.select("id", "bands").join(firsts.select(F.col("first").alias("id")), "id", "left_semi"),
+                     "first-bands").select("id", F.explode("bands").alias("band")))
+    shared = written(bands.groupBy("band").agg(F.min("id").alias("low"), F.count(F.lit(1)).alias("n"))
+                     .where(F.col("n") > 1).select("band", "low"), "shared-bands")
+    links = probably_in(bands, "band", shared.select("band")).join(shared, "band")
+    groups = written(components(links.select(F.col("id").alias("a"), F.col("low").alias("b"))), "candidate-groups")
     candidates = groups.select(F.col("node").alias("id"), F.col("root").alias("group"))
-    texts = written(keyed.select("id", "text").join(candidates, "id").dropDuplicates(["id"]), "candidate-texts")
+    texts = written(probably_in(keyed.select("id", "text"), "id", candidates.select("id"))
+                    .join(candidates, "id").dropDuplicates(["id"]), "candidate-texts")
     blocks = texts.groupBy("group").agg(
         F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS),
                    F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES)).cast("int").alias("blocks"))

@@ -14,7 +14,7 @@ _random = np.random.default_rng(20240501)
 BYTE_VALUES = _random.integers(1, 1 << 63, 256, np.uint64)
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2 ** 64
 INVERSE = pow(BASE, -1, 1 << 64)
-N_HASHES = 252
+N_HASHES = 160
 FACTORS = _random.integers(0, 1 << 31, N_HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
 SHIFTS = _random.integers(0, 1 << 32, N_HASHES, np.uint32)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from threadvec.session import scratch_path
 
+KEY_MAP_BITS = 27
 ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -53,6 +54,28 @@ def numbered(df: DataFrame, order: list[Column], within: str | None = None,
             .drop("_row", "_part", "_run_part", "_run_key", "_first", "_earlier"))
 
 
+def probably_in(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``column`` may occur in the only column of ``keys``.
+
+    All rows whose value occurs are kept, and few others, so that a join that
+    follows moves little.  The hashed keys are held as bitmaps of a fixed total size (16 MB), whatever
+    their number; the more keys there are, the more other rows pass.
+    """
+    def place(c: str) -> Column:
+        return F.pmod(F.xxhash64(c), F.lit(1 << KEY_MAP_BITS))
+
+    key, = keys.columns
+    maps = (keys.select(place(key).alias("_place")).groupBy(F.bitmap_bucket_number("_place").alias("_bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits")))
+    bit = F.bitmap_bit_position(place(column))
+    octet = F.conv(F.hex(F.substring("_bits", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (df.withColumn("_bucket", F.bitmap_bucket_number(place(column)))
+            .join(F.broadcast(maps), "_bucket")
+            .where(octet.bitwiseAND(F.element_at(F.array(*[F.lit(1 << k) for k in range(8)]),
+                                                 (bit % 8 + 1).cast("int"))) != 0)
+            .select(*df.columns))
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str,
                 max_bytes: int) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in slices of at most ``max_bytes`` of text, or of one row."""
