@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadvec.llm.decontamination import find_contamination
+from threadvec.llm.fingerprints import fingerprint_edits
+from threadvec.llm.languages import identify_languages, language_profiles
 from threadvec.llm.mixing import mix_sources
 from threadvec.llm.near_duplicates import near_duplicates
+from threadvec.llm.quality import learn_preferences, score_quality
 from threadvec.llm.sharding import shard_documents
 from threadvec.llm.tables import documents
 
@@ -37,3 +40,31 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near copies, and how many different texts are linked to its own."""
     return near_duplicates(documents(spark, data_dir))
+
+
+def held_out() -> Column:
+    """Whether a document is kept out of learning: one in three, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    docs = documents(spark, data_dir)
+    profiles = language_profiles(docs.where(~held_out()))
+    return (identify_languages(docs, profiles)
+            .select("doc_id", held_out().alias("held_out"), "lang_pred", "score"))
+
+
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, and its likeness to an edited copy and to the next document."""
+    return fingerprint_edits(documents(spark, data_dir))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned from two thirds of the labelled ones."""
+    docs = documents(spark, data_dir)
+    labels = (spark.read.parquet(f"{data_dir}/labels.parquet")
+              .where(~held_out()).select("doc_id", F.col("quality").alias("label")))
+    preferences = learn_preferences(docs, labels)
+    return (score_quality(docs, preferences)
+            .select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))

@@ -32,17 +32,26 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+class SpanHashes:
+    """Hashes of any stretches of ``data``, from sums of its bytes weighted by place."""
+
+    def __init__(self, data: np.ndarray):
+        self.size = 1 << (len(data) + 1).bit_length()
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(BYTE_VALUES[data] * _powers(BASE, self.size)[:len(data)], out=self.sums[1:])
+
+    def of(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        return _mixed((self.sums[stop] - self.sums[start]) * _powers(INVERSE, self.size)[start])
+
+
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each word of all ``texts`` in order, and the number of words of each text."""
     data = np.frombuffer(b" " + b" ".join(t.translate(TO_WORDS) for t in texts) + b" ", np.uint8)
-    size = 1 << (len(data) + 1).bit_length()
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * _powers(BASE, size)[:len(data)], out=sums[1:])
     edges = np.flatnonzero(np.diff((data != SPACE).view(np.int8))) + 1
     start, stop = edges[::2], edges[1::2]
     ends = np.cumsum([len(t) + 1 for t in texts])
     counts = np.diff(np.searchsorted(start, ends, side="right"), prepend=0)
-    return _mixed((sums[stop] - sums[start]) * _powers(INVERSE, size)[start]), counts
+    return SpanHashes(data).of(start, stop), counts
 
 
 def shingles(texts: list[bytes], words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
