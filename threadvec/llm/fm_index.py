@@ -28,9 +28,9 @@ def suffix_order(seq: np.ndarray) -> np.ndarray:
 class WaveletMatrix:
     """Counts of a symbol before a position, by one bit row per binary digit of the symbols."""
 
-    def __init__(self, seq: np.ndarray):
+    def __init__(self, seq: np.ndarray, n_symbols: int):
         self.levels = []
-        for bit in range(int(seq.max()).bit_length() - 1, -1, -1):
+        for bit in range(n_symbols.bit_length() - 1, -1, -1):
             ones = (seq >> bit) & 1
             before = np.concatenate([[0], np.cumsum(ones)]).astype(np.int32)
             self.levels.append((bit, len(seq) - int(before[-1]), before))
@@ -46,13 +46,13 @@ class WaveletMatrix:
 
 
 class FMIndex:
-    """Finds every occurrence of phrases in a sequence of symbols of at least 1."""
+    """Finds every occurrence of phrases in a sequence of symbols from 1 to ``n_symbols``."""
 
     def __init__(self, seq: np.ndarray, n_symbols: int):
         seq = np.append(seq, END).astype(np.int64)
         order = suffix_order(seq)
         self.last = seq[order - 1]  # the symbol before each suffix
-        self.ranks = WaveletMatrix(self.last)
+        self.ranks = WaveletMatrix(self.last, n_symbols)
         self.below = np.concatenate([[0], np.cumsum(np.bincount(seq, minlength=n_symbols + 1))])
         self.kept = np.where(order % SAMPLE == 0, order, -1)
 
