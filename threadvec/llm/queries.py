@@ -10,6 +10,7 @@ from threadvec.llm.fingerprints import fingerprint_edits
 from threadvec.llm.languages import identify_languages, language_profiles
 from threadvec.llm.mixing import mix_sources
 from threadvec.llm.near_duplicates import near_duplicates
+from threadvec.llm.personal_data import KINDS, find_personal_data
 from threadvec.llm.quality import learn_preferences, score_quality
 from threadvec.llm.sharding import shard_documents
 from threadvec.llm.tables import documents
@@ -68,3 +69,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     preferences = learn_preferences(docs, labels)
     return (score_quality(docs, preferences)
             .select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def _span_list(spans: str) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many addresses and numbers every document holds, and where."""
+    found = find_personal_data(documents(spark, data_dir))
+    kinds = F.transform("exact", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS]
+    return found.select("doc_id", *counts, F.sha2(_span_list("exact"), 256).alias("base_sha256"),
+                        _span_list("spans").alias("spans"))
