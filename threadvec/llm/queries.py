@@ -12,6 +12,7 @@ from threadvec.llm.mixing import mix_sources
 from threadvec.llm.near_duplicates import near_duplicates
 from threadvec.llm.personal_data import KINDS, find_personal_data
 from threadvec.llm.quality import learn_preferences, score_quality
+from threadvec.llm.repeated_lines import repeated_lines
 from threadvec.llm.sharding import shard_documents
 from threadvec.llm.tables import documents
 
@@ -82,3 +83,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS]
     return found.select("doc_id", *counts, F.sha2(_span_list("exact"), 256).alias("base_sha256"),
                         _span_list("spans").alias("spans"))
+
+
+def lines_seen_before(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of every document that repeat an earlier line but for two edits at most."""
+    return repeated_lines(documents(spark, data_dir)).withColumn("n_repeated", F.size("repeated"))
