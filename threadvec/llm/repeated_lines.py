@@ -33,26 +33,38 @@ def segment_keys(line: Column, max_edits: int = MAX_EDITS) -> Column:
     return F.array(*keys)
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, line_no, line, a, b)`` for every line that is long enough; ``a`` and ``b`` identify its text."""
-    return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .where(F.char_length("line") >= MIN_CHARS)
-            .withColumn("a", F.xxhash64("line")).withColumn("b", F.hash("line")))
+def letter_parity(line: Column) -> Column:
+    """64 bits that tell for each letter, by code point modulo 64, whether the line has an odd number of it.
+
+    One edit changes at most two bits, which rules most pairs out before their distance is computed.
+    """
+    return F.aggregate(F.regexp_extract_all(line, F.lit("(?s)."), F.lit(0)), F.lit(0).cast("long"), lambda bits, letter:
+                       bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter) % 64)))
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    """``(doc_id, line_no, line, a, b)`` for every line; ``a`` and ``b`` identify a text that is long enough."""
+    long_enough = F.char_length("line") >= MIN_CHARS
+    return (docs.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
+            .withColumn("a", F.when(long_enough, F.xxhash64("line")))
+            .withColumn("b", F.when(long_enough, F.hash("line"))))
 
 
-def _near_earlier(lines: DataFrame, max_edits: int) -> DataFrame:
+def _near_earlier(docs: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
     """``(a)``: texts of lines that differ by 1 to ``max_edits`` edits from a line that occurs earlier."""
-    keyed = lines.select("a", F.explode(segment_keys(F.col("line"), max_edits)).alias("key"))
+    keyed = lines.select("a", F.explode("keys").alias("key"))
     shared = written(keyed.groupBy("key").agg(F.min("a").alias("low"), F.max("a").alias("high"))
                      .where(F.col("low") != F.col("high")).select("key"), "shared-segments")
     members = written(probably_in(keyed, "key", shared).distinct().join(shared, "key"), "segment-members")
-    texts = written(probably_in(lines, "a", members.select("a")).groupBy("a")
-                    .agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.min("line").alias("line")), "segment-lines")
+    texts = written(probably_in(_texts(docs).where(F.col("a").isNotNull()), "a", members.select("a")).groupBy("a")
+                    .agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.min("line").alias("line"))
+                    .withColumn("parity", letter_parity(F.col("line"))), "segment-lines")
     sizes = members.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK_LINES).cast("int").alias("blocks"))
     full = members.join(texts, "a")
     blocks = (full.join(sizes, "key").groupBy("key", F.pmod(F.hash("a"), F.col("blocks")).alias("block"))
-              .agg(F.collect_list(F.struct("first", "line")).alias("others")))
-    close = F.exists("others", lambda o: (o["first"] < F.col("first"))
+              .agg(F.collect_list(F.struct("first", "line", "parity")).alias("others")))
+    close = F.exists("others", lambda o: (F.bit_count(o["parity"].bitwiseXOR(F.col("parity"))) <= 2 * max_edits)
+                     & (o["first"] < F.col("first"))
                      & (F.levenshtein(F.col("line"), o["line"], max_edits) >= 0))
     return full.join(blocks, "key").where(close).select("a").distinct()
 
@@ -71,14 +83,16 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     A null text has no lines, an empty one has one.  Rows with equal ids count
     as one document with the lines of all of them.  Other columns are ignored.
     """
-    lines = _lines(docs)
-    near = _near_earlier(lines, max_edits).withColumn("near", F.lit(True))
-    texts = lines.groupBy("a", "b").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("n"))
+    keys = F.when(F.col("a").isNotNull(), segment_keys(F.col("line"), max_edits))
+    lines = written(_texts(docs).select("doc_id", "line_no", "a", "b", keys.alias("keys")), "lines")
+    near = _near_earlier(docs, lines, max_edits).withColumn("near", F.lit(True))
+    numbered = lines.where(F.col("a").isNotNull()).select("doc_id", "line_no", "a", "b")
+    texts = numbered.groupBy("a", "b").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("n"))
     known = written(texts.join(near, "a", "left").where((F.col("n") > 1) | F.col("near")), "repeated-texts")
-    found = (probably_in(lines.select("doc_id", "line_no", "a", "b"), "a", known.select("a")).join(known, ["a", "b"])
+    found = (probably_in(numbered, "a", known.select("a")).join(known, ["a", "b"])
              .where(F.col("near") | (F.struct("doc_id", "line_no") != F.col("first")))
              .groupBy("doc_id").agg(F.array_sort(F.collect_set("line_no")).alias("repeated")))
-    sizes = docs.groupBy("doc_id").agg(F.sum(F.coalesce(F.size(F.split("text", "\n")), F.lit(0))).alias("n_lines"))
+    sizes = lines.groupBy("doc_id").agg(F.count("line_no").alias("n_lines"))
     return (sizes.join(found, "doc_id", "left")
             .select("doc_id", "n_lines", F.coalesce("repeated", F.array().cast("array<int>")).alias("repeated")))
 

@@ -65,14 +65,18 @@ def probably_in(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
         return F.pmod(F.xxhash64(c), F.lit(1 << KEY_MAP_BITS))
 
     key, = keys.columns
+    words = F.transform(F.sequence(F.lit(0), F.lit(511)), lambda k: F.conv(
+        F.hex(F.substring("_bits", 8 * k + 1, F.lit(8))), 16, -10).cast("long"))
     maps = (keys.select(place(key).alias("_place")).groupBy(F.bitmap_bucket_number("_place").alias("_bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits")))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits"))
+            .select("_bucket", words.alias("_words")))
     bit = F.bitmap_bit_position(place(column))
-    octet = F.conv(F.hex(F.substring("_bits", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    word = F.element_at("_words", (F.shiftright(bit, 6) + 1).cast("int"))
+    # The first of a word's eight bytes is its highest; bits count from the lowest within a byte.
+    down = (bit.bitwiseAND(F.lit(63))).bitwiseXOR(F.lit(56)).cast("int")
     return (df.withColumn("_bucket", F.bitmap_bucket_number(place(column)))
             .join(F.broadcast(maps), "_bucket")
-            .where(octet.bitwiseAND(F.element_at(F.array(*[F.lit(1 << k) for k in range(8)]),
-                                                 (bit % 8 + 1).cast("int"))) != 0)
+            .where(F.call_function("shiftright", word, down).bitwiseAND(F.lit(1)) == 1)
             .select(*df.columns))
 
 
