@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadvec.llm.tables import written
+
 # Usual notices of common licenses, by SPDX identifier.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
@@ -13,9 +15,9 @@ TEMPLATES = {
     "CC-BY-NC-4.0": "Licensed under Creative Commons CC BY-NC 4.0",
     "CC-BY-SA-4.0": "Licensed under Creative Commons CC BY-SA 4.0",
     "CC0-1.0": "Dedicated to the public domain under CC0 1.0 Universal",
-    "GPL-2.0": "Licensed under the GNU General Public License, version 2",
+    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3",
+    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3",
     "MIT": "Released under the MIT License",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0",
     "proprietary": "Copyright. All rights reserved",
@@ -60,8 +62,9 @@ def scan_licenses(files: DataFrame, templates: dict[str, str] | None = None,
     path has no folder.  Repeated rows are kept.  Other columns are ignored.
     """
     known, frequencies = _templates(files.sparkSession, templates or TEMPLATES)
-    sentences = (files.where(F.col("text").rlike(CUES))
-                 .select("path", F.explode(F.split("text", SENTENCE_END)).alias("text")).where(F.col("text").rlike(CUES)))
+    sentences = written(files.where(F.col("text").rlike(CUES))
+                        .select("path", F.explode(F.split("text", SENTENCE_END)).alias("text"))
+                        .where(F.col("text").rlike(CUES)), "license-sentences")
     # Notices are copied word for word, so each wording is compared once.
     wordings = sentences.select(F.col("text").alias("unit"), "text").distinct()
     cosines = (_weights(wordings, frequencies, len(templates or TEMPLATES))
