@@ -92,26 +92,31 @@ def test_ingest_to_orc(spark, small_dir, scratch):
     assert n == dump.convert(lines).count()
 
 
-def test_profile_pointer_switches(spark, scratch):
+def test_profile_update_writes_changed_profiles_only(spark, scratch):
     from threadvec.plans import incremental
-    df = spark.createDataFrame([("author", "a", [1.0], 1, 1)],
-                               "kind string, name string, vector array<double>, n_comments long, n_nonzero long")
-    other = spark.createDataFrame([("author", f"b{i}", [1.0], 1, 1) for i in range(40)],
-                                  "kind string, name string, vector array<double>, n_comments long, n_nonzero long")
-    incremental.write_version(df.unionByName(other), f"{scratch}/p", "v0")
-    delta = spark.createDataFrame([("author", "a", 1, 0, 2.0)],
+    table = incremental.profile_table(f"{scratch}/p")
+    table.write(spark.createDataFrame([("author", n, [1.0], 1, 1) for n in "abc"], table.schema), 0, full=True)
+    delta = spark.createDataFrame([("author", "a", 1, 0, 2.0), ("author", "b", -1, -1, -1.0), ("author", "c", 0, 0, 0.0)],
                                   "kind string, name string, n_comments long, n_nonzero long, v0 double")
-    incremental.update(f"{scratch}/p", delta, "v1", dim=1)
-    assert incremental.current_version(spark, f"{scratch}/p") == "v1"
-    rows = {r.name: r for r in incremental.read_profiles(spark, f"{scratch}/p").collect()}
-    assert rows["a"].n_comments == 2 and rows["a"].vector == [3.0] and len(rows) == 41
-    old = {r.name: r.n_comments for r in incremental.read_profiles(spark, f"{scratch}/p", "v0").collect()}
-    assert old["a"] == 1
-    # Only the bucket holding "a" was rewritten for v1.
-    import json as _json
-    from threadvec.session import read_small_text
-    v1 = _json.loads(read_small_text(spark, f"{scratch}/p/_manifests/v1.json"))
-    assert sum(1 for p in v1.values() if p and "/v1/" in p) == 1
+    incremental.update(table, delta, 1, dim=1)
+    now = {r.name: (r.vector, r.n_comments) for r in table.read(spark).collect()}
+    assert now == {"a": ([3.0], 2), "c": ([1.0], 1)}
+    assert table.read(spark, before=1).count() == 3
+    assert spark.read.parquet(f"{scratch}/p/{table.folders(spark)[1]}").count() == 2
+
+
+def test_a_version_counts_once_complete_and_survives_compaction(spark, scratch):
+    import os
+    from threadvec.plans.versions import VersionedTable
+    table = VersionedTable(f"{scratch}/t", ("k",), "k int, v string")
+    table.write(spark.createDataFrame([(1, "a"), (2, "b")], table.schema), 0, full=True)
+    table.write(spark.createDataFrame([(1, "lost")], table.schema), 1)
+    os.remove(f"{table.root}/{table.folders(spark)[1]}/_SUCCESS")  # as if the job had stopped
+    assert {tuple(r) for r in table.read(spark).collect()} == {(1, "a"), (2, "b")}
+    table.write(spark.createDataFrame([(1, "c"), (3, "d")], table.schema), 1, removed="k = 3")
+    table.compact(spark)
+    assert {tuple(r) for r in table.read(spark).collect()} == {(1, "c"), (2, "b")}
+    assert list(table.folders(spark)) == [2]
 
 
 def test_latest_row_choices_pre_aggregate_before_shuffle(spark, small_dir):
@@ -213,19 +218,20 @@ def test_retraining_holdout_and_sweep(spark, data_root):
     assert 0.0 <= sweep[0].hit_rate <= 1.0
 
 
-def test_upsert_rerun_changes_nothing_and_touches_few_buckets(spark, small_dir, scratch):
-    import json as _json
-    from threadvec.session import read_small_text
+def test_upsert_rerun_writes_nothing(spark, small_dir, scratch):
+    from threadvec.streaming import merge
     root = f"{scratch}/current"
     first = sorted(map(tuple, queries.upsert_redelivered_comments(spark, small_dir, root).collect()), key=repr)
     again = sorted(map(tuple, queries.upsert_redelivered_comments(spark, small_dir, root).collect()), key=repr)
     assert first == again
-    from threadvec.sources import dump
-    from threadvec.streaming import merge
-    manifest = _json.loads(read_small_text(spark, f"{root}/_manifests/v0.json"))
-    rewritten = {int(b) for b, p in manifest.items() if p and "/data/v0/" in p}
-    arriving = merge.comment_table(root).touched(dump.convert(tables.comment_dump(spark, small_dir)).select("id"))
-    assert rewritten == set(arriving)
+    folders = merge.comment_table(root).folders(spark)
+    assert spark.read.parquet(f"{root}/{folders[2]}").count() == 0
+
+
+def test_refresh_can_be_rerun(spark, small_dir, scratch):
+    first = sorted(map(tuple, queries.end_to_end_refresh(spark, small_dir, work_dir=f"{scratch}/w").collect()))
+    again = sorted(map(tuple, queries.end_to_end_refresh(spark, small_dir, work_dir=f"{scratch}/w").collect()))
+    assert first and first == again
 
 
 def test_scan_range_does_not_depend_on_session_time_zone(spark, small_dir):

@@ -368,14 +368,12 @@ def upsert_redelivered_comments(spark: SparkSession, data_dir: str,
                                 table_root: str | None = None) -> DataFrame:
     """Merges the good dump lines into the current comment table by id; returns the table.
 
-    The table is bucketed by id: the merge rewrites only the buckets holding
-    arriving ids, and merging the same dump again leaves the content as it is.
+    The merge writes only the rows that change, so merging the same dump
+    again leaves the content as it is.
     """
     table = merge.comment_table(table_root or scratch_path(spark, "current_comments"))
     merge.start(table, _comments(spark, data_dir, dump.COMMENT_COLUMNS))
-    version = table.current_version(spark)
-    batch = 0 if version == merge.START else int(version[1:]) + 1
-    merge.merge_batch(table, dump.convert(tables.comment_dump(spark, data_dir)), batch)
+    merge.merge_rows(table, dump.convert(tables.comment_dump(spark, data_dir)), table.latest(spark) + 1)
     return table.read(spark).select(*dump.COMMENT_COLUMNS)
 
 
@@ -651,13 +649,15 @@ def incremental_profile_update(spark: SparkSession, data_dir: str,
     stop = _stop_words(spark, data_dir)
     base_profiles = pipeline.build_profiles(pipeline.usable_rows(base, stop),
                                             tables.word_vectors(spark, data_dir))
-    incremental.write_version(_profiles_long(base_profiles), root, "v0")
+    profiles = incremental.profile_table(root)
+    version = (profiles.latest(spark) or 0) + 1
+    profiles.write(_profiles_long(base_profiles), version, full=True)
     arrivals = dump.convert(tables.comment_dump(spark, data_dir)).select(*cols)
     delta = incremental.profile_delta(
         incremental.changed_versions(base, arrivals), stop,
         embedding.sized_for_broadcast(embedding.word_table(tables.word_vectors(spark, data_dir))))
-    written = incremental.update(root, delta, "v1")
-    return written.select("kind", "name", "vector", "n_comments")
+    incremental.update(profiles, delta, version + 1)
+    return profiles.read(spark).select("kind", "name", "vector", "n_comments")
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -697,11 +697,11 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str, max_count: int = SAMP
     table = f"{work_dir}/comment_table"
     lines = tables.comment_dump(spark, data_dir)
     old = _comments(spark, data_dir, dump.COMMENT_COLUMNS)
-    files = ingest.ingest(lines, table, f"{work_dir}/quarantine", known_files=old)
-    arrived = ingest.read_comments(spark, table, files)
+    ingest.ingest(lines, table, f"{work_dir}/quarantine", known_files=old)
     comments = merge.comment_table(f"{work_dir}/current_comments")
     merge.start(comments, old)
-    merge.merge_batch(comments, arrived, 0)
+    # All converted files, not only new ones: an earlier run may have stopped before its merge.
+    merge.merge_rows(comments, ingest.read_comments(spark, table), comments.latest(spark) + 1)
     current = comments.read(spark)
     jobs.build_profiles(current, tables.stop_words(spark, data_dir),
                         tables.word_vectors(spark, data_dir), f"{work_dir}/profiles")
