@@ -53,6 +53,18 @@ def test_synthetic_bad_lines(spark):
     assert row.created_utc.replace(tzinfo=timezone.utc).timestamp() == 1743482199
 
 
+def test_lines_are_one_value_and_strictly_typed(spark):
+    # Made-up lines: text after the value, two values, a repeated field, odd types, a nested field of the same name.
+    rows = ['{"id": "a"} trailing', '{"id": "a"} {"id": "b"}', '{"id": "a"}, {"id": "b"}', '{"id": "a"}],[{"id": "b"}',
+            '{"id": "a", "id": "b"}', '{"id": "c", "score": true, "created_utc": true, "gilded": "5.0"}',
+            '{"id": "d", "media": {"edited": 5}, "edited": 7.0, "score": "many", "created_utc": "1743482199.5"}']
+    df = spark.createDataFrame([("f", n, line, datetime(2025, 4, 1)) for n, line in enumerate(rows)], dump.DUMP_SCHEMA)
+    assert {r.line_no: r.reason for r in dump.bad_lines(df).collect()} == dict.fromkeys(range(4), "malformed")
+    b, c, d = sorted(dump.convert(df).collect(), key=lambda r: r.id)
+    assert (b.id, c.score, c.created_utc, c.gilded) == ("b", None, None, 5)
+    assert (d.edited, d.score, d.created_utc.microsecond) == ("7.0", None, 500000)
+
+
 def test_conversion_matches_python_json(spark, small_dir):
     lines = tables.comment_dump(spark, small_dir)
     got = {(r.source_file, r.id, r.body): r for r in dump.convert(lines).collect()}

@@ -153,6 +153,10 @@ def test_training_sample_is_a_repeatable_bernoulli_subset(spark, small_dir):
                                                                     seed=7).collect())
         for r in set(got):
             assert got.count(r) <= rows.count(r)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+        split = queries.sample_training_subset(spark, small_dir, fraction, seed=7).collect()
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        assert sorted(map(tuple, split)) == sorted(got)
 
 
 def test_trained_profiles_cover_every_comment_even_when_training_on_a_sample(spark, small_dir, scratch):
@@ -247,3 +251,9 @@ def test_scan_range_does_not_depend_on_session_time_zone(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == shifted
+
+
+def test_stop_words_lose_any_white_space_around_them(spark):
+    from threadvec.sources.stopwords import stop_word_list
+    lines = spark.createDataFrame([("\tAbout \r",), (" about",), ("\n",), (None,)], "word string")
+    assert stop_word_list(lines) == ["about"]

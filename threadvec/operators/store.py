@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadvec.functions.json import one_json_value
 from threadvec.operators.profiles_view import strip_space
 
 SHOWN = 20
@@ -32,7 +33,7 @@ def latest_store_records(puts: DataFrame) -> DataFrame:
 
 
 def _elements(value: Column) -> Column:
-    return F.try_variant_get(F.try_parse_json(value), "$", "array<variant>")
+    return F.try_variant_get(one_json_value(value), "$", "array<variant>")
 
 
 def _pair(e: Column) -> Column:

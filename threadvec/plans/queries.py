@@ -421,9 +421,14 @@ def holdout_split(spark: SparkSession, data_dir: str, author: str | None = None,
 
 def sample_training_subset(spark: SparkSession, data_dir: str, fraction: float = 0.2,
                            seed: int = 42) -> DataFrame:
-    """A repeatable Bernoulli sample of the clean comments."""
-    return clean_comments(spark, data_dir).sample(withReplacement=False, fraction=fraction,
-                                                  seed=seed)
+    """A repeatable sample of the clean comments, each kept with probability ``fraction``.
+
+    A row is chosen by a hash of its place in the table's files, so the sample
+    does not depend on how the files are split into tasks.
+    """
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return (clean_comments(spark, data_dir)
+            .where(F.pmod(place, F.lit(1 << 30)) < int(fraction * (1 << 30))))
 
 
 # -------------------------------------------------------------- evaluation

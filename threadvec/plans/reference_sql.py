@@ -15,7 +15,7 @@ MIN_COUNT = 5
 # Shared steps: stop words, clean rows, tokens, comment vectors (25 values).
 _CLEAN_TOKENS = """
 stop AS MATERIALIZED (
-  SELECT DISTINCT lower(trim(word)) AS w FROM stop_words WHERE trim(word) <> ''),
+  SELECT DISTINCT lower(trim(word, E' \\t\\n\\r\\f' || chr(11))) AS w FROM stop_words WHERE trim(word, E' \\t\\n\\r\\f' || chr(11)) <> ''),
 clean AS MATERIALIZED (
   SELECT row_number() OVER () AS rid, * FROM comment_log
   WHERE author IS NOT NULL AND author <> '[deleted]' AND body IS NOT NULL AND body <> '[deleted]'),
@@ -95,9 +95,9 @@ FROM clean c JOIN toks t ON t.rid = c.rid
 """
 
 CLEANED_STOP_WORDS = """
-SELECT DISTINCT lower(trim(word)) AS word,
-       regexp_full_match(lower(trim(word)), '[a-z0-9]{4,}') AS can_match
-FROM stop_words WHERE trim(word) <> ''
+SELECT DISTINCT lower(trim(word, E' \\t\\n\\r\\f' || chr(11))) AS word,
+       regexp_full_match(lower(trim(word, E' \\t\\n\\r\\f' || chr(11))), '[a-z0-9]{4,}') AS can_match
+FROM stop_words WHERE trim(word, E' \\t\\n\\r\\f' || chr(11)) <> ''
 """
 
 VOCABULARY_AT_MIN_COUNT = "WITH " + _CLEAN_TOKENS + f"""

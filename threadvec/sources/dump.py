@@ -1,7 +1,7 @@
 """Raw JSON dump lines: classification, typing and conversion to comment rows.
 
-Every dump line is parsed once with ``try_parse_json`` into a variant, which
-never fails: a line that is not JSON becomes null.  A line is good when it
+Every dump line is parsed into a variant, which never fails: a line that is
+not exactly one JSON value becomes null.  Of repeated fields the last counts.  A line is good when it
 is one JSON object whose ``id`` is a non-null string; otherwise it gets a
 reason (``empty``, ``malformed``, ``not_object``, ``no_id``) and is set aside.
 
@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from threadvec.functions.json import one_json_value
+
 DUMP_SCHEMA = StructType([
     StructField("dump_file", StringType(), False),
     StructField("line_no", LongType(), False),
@@ -46,8 +48,8 @@ def field_type(v: Column, name: str) -> Column:
 
 def parsed(lines: DataFrame, line: str = "line") -> DataFrame:
     """Adds ``_v`` (the parsed variant or null) and ``reason`` (null for a good line)."""
-    v = F.try_parse_json(F.col(line))
-    with_v = lines.withColumn("_v", v)
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    with_v = lines.withColumn("_v", one_json_value(F.col(line)))
     top = F.schema_of_variant(F.col("_v"))
     reason = (F.when(F.col(line).rlike(r"^\s*$"), F.lit("empty"))
               .when(F.col("_v").isNull(), F.lit("malformed"))
@@ -63,36 +65,42 @@ def bad_lines(lines: DataFrame) -> DataFrame:
         "dump_file", "line_no", "reason", "line")
 
 
-def raw_number_text(line: Column, name: str) -> Column:
+def raw_number_text(v: Column, line: Column, name: str) -> Column:
     """The number text of top-level field ``name`` exactly as written in the line.
 
     A key can only be preceded by ``{`` or ``,`` outside string values (inside
-    strings quotes are escaped), so the match is the field itself.
+    strings quotes are escaped).  Nested objects may have the same key, so the
+    text is the last one that equals the field's value.
     """
     pattern = r'[{,]\s*"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)'
-    return F.regexp_extract(line, pattern, 1)
+    value = F.try_variant_get(v, f"$.{name}", "double")
+    written = F.filter(F.regexp_extract_all(line, F.lit(pattern), F.lit(1)), lambda t: t.try_cast("double") == value)
+    return F.get(written, F.size(written) - 1)
+
+
+def number(v: Column, name: str) -> Column:
+    """Top-level field ``name`` if it is a number or a numeric string, else null."""
+    t = field_type(v, name)
+    return (F.when(t.rlike(_NUMERIC_TYPE), F.try_variant_get(v, f"$.{name}", "decimal(20,6)"))
+            .when(t == "STRING", F.try_variant_get(v, f"$.{name}", "string").try_cast("decimal(20,6)")))
 
 
 def _edited(v: Column, line: Column) -> Column:
     t = field_type(v, "edited")
     return (F.when(t.isNull() | (t == "VOID"), F.lit(None).cast("string"))
             .when(t == "BOOLEAN", F.try_variant_get(v, "$.edited", "string"))
-            .when(t.rlike(_NUMERIC_TYPE), raw_number_text(line, "edited"))
+            .when(t.rlike(_NUMERIC_TYPE), raw_number_text(v, line, "edited"))
             .otherwise(F.to_json(F.try_variant_get(v, "$.edited", "variant"))))
 
 
-def _epoch_seconds(v: Column, name: str) -> Column:
-    return F.timestamp_seconds(F.try_variant_get(v, f"$.{name}", "decimal(20,6)"))
-
-
 def to_comments(good: DataFrame, keep_extra: bool = False) -> DataFrame:
     """Comment rows from parsed good lines (``_v`` present, ``reason`` null)."""
     v = F.col("_v")
     cols = {name: F.try_variant_get(v, f"$.{name}", "string").alias(name) for name in TEXT_FIELDS}
     for name in TIME_FIELDS:
-        cols[name] = _epoch_seconds(v, name).alias(name)
+        cols[name] = F.timestamp_seconds(number(v, name)).alias(name)
     for name in INT_FIELDS:
-        cols[name] = F.try_variant_get(v, f"$.{name}", "int").alias(name)
+        cols[name] = number(v, name).try_cast("int").alias(name)
     cols["edited"] = _edited(v, F.col("line")).alias("edited")
     cols["stickied"] = F.try_variant_get(v, "$.stickied", "boolean").alias("stickied")
     cols["source_file"] = F.col("dump_file").alias("source_file")

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadvec.functions.text import TOKEN_SHAPE
+from threadvec.operators.profiles_view import strip_space
 
 MAX_STOP_WORDS = 100_000
 
 
 def clean_stop_words(lines: DataFrame, column: str = "word") -> DataFrame:
     """``(word, can_match)``: distinct cleaned words and whether a token can equal them."""
-    word = F.lower(F.trim(F.col(column)))
+    word = F.lower(strip_space(column))
     return (lines.select(word.alias("word"))
             .where(F.col("word").isNotNull() & (F.col("word") != ""))
             .distinct()
