@@ -257,3 +257,17 @@ def test_stop_words_lose_any_white_space_around_them(spark):
     from threadvec.sources.stopwords import stop_word_list
     lines = spark.createDataFrame([("\tAbout \r",), (" about",), ("\n",), (None,)], "word string")
     assert stop_word_list(lines) == ["about"]
+
+
+def test_trials_ranked_together_match_a_plain_rebuild(spark, small_dir):
+    from threadvec.operators import embedding, evaluation
+    from threadvec.plans import pipeline, validation
+    rows = pipeline.holdout_rows(queries._comments(spark, small_dir), queries._stop_words(spark, small_dir))
+    vectors = tables.word_vectors(spark, small_dir)
+    trials = queries.top_pairs(spark, small_dir, 12)
+    pairs = pipeline.build_profiles(rows, vectors).pairs
+    expected = evaluation.holdout_ranks(pairs, trials.select("trial_id", "author", "community"), "trial_id", 100)
+    words = embedding.word_table(vectors).where("nonzero").drop("nonzero").crossJoin(trials.select("trial_id"))
+    got = validation.rank_trials(validation.word_weights(rows, 1), trials, words, 100, 25)
+    cols = ["trial_id", "author", "community", "rank", "status"]
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, expected.select(*cols).collect()))

@@ -492,11 +492,12 @@ def _training_rows(spark: SparkSession, data_dir: str, sample_fraction: float |
 
 def train_word_model(spark: SparkSession, data_dir: str, min_count: int = SAMPLE_MIN_COUNT,
                      vector_size: int = DIM, model_path: str | None = None,
-                     overwrite: bool = False, sample_fraction: float | None = None) -> DataFrame:
+                     overwrite: bool = False, sample_fraction: float | None = None,
+                     num_partitions: int = training.PARTITIONS) -> DataFrame:
     """Trains word vectors on the clean comments (or a sample of them) and saves the model."""
     model_path = model_path or scratch_path(spark, "word_model")
     model, vocab = training.train(_training_rows(spark, data_dir, sample_fraction), vector_size,
-                                  min_count)
+                                  min_count, num_partitions=num_partitions)
     table = training.trained_table(model, vocab)
     save_word_model(table.select("word", "vector"), model_path, overwrite)
     return table
@@ -528,7 +529,8 @@ def profiles_from_trained_model(spark: SparkSession, data_dir: str,
 
 def holdout_validation_retrain(spark: SparkSession, data_dir: str, n: int = TRIALS,
                                min_count: int = 500, vector_size: int = DIM,
-                               k: int = TOP_K, sample_fraction: float | None = None) -> DataFrame:
+                               k: int = TOP_K, sample_fraction: float | None = None,
+                               num_partitions: int = training.PARTITIONS) -> DataFrame:
     """Hides each busiest pair in turn, retrains, rebuilds profiles and ranks the hidden community.
 
     ``sample_fraction`` trains each model on a repeatable sample, for inputs
@@ -537,17 +539,18 @@ def holdout_validation_retrain(spark: SparkSession, data_dir: str, n: int = TRIA
     comments = _comments(spark, data_dir, ["author", "subreddit", "body"])
     return validation.retrain_trials(comments, tables.stop_words(spark, data_dir),
                                      top_pairs(spark, data_dir, n), vector_size, min_count, k,
-                                     sample_fraction)
+                                     sample_fraction, num_partitions=num_partitions)
 
 
 def parameter_sweep(spark: SparkSession, data_dir: str,
                     grid: list[tuple[int, int]] | None = None, n: int = TRIALS,
-                    sample_fraction: float | None = None) -> DataFrame:
+                    sample_fraction: float | None = None,
+                    num_partitions: int = training.PARTITIONS) -> DataFrame:
     """Vocabulary size and retrained holdout hit rate for each (vector_size, min_count)."""
     comments = _comments(spark, data_dir, ["author", "subreddit", "body"])
     return validation.sweep(comments, tables.stop_words(spark, data_dir),
                             top_pairs(spark, data_dir, n), grid or [(25, 500), (10, 500)],
-                            sample_fraction=sample_fraction)
+                            sample_fraction=sample_fraction, num_partitions=num_partitions)
 
 
 # ------------------------------------------------------- approximate search
