@@ -44,18 +44,37 @@ def test_incremental_profiles_equal_rebuild(spark, small_dir, scratch):
         assert all(abs(a - b) < 1e-9 for a, b in zip(inc[key].vector, r.vector))
 
 
-def test_publish_is_idempotent_and_parses_back(spark, small_dir, scratch):
-    store_dir = f"{scratch}/store"
-    first = queries.publish_bucket_store(spark, small_dir, store_dir=store_dir)
-    again = queries.publish_bucket_store(spark, small_dir, store_dir=store_dir)
-    a = sorted((r.bucket, r.key, r.value) for r in first.collect())
-    assert a == sorted((r.bucket, r.key, r.value) for r in again.collect())
+def test_publishing_puts_every_record_once(spark, small_dir, recording_client):
     records = {(r.namespace, r.key): r for r in queries.serving_records(spark, small_dir).collect()}
-    assert len(a) == len(records)
-    for bucket, key, value in a:
-        rec = records[(bucket, key)]
-        assert json.loads(value) == json.loads(rec.value)
-        assert len(json.loads(value)) == rec.n_items
+    for publish, method in ((queries.publish_bucket_store, "put"), (queries.publish_hash_store, "hset")):
+        make_client, sent = recording_client()
+        returned = sorted(map(tuple, publish(spark, small_dir, make_client=make_client).collect()))
+        assert returned == sorted(sent(method)) and len(returned) == len(records)
+    for bucket, key, value in returned:
+        assert json.loads(value) == json.loads(records[(bucket, key)].value)
+        assert len(json.loads(value)) == records[(bucket, key)].n_items
+
+
+def test_refresh_leaves_a_key_to_its_smallest_spelling(spark, small_dir, scratch, recording_client):
+    # Made-up comments: only "ann" posts again, but the key belongs to "Ann".
+    import os
+    from datetime import datetime
+    from threadvec.sources import dump
+    word = next(r.word for r in tables.word_vectors(spark, small_dir).collect() if any(r.vector))
+    when = datetime(2025, 1, 1)
+    log = [(f"{n}{i}", n, "Data", word, when, "f", when) for n in ("Ann", "ann", "bob") for i in range(3)]
+    kinds = "id string, author string, subreddit string, body string, created_utc timestamp, source_file string, retrieved_on timestamp"
+    rest = tables.comment_log(spark, small_dir).limit(0)
+    rest.unionByName(spark.createDataFrame(log, kinds), allowMissingColumns=True).write.parquet(f"{scratch}/comment_log.parquet")
+    lines = [("g", n, json.dumps({"id": f"new{a}", "author": a, "subreddit": "Data", "body": word}), when)
+             for n, a in enumerate(("ann", "bob"))]
+    spark.createDataFrame(lines, dump.DUMP_SCHEMA).write.parquet(f"{scratch}/comment_dump.parquet")
+    for name in ("stop_words", "word_vectors"):
+        os.symlink(f"{small_dir}/{name}.parquet", f"{scratch}/{name}.parquet")
+    make_client, sent = recording_client()
+    recs = queries.refresh_touched_recommendations(spark, scratch, make_client=make_client).collect()
+    assert {r.author for r in recs} == {"ann", "bob"}
+    assert {key for _, key, _ in sent("put")} == {"bob"}
 
 
 def test_scan_filter_reaches_parquet(spark, small_dir):

@@ -72,21 +72,14 @@ def test_lookup_shows_first_twenty(spark):
     assert misses == {"author": (1, 1), "subreddit": (2, 1), "invalid": (2, 0)}
 
 
-def test_reader_uses_the_writers_namespace_map(spark, scratch):
+def test_reader_uses_the_writers_namespace_map(spark, recording_client):
     from threadvec.operators import serving
-    from threadvec.sources.kvstores import DirectoryStore, read_directory_store
     names = {"author": "authorknn", "subreddit": "subredditknn"}
     records = spark.createDataFrame([("author", "ann", '[["Data", 0.5]]')],
                                     "namespace string, key string, value string")
-    root = f"{scratch}/kv"
-
-    def make_client():
-        return DirectoryStore(root)
-
+    make_client, sent = recording_client()
     serving.publish(records, make_client, names, "hset")
-    content = read_directory_store(spark, root)
-    from pyspark.sql import functions as F
-    current = content.select(F.col("container").alias("namespace"), "key", "value")
+    current = spark.createDataFrame(sent("hset"), "namespace string, key string, value string")
     requests = spark.createDataFrame([(1, "author", "Ann")], "request_id long, kind string, query string")
     rows = store.lookup(requests, current, names=names).collect()
     assert rows[0].found and rows[0].community == "Data"

@@ -11,6 +11,8 @@ production runs pass the library constants from ``threadvec.plans.pipeline``
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,6 @@ from threadvec.plans import incremental, ingest, jobs, pipeline, validation
 from threadvec.plans.pipeline import TOP_K
 from threadvec.session import scratch_path
 from threadvec.sources import dump, tables
-from threadvec.sources.kvstores import DirectoryStore, read_directory_store
 from threadvec.sources.stopwords import clean_stop_words, stop_word_list
 from threadvec.sources.word_model import load_word_model, save_word_model
 from threadvec.streaming import merge
@@ -264,49 +265,33 @@ def serving_records(spark: SparkSession, data_dir: str, max_count: int = SAMPLE_
     return serving.serving_records(_all_recommendations(spark, data_dir, max_count, k))
 
 
-def _publish(spark: SparkSession, data_dir: str, max_count: int, k: int, names: dict[str, str],
-             method: str, store_dir: str | None) -> DataFrame:
-    store_dir = store_dir or scratch_path(spark, "store")
-    records = serving_records(spark, data_dir, max_count, k)
-
-    def make_client():
-        return DirectoryStore(store_dir)
-
-    serving.publish(records, make_client, names, method)
-    return read_directory_store(spark, store_dir)
-
-
 def publish_bucket_store(spark: SparkSession, data_dir: str, max_count: int = SAMPLE_MAX_COUNT,
                          k: int = TOP_K, buckets: dict[str, str] | None = None,
-                         store_dir: str | None = None) -> DataFrame:
-    """Publishes every record into a bucket store; returns the store content."""
-    content = _publish(spark, data_dir, max_count, k, buckets or serving.NAMESPACES, "put",
-                       store_dir)
-    return content.select(F.col("container").alias("bucket"), "key", "value")
+                         make_client: Callable[[], object] | None = None) -> DataFrame:
+    """Puts every record into a bucket store through the caller's client; returns the puts."""
+    puts = serving.deliver(serving_records(spark, data_dir, max_count, k), scratch_path(spark, "puts"),
+                           make_client, buckets)
+    return puts.select(F.col("container").alias("bucket"), "key", "value")
 
 
 def publish_hash_store(spark: SparkSession, data_dir: str, max_count: int = SAMPLE_MAX_COUNT,
                        k: int = TOP_K, hashes: dict[str, str] | None = None,
-                       store_dir: str | None = None) -> DataFrame:
-    """Publishes every record into hash-store hashes; returns the store content."""
-    content = _publish(spark, data_dir, max_count, k, hashes or serving.NAMESPACES, "hset",
-                       store_dir)
-    return content.select(F.col("container").alias("hash"), F.col("key").alias("field"), "value")
+                       make_client: Callable[[], object] | None = None) -> DataFrame:
+    """Sets every record in a hash store through the caller's client; returns the fields set."""
+    puts = serving.deliver(serving_records(spark, data_dir, max_count, k), scratch_path(spark, "puts"),
+                           make_client, hashes, "hset")
+    return puts.select(F.col("container").alias("hash"), F.col("key").alias("field"), "value")
 
 
 def recommend_and_publish(spark: SparkSession, data_dir: str, max_count: int = SAMPLE_MAX_COUNT,
-                          k: int = TOP_K, work_dir: str | None = None) -> DataFrame:
+                          k: int = TOP_K, work_dir: str | None = None,
+                          make_client: Callable[[], object] | None = None) -> DataFrame:
     """The production batch from comments to published lists; returns the ranked rows."""
     work_dir = work_dir or scratch_path(spark, "recommend")
     jobs.build_profiles(_comments(spark, data_dir), tables.stop_words(spark, data_dir),
                         tables.word_vectors(spark, data_dir), f"{work_dir}/profiles")
     jobs.find_inactive(_comments(spark, data_dir, ["subreddit"]), max_count,
                        f"{work_dir}/inactive")
-    store_dir = f"{work_dir}/store"
-
-    def make_client():
-        return DirectoryStore(store_dir)
-
     return jobs.recommend_and_publish(f"{work_dir}/profiles", f"{work_dir}/inactive", k,
                                       f"{work_dir}/recommendations", make_client, spark=spark)
 
@@ -674,9 +659,12 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_touched_recommendations(spark: SparkSession, data_dir: str,
                                     max_count: int = SAMPLE_MAX_COUNT, k: int = TOP_K,
-                                    store_dir: str | None = None) -> DataFrame:
-    """Recomputes and republishes recommendations of authors with new comments only."""
-    store_dir = store_dir or scratch_path(spark, "store")
+                                    make_client: Callable[[], object] | None = None) -> DataFrame:
+    """Recomputes and republishes recommendations of authors with new comments only.
+
+    Of the spellings that share a serving key the smallest keeps it, whether
+    or not it has new comments; the lists of others are not published.
+    """
     current = _current(spark, data_dir)
     p = pipeline.build_profiles(pipeline.usable_rows(current, _stop_words(spark, data_dir)),
                                 tables.word_vectors(spark, data_dir))
@@ -687,19 +675,16 @@ def refresh_touched_recommendations(spark: SparkSession, data_dir: str,
     authors = p.authors.join(touched, "author", "left_semi").select("author", "vector")
     recs = neighbors.cosine_top_k(authors, ["author"], cands, k, neighbor="community")
     recs = pipeline.cut_lineage(recs)
-    records = serving.serving_records(recs.select(F.lit("author").alias("kind"),
-                                                  F.col("author").alias("key"), "rank",
-                                                  "community", "similarity"))
-
-    def make_client():
-        return DirectoryStore(store_dir)
-
-    serving.publish(records, make_client, serving.NAMESPACES, "put")
+    served = pipeline.nonzero(p.authors).groupBy(F.lower("author")).agg(F.min("author").alias("author"))
+    records = serving.serving_records(recs.join(served.select("author"), "author", "left_semi").select(
+        F.lit("author").alias("kind"), F.col("author").alias("key"), "rank", "community", "similarity"))
+    serving.deliver(records, scratch_path(spark, "puts"), make_client)
     return recs.select("author", "rank", "community", "similarity")
 
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str, max_count: int = SAMPLE_MAX_COUNT,
-                       k: int = TOP_K, work_dir: str | None = None) -> DataFrame:
+                       k: int = TOP_K, work_dir: str | None = None,
+                       make_client: Callable[[], object] | None = None) -> DataFrame:
     """Ingest, merge, rebuild profiles, find inactive communities, search and publish."""
     work_dir = work_dir or scratch_path(spark, "refresh")
     table = f"{work_dir}/comment_table"
@@ -714,11 +699,6 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str, max_count: int = SAMP
     jobs.build_profiles(current, tables.stop_words(spark, data_dir),
                         tables.word_vectors(spark, data_dir), f"{work_dir}/profiles")
     jobs.find_inactive(current, max_count, f"{work_dir}/inactive")
-    store_dir = f"{work_dir}/store"
-
-    def make_client():
-        return DirectoryStore(store_dir)
-
     return jobs.recommend_and_publish(f"{work_dir}/profiles", f"{work_dir}/inactive", k,
                                       f"{work_dir}/recommendations", make_client, spark=spark)
 

@@ -1,72 +1,12 @@
-"""Key-value store clients for publishing serving records.
+"""Clients of key-value stores for publishing serving records.
 
 ``publish`` in ``threadvec.operators.serving`` calls a client factory on each
-executor.  Two kinds of client are provided:
-
-* directory stores, which keep one file per key below a shared folder and
-  replace a key's file atomically on every put, so retried tasks and reruns
-  leave exactly the same content.  They serve local runs and tests, and any
-  deployment whose store is a shared file system;
-* thin adapters for a bucket store with an HTTP-style client and for a
-  hash store, used only when their client libraries are installed.
+executor.  These are thin adapters for a bucket store with an HTTP-style client and for a
+hash store; they need the store's client package on the executors.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from threadvec.session import local_path
-
-
-def _encode(key: str) -> str:
-    return key.encode("utf-8").hex() or "empty"
-
-
-class DirectoryStore:
-    """Container/key/value store: ``{root}/{container}/{hex(key)}`` holds the value."""
-
-    def __init__(self, root: str):
-        self.root = local_path(root)
-
-    def _write(self, container: str, key: str, value: str) -> None:
-        folder = os.path.join(self.root, _encode(container))
-        os.makedirs(folder, exist_ok=True)
-        final = os.path.join(folder, _encode(key))
-        tmp = os.path.join(folder, f".{_encode(key)}.{uuid.uuid4().hex}.tmp")
-        with open(tmp, "w", encoding="utf-8") as fh:
-            fh.write(value)
-        os.replace(tmp, final)
-
-    def put(self, bucket: str, key: str, value: str) -> None:
-        """Bucket-store put: replaces the value of ``key`` in ``bucket``."""
-        self._write(bucket, key, value)
-
-    def hset(self, name: str, field: str, value: str) -> None:
-        """Hash-store set: replaces ``field`` of hash ``name``."""
-        self._write(name, field, value)
-
-    def close(self) -> None:
-        pass
-
-
-def read_directory_store(spark: SparkSession, root: str) -> DataFrame:
-    """``(container, key, value)``: the content of a directory store."""
-    df = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-          .text(root).select("value", F.col("_metadata.file_path").alias("_path")))
-    parts = F.split("_path", "/")
-    name = F.element_at(parts, -1)
-    container = F.element_at(parts, -2)
-
-    def unhex(c):
-        return F.when(c == "empty", F.lit("")).otherwise(F.decode(F.unhex(c), "UTF-8"))
-
-    return (df.where(~name.startswith("."))
-            .select(unhex(container).alias("container"), unhex(name).alias("key"), "value"))
-
 
 def bucket_client_factory(host: str, port: int = 8098):
     """Factory of bucket-store clients; needs the ``riak`` package on executors."""
