@@ -22,10 +22,6 @@ def assemble(prefix: str, dim: int = DIM) -> Column:
     return F.array(*[F.col(c).cast("double") for c in component_columns(prefix, dim)])
 
 
-def split_vector(vector: str, prefix: str, dim: int = DIM) -> list[Column]:
-    return [F.col(vector)[i].cast("double").alias(f"{prefix}{i}") for i in range(dim)]
-
-
 def is_nonzero(vector: str | Column) -> Column:
     vector = F.col(vector) if isinstance(vector, str) else vector
     return F.exists(vector, lambda x: x != 0)

@@ -10,23 +10,6 @@ import zipfile
 from pyspark.sql import SparkSession
 
 
-# Settings for large clusters.  Shuffle partition counts start high and
-# adaptive execution coalesces them to ~256 MB each; input splits are 256 MB;
-# skewed shuffle partitions are split.  Broadcasts are explicit and sized by
-# the jobs themselves, so the automatic threshold keeps Spark's default.
-CLUSTER_SETTINGS = {
-    "spark.sql.shuffle.partitions": "20000",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.files.maxPartitionBytes": "256m",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
-}
-
-
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "threadvec", extra: dict | None = None) -> SparkSession:
     """A session with the settings the jobs assume: UTC, AQE, no web UI."""
