@@ -1,36 +1,38 @@
 """Approximate cosine search with random-hyperplane (sign) hashing.
 
-Each of ``n_tables`` hash tables holds ``n_bits`` random hyperplanes drawn
-from a seeded Gaussian; a vector's bucket in a table is the bit pattern of
-the signs of its dot products with them (Charikar, STOC 2002).  Scaling a
-vector keeps its signs, so profiles pointing the same way share every
-bucket.  Signatures for all tables come from one numpy matrix product per
-Arrow batch.
-
-Search matches keys to candidates that share a bucket prefix in any table
-(an equi-join on ``(table_id, prefix)``), scores only those pairs with the
-exact cosine and keeps the best ``k``.  The widening search shortens the
-prefix round by round, like an LSH forest (Bawa, Condie and Ganesan,
-WWW 2005), for keys that have not yet found enough distinct candidates; keys
-still short at the shortest prefix are searched exactly with the
-broadcast matrix product instead of emitting every pair.
+A hash table holds ``n_bits`` random hyperplanes drawn from a seeded
+Gaussian; a vector's bucket is the bit pattern of the signs of its dot
+products with them (Charikar, STOC 2002).  Scaling a vector keeps its signs,
+so profiles pointing the same way share their bucket.
+
+The search widens from a query's own bucket to the next nearest ones
+(multi-probe hashing, Lv et al., VLDB 2007): a bucket is as far as the query
+is from the hyperplanes that part them.  It stops when the buckets visited hold
+a given share of the candidates, and scores only those.  The share is not
+guessed: a sample of queries tells how far the search must widen to find the
+wanted part of their exact neighbours.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from threadvec.functions.vectors import DIM, cosine, is_nonzero
-from threadvec.operators.neighbors import MAX_BROADCAST_CANDIDATES, cosine_top_k, list_matrix
-from threadvec.plans.pipeline import cut_lineage
+from threadvec.functions.vectors import DIM, is_nonzero
+from threadvec.operators.neighbors import (ABSENT, Search, best_columns, cosine_top_k, every_candidate,
+                                           list_matrix, order_keys, unit_rows)
 from threadvec.session import ship_package
 
 SEED = 42
+RECALL = 0.94
+SAMPLE_QUERIES = 400
+SAMPLE_CANDIDATES = 20_000
 
 
 def hyperplanes(n_tables: int, n_bits: int, dim: int = DIM, seed: int = SEED) -> np.ndarray:
@@ -83,103 +85,112 @@ def build_index(candidates: DataFrame, planes: np.ndarray, name: str = "communit
         "table_id", F.col(name).alias("community"), "bucket")
 
 
-def _rank(scored: DataFrame, key: str, k: int) -> DataFrame:
-    w = Window.partitionBy(key).orderBy(F.round("similarity", 9).desc(), F.col("community").asc())
-    return (scored.withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= k))
+class Buckets:
+    """The filled buckets of one hash table over the candidates' unit vectors."""
+
+    def __init__(self, unit: np.ndarray, planes: np.ndarray):
+        self.planes = planes
+        codes = bucket_codes(unit, planes[None])[:, 0]
+        filled, self.bucket_of, self.sizes = np.unique(codes, return_inverse=True, return_counts=True)
+        self.members = np.argsort(codes, kind="stable")
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.signs = (filled[:, None] >> np.arange(len(planes) - 1, -1, -1) & 1).astype(float)
+
+    def ahead(self, queries: np.ndarray) -> np.ndarray:
+        """``(queries, buckets)``: how many candidates lie in buckets nearer to the query."""
+        dots = queries @ self.planes.T
+        apart = np.maximum(dots, 0) @ (1 - self.signs).T + np.maximum(-dots, 0) @ self.signs.T
+        order = np.argsort(apart, axis=1, kind="stable")
+        sizes = self.sizes[order]
+        ahead = np.empty_like(order)
+        np.put_along_axis(ahead, order, np.cumsum(sizes, axis=1) - sizes, axis=1)
+        return ahead
+
+
+def pool_size(share: float, k: int, n: int) -> int:
+    return min(n, max(k, int(np.ceil(share * n))))
+
+
+def nearest_buckets(planes: np.ndarray, share: float) -> Callable[[np.ndarray], Search]:
+    """A search of the nearest buckets until they hold ``share`` of the candidates, and ``k`` at least."""
+
+    def prepare(unit: np.ndarray) -> Search:
+        buckets, n = Buckets(unit, planes), len(unit)
+        grouped = unit[buckets.members]
+
+        def search(queries: np.ndarray, k: int, left_out: tuple) -> tuple[np.ndarray, np.ndarray]:
+            pool, ahead = pool_size(share, k, n), buckets.ahead(queries)
+            sims = np.full((len(queries), pool + int(buckets.sizes.max())), ABSENT)
+            places = np.zeros(sims.shape, np.int64)
+            for b, (start, size) in enumerate(zip(buckets.starts, buckets.sizes)):
+                rows = np.flatnonzero(ahead[:, b] < pool)
+                at = rows[:, None], ahead[rows, b][:, None] + np.arange(size)
+                sims[at] = queries[rows] @ grouped[start:start + size].T
+                places[at] = buckets.members[start:start + size]
+            if len(left_out[0]):
+                pairs = np.arange(len(queries))[:, None] * n + places
+                sims[np.isin(pairs, left_out[0] * n + left_out[1])] = ABSENT
+            found = best_columns(order_keys(sims, places, n), k)
+            return np.take_along_axis(places, found, axis=1), np.take_along_axis(sims, found, axis=1)
 
+        return search
 
-def _score(pairs: DataFrame, queries: DataFrame, candidates: DataFrame, key: str,
-           dim: int, n_candidates: int) -> DataFrame:
-    q = queries.select(key, F.col("vector").alias("_q"))
-    c = candidates.select("community", F.col("vector").alias("_c"))
-    if n_candidates <= MAX_BROADCAST_CANDIDATES:
-        c = F.broadcast(c)
-    joined = pairs.join(q, key).join(c, "community")
-    return joined.select(key, "community", cosine("_q", "_c", dim).alias("similarity"))
+    return prepare
 
 
-def start_prefix(n_candidates: int, n_tables: int, n_bits: int, target: int,
-                 min_prefix: int, step: int = 2) -> int:
-    """The first round's prefix: the longest one on the round grid expected to fill the pool.
+def _sample(df: DataFrame, key: str, size: int, dim: int) -> np.ndarray:
+    rows = df.where(is_nonzero("vector")).orderBy(F.xxhash64(key), key).select("vector").limit(size).toArrow()
+    return unit_rows(list_matrix(rows.column("vector"), dim))[0] if rows.num_rows else np.zeros((0, dim))
 
-    With ``L`` tables, a candidate shares a ``p``-bit prefix with a random
-    query in some table with probability ``1 - (1 - 2**-p)**L``.  Rounds on
-    the grid ``n_bits, n_bits - step, ...`` whose expected pool is below
-    ``target`` are skipped.  A key that would have finished in a skipped
-    round now finishes with a larger pool, so skipping never lowers recall.
+
+def share_for_recall(queries: DataFrame, key: str, candidates: DataFrame, planes: np.ndarray, k: int,
+                     recall: float = RECALL) -> float:
+    """The share of candidates to score so that ``recall`` of the exact nearest ``k`` are found.
+
+    Measured with ``SAMPLE_QUERIES`` queries and at most ``SAMPLE_CANDIDATES``
+    candidates.  With more candidates than that, the nearest ``k`` are nearer than in
+    the sample and easier to find, so the share errs on the safe side.
     """
-    grid = list(range(n_bits, min_prefix - 1, -step)) or [n_bits]
-    for p in grid:
-        if n_candidates * (1 - (1 - 2.0 ** -p) ** n_tables) >= target:
-            return p
-    return grid[-1]
-
-
-def widening_pools(queries: DataFrame, key: str, candidates: DataFrame, index: DataFrame,
-                   planes: np.ndarray, target: int, step: int = 2,
-                   min_prefix: int = 3) -> tuple[DataFrame, DataFrame, int]:
-    """The candidate pools of the widening rounds.
-
-    Returns ``(found, rest, n_candidates)``: ``found`` holds the distinct
-    ``(key, community)`` pairs of every query that reached ``target``
-    candidates in some round, ``rest`` the queries still short at the
-    shortest prefix, which are searched exactly.  Inputs must have
-    non-zero vectors.
+    dim = planes.shape[1]
+    unit = _sample(candidates, "community", SAMPLE_CANDIDATES, dim)
+    rows = _sample(queries, key, SAMPLE_QUERIES, dim)
+    if not len(unit) or not len(rows):
+        return 1.0
+    buckets = Buckets(unit, planes)
+    nearest, _ = every_candidate(unit)(rows, k, ([], []))
+    ahead = np.take_along_axis(buckets.ahead(rows), buckets.bucket_of[nearest], axis=1)
+    return (float(np.quantile(ahead, recall, method="higher")) + 1) / len(unit)
+
+
+def approximate_top_k(queries: DataFrame, key: str, candidates: DataFrame, planes: np.ndarray, k: int,
+                      recall: float = RECALL, neighbor: str = "community") -> DataFrame:
+    """``(key, rank, neighbor, similarity)`` with ``min(k, |candidates|)`` rows per query.
+
+    ``planes`` are those of one hash table.  Both inputs are read twice.
     """
-    n_bits = planes.shape[1]
-    qb = cut_lineage(with_buckets(queries, key, "vector", planes))
-    pending = qb
-    found = None
-    n_candidates = candidates.count()
-    prefix = start_prefix(n_candidates, planes.shape[0], n_bits, target,
-                          min(min_prefix, n_bits), step)
-    while prefix >= min(min_prefix, n_bits):
-        shift = n_bits - prefix
-        probe = pending.select(key, "table_id", F.shiftright("bucket", shift).alias("_p"))
-        idx = index.select("table_id", "community", F.shiftright("bucket", shift).alias("_p"))
-        pairs = probe.join(idx, ["table_id", "_p"]).select(key, "community").distinct()
-        counted = pairs.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(key)))
-        counted = cut_lineage(counted)
-        done = counted.where(F.col("_n") >= target).select(key, "community")
-        found = done if found is None else found.unionByName(done)
-        pending = pending.join(done.select(key).distinct(), key, "left_anti")
-        prefix -= step
-    rest = queries.join(pending.select(key).distinct(), key, "left_semi")
-    return found, rest, n_candidates
-
-
-def widening_search(queries: DataFrame, key: str, candidates: DataFrame, index: DataFrame,
-                    planes: np.ndarray, k: int, target: int | None = None, step: int = 2,
-                    dim: int = DIM, min_prefix: int = 3) -> DataFrame:
-    """``(key, rank, community, similarity)`` with ``min(k, |candidates|)`` rows per query.
-
-    A query leaves the rounds once it has found ``target`` (default ``k``)
-    distinct candidates; found pairs are scored exactly and ranked.  Prefixes
-    stop at ``min_prefix`` bits (buckets then hold about 1/8 of the
-    candidates); queries still short go to the exact matrix-product search,
-    so no round pairs a query with most of the candidates as rows.
+    share = share_for_recall(queries, key, candidates, planes, k, recall)
+    return cosine_top_k(queries, [key], candidates, k, neighbor, dim=planes.shape[1],
+                        prepare=nearest_buckets(planes, share))
+
+
+def scored_share(queries: DataFrame, candidates: DataFrame, planes: np.ndarray, share: float, k: int) -> float:
+    """Share of all (query, candidate) pairs that the search scores.
+
+    Counted like the search itself, with the number of candidates it scores in place of a similarity.
     """
-    queries = queries.where(is_nonzero("vector")).select(key, "vector")
-    candidates = candidates.where(is_nonzero("vector")).select("community", "vector")
-    found, rest, n_candidates = widening_pools(queries, key, candidates, index, planes,
-                                               target or k, step, min_prefix)
-    scored = _score(found, queries, candidates, key, dim, n_candidates)
-    ranked = _rank(scored, key, k).select(key, "rank", "community", "similarity")
-    exact = cosine_top_k(rest, [key], candidates, k, neighbor="community", dim=dim)
-    return ranked.unionByName(exact.select(key, "rank", "community", "similarity"))
-
-
-def scored_share(queries: DataFrame, key: str, candidates: DataFrame, index: DataFrame,
-                 planes: np.ndarray, target: int, step: int = 2, min_prefix: int = 3) -> float:
-    """Share of all (query, candidate) pairs that the widening search scores."""
-    queries = queries.where(is_nonzero("vector")).select(key, "vector")
-    candidates = candidates.where(is_nonzero("vector")).select("community", "vector")
-    found, rest, n_candidates = widening_pools(queries, key, candidates, index, planes, target,
-                                               step, min_prefix)
-    total = queries.count() * n_candidates
-    scored = found.count() + rest.count() * n_candidates
-    return scored / total if total else 0.0
+
+    def prepare(unit: np.ndarray) -> Search:
+        buckets = Buckets(unit, planes)
+
+        def count(rows: np.ndarray, _: int, left_out: tuple) -> tuple[np.ndarray, np.ndarray]:
+            visited = buckets.ahead(rows) < pool_size(share, k, len(unit))
+            return np.zeros((len(rows), 1), np.int64), (visited @ buckets.sizes / len(unit))[:, None]
+
+        return count
+
+    shares = cosine_top_k(queries.select(F.lit(0).alias("_all"), "vector"), ["_all"], candidates, 1,
+                          dim=planes.shape[1], prepare=prepare)
+    return shares.agg(F.avg("similarity")).first()[0] or 0.0
 
 
 def recall(approx: DataFrame, exact: DataFrame, key: str) -> float:

@@ -9,22 +9,25 @@ Plan.  The candidate side is small by construction (each candidate needs
 more than ``max_count`` comments), so it is counted, gathered once as a
 unit-normalised matrix and broadcast.  Query rows (authors or communities)
 stay partitioned; each Arrow batch is scored with one matrix product and
-only its top ``k`` per row leave the task, so no pair is ever materialised
-as a row and nothing is shuffled.  Candidate sets above the broadcast bound
-are split into blocks of bounded size, each block is searched the same
-way, and per-key block results are merged with a group-limited window.
+only its top ``k`` leave the task, as one list per row, so no pair that was
+scored becomes a row and nothing is shuffled.  Candidate sets above the
+broadcast bound are split into blocks of bounded size, each block is
+searched the same way, and each key's lists are merged.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 
-from threadvec.functions.vectors import DIM, is_nonzero
+from threadvec.functions.vectors import DIM, cosine, is_nonzero
 from threadvec.session import ship_package
 
 # 25 doubles and a name per candidate: about 250 bytes, so 400k candidates
@@ -33,6 +36,12 @@ MAX_BROADCAST_CANDIDATES = 400_000
 # Entries of the similarity block scored at once in a task (8 bytes each).
 SCORE_BLOCK_ENTRIES = 8_000_000
 ROUND_SCALE = 1e9
+ABSENT = -2.0  # below every similarity: no candidate in this place
+PAIRS = ArrayType(StructType().add("community", StringType()).add("similarity", DoubleType()))
+
+# From unit query rows, k, and the (rows, candidates) to leave out, to the
+# best candidates' places and similarities, best first.
+Search = Callable[[np.ndarray, int, tuple], tuple[np.ndarray, np.ndarray]]
 
 
 def rounded_scores(sims: np.ndarray) -> np.ndarray:
@@ -40,29 +49,37 @@ def rounded_scores(sims: np.ndarray) -> np.ndarray:
     return (np.sign(sims) * np.floor(np.abs(sims) * ROUND_SCALE + 0.5)).astype(np.int64)
 
 
-def order_keys(sims: np.ndarray) -> np.ndarray:
+def order_keys(sims: np.ndarray, places: np.ndarray, n: int) -> np.ndarray:
     """One int64 per score whose descending order is the ranking order.
 
-    Columns are candidates sorted by name, so the column index breaks ties:
-    ``rounded * n + (n - 1 - j)`` is unique per row and larger is better.
+    ``places`` are the candidates' places in name order, which break ties:
+    ``rounded * n + (n - 1 - place)`` is unique per row and larger is better.
     """
-    n = sims.shape[1]
-    return rounded_scores(sims) * n + (n - 1 - np.arange(n, dtype=np.int64))
-
-
-def top_k_indices(sims: np.ndarray, k: int) -> np.ndarray:
-    """Column indices of the best ``min(k, n)`` candidates per row, best first."""
-    keys = order_keys(sims)
-    kk = min(k, sims.shape[1])
-    if kk < sims.shape[1]:
-        part = np.argpartition(-keys, kk - 1, axis=1)[:, :kk]
-    else:
-        part = np.tile(np.arange(sims.shape[1]), (sims.shape[0], 1))
-    chosen = np.take_along_axis(keys, part, axis=1)
-    order = np.argsort(-chosen, axis=1, kind="stable")
+    return rounded_scores(sims) * n + (n - 1 - places)
+
+
+def best_columns(keys: np.ndarray, k: int) -> np.ndarray:
+    """Columns of the largest ``k`` keys per row (all if there are fewer), largest first."""
+    part = np.tile(np.arange(keys.shape[1]), (keys.shape[0], 1))
+    if k < keys.shape[1]:
+        part = np.argpartition(-keys, k - 1, axis=1)[:, :k]
+    order = np.argsort(-np.take_along_axis(keys, part, axis=1), axis=1, kind="stable")
     return np.take_along_axis(part, order, axis=1)
 
 
+def every_candidate(unit: np.ndarray) -> Search:
+    """The exact search: scores all rows of ``unit``, the candidates' unit vectors in name order."""
+    places = np.arange(len(unit))
+
+    def search(queries: np.ndarray, k: int, left_out: tuple) -> tuple[np.ndarray, np.ndarray]:
+        sims = queries @ unit.T
+        sims[left_out] = ABSENT
+        found = best_columns(order_keys(sims, places, len(unit)), k)
+        return found, np.take_along_axis(sims, found, axis=1)
+
+    return search
+
+
 def unit_rows(mat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     norms = np.linalg.norm(mat, axis=1)
     safe = np.where(norms > 0, norms, 1.0)
@@ -92,100 +109,100 @@ def gather_candidates(candidates: DataFrame, name: str, vector: str, dim: int,
     return names, unit
 
 
-def _search_batches(bc, key_cols: list[str], vector: str, k: int, dim: int,
-                    out_schema: pa.Schema):
+def _left_out(lists: pa.Array, names: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and candidate places of the names listed per row."""
+    places = pc.index_in(lists.flatten(), value_set=names)
+    known = pc.is_valid(places)
+    return (pc.list_parent_indices(lists).filter(known).to_numpy(zero_copy_only=False),
+            places.filter(known).to_numpy(zero_copy_only=False))
+
+
+def _search_block(queries: DataFrame, key_cols: list[str], vector: str, gathered: tuple, k: int,
+                  dim: int, exclude: str | None, prepare: Callable[[np.ndarray], Search]) -> DataFrame:
+    spark = queries.sparkSession
+    ship_package(spark)
+    bc = spark.sparkContext.broadcast(gathered)
+
     def run(batches):
         names, unit = bc.value
-        name_arr = np.array(names, dtype=object)
-        n = len(names)
+        if not names:
+            return
+        names = pa.array(names, pa.string())
+        search = prepare(unit)
+        step = max(1, SCORE_BLOCK_ENTRIES // len(names))
         for batch in batches:
-            if batch.num_rows == 0 or n == 0:
-                continue
-            q = list_matrix(batch.column(vector), dim)
-            qu, ok = unit_rows(q)
-            keep = np.flatnonzero(ok)
-            if keep.size == 0:
-                continue
-            step = max(1, SCORE_BLOCK_ENTRIES // max(n, 1))
-            for start in range(0, keep.size, step):
-                rows = keep[start:start + step]
-                sims = qu[rows] @ unit.T
-                idx = top_k_indices(sims, k)
-                kk = idx.shape[1]
-                sel = np.clip(np.take_along_axis(sims, idx, axis=1), -1.0, 1.0)
-                cols = {}
-                for key in key_cols:
-                    vals = batch.column(key).take(pa.array(np.repeat(rows, kk)))
-                    cols[key] = vals
-                cols["rank"] = pa.array(np.tile(np.arange(1, kk + 1, dtype=np.int32), rows.size))
-                cols["_neighbor"] = pa.array(name_arr[idx.ravel()].tolist(), type=pa.string())
-                cols["similarity"] = pa.array(sel.ravel(), type=pa.float64())
-                yield pa.RecordBatch.from_pydict(cols, schema=out_schema)
-    return run
-
-
-def _search_block(spark: SparkSession, queries: DataFrame, key_cols: list[str], vector: str,
-                  names: list[str], unit: np.ndarray, k: int, dim: int) -> DataFrame:
-    ship_package(spark)
-    bc = spark.sparkContext.broadcast((names, unit))
-    key_fields = [queries.schema[c] for c in key_cols]
-    schema = StructType(key_fields + [StructField("rank", IntegerType(), False),
-                                      StructField("_neighbor", StringType(), False),
-                                      StructField("similarity", DoubleType(), False)])
-    arrow_fields = [pa.field(f.name, to_arrow_type(f.dataType)) for f in key_fields] + [
-        pa.field("rank", pa.int32()), pa.field("_neighbor", pa.string()),
-        pa.field("similarity", pa.float64())]
-    fn = _search_batches(bc, key_cols, vector, k, dim, pa.schema(arrow_fields))
-    return queries.select(*key_cols, vector).mapInArrow(fn, schema)
-
-
-def cosine_top_k(queries: DataFrame, key_cols: list[str], candidates: DataFrame,
-                 k: int, neighbor: str = "neighbor", vector: str = "vector",
-                 candidate_name: str = "community", dim: int = DIM,
-                 max_broadcast: int = MAX_BROADCAST_CANDIDATES) -> DataFrame:
-    """``(*key_cols, rank, neighbor, similarity)``: the ``k`` nearest candidates per query row.
-
-    Queries and candidates with a zero vector are ignored.
+            for start in range(0, batch.num_rows, step):
+                part = batch.slice(start, step)
+                rows, _ = unit_rows(list_matrix(part.column(vector), dim))
+                left_out = _left_out(part.column(exclude), names) if exclude else ([], [])
+                found, sims = search(rows, k, left_out)
+                real = sims > ABSENT
+                ends = np.append(0, real.sum(axis=1).cumsum()).astype(np.int32)
+                pairs = pa.StructArray.from_arrays(
+                    [names.take(pa.array(found[real])), pa.array(np.clip(sims[real], -1.0, 1.0))],
+                    ["community", "similarity"])
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c) for c in key_cols), pa.ListArray.from_arrays(pa.array(ends), pairs)],
+                    [*key_cols, "recs"])
+
+    schema = StructType([queries.schema[c] for c in key_cols]).add("recs", PAIRS)
+    return queries.select(*key_cols, vector, *([exclude] if exclude else [])).mapInArrow(run, schema)
+
+
+def cosine_lists(queries: DataFrame, key_cols: list[str], candidates: DataFrame, k: int,
+                 vector: str = "vector", candidate_name: str = "community", dim: int = DIM,
+                 max_broadcast: int = MAX_BROADCAST_CANDIDATES, exclude: str | None = None,
+                 prepare: Callable[[np.ndarray], Search] = every_candidate) -> DataFrame:
+    """``(*key_cols, recs)``: the ``k`` nearest candidates of every query row as one ranked list.
+
+    ``recs`` holds ``(community, similarity)`` pairs.  Names in the array
+    column ``exclude`` are left out of that row's list before the cut.
+    Queries and candidates with a zero vector are ignored.  ``prepare`` makes the
+    search from the candidates' unit vectors, by default the exact one.
     """
-    spark = queries.sparkSession
     candidates = candidates.where(is_nonzero(vector))
     queries = queries.where(is_nonzero(vector))
     gathered = gather_candidates(candidates, candidate_name, vector, dim, max_broadcast)
     if gathered is not None:
-        result = _search_block(spark, queries, key_cols, vector, gathered[0], gathered[1], k, dim)
-        return result.withColumnRenamed("_neighbor", neighbor)
-    return _blocked_top_k(spark, queries, key_cols, candidates, k, neighbor, vector,
-                          candidate_name, dim, max_broadcast)
-
-
-def _blocked_top_k(spark, queries, key_cols, candidates, k, neighbor, vector, candidate_name,
-                   dim, max_broadcast) -> DataFrame:
-    """Search candidate blocks of at most ``max_broadcast`` rows one at a time, then merge."""
-    n = candidates.count()
-    n_blocks = -(-n // (max_broadcast // 2))
-    bucketed = candidates.withColumn(
-        "_block", F.pmod(F.xxhash64(candidate_name), F.lit(n_blocks)))
+        return _search_block(queries, key_cols, vector, gathered, k, dim, exclude, prepare)
+    # Blocks of half the bound on average, since hashing fills them unevenly.
+    n_blocks = -(-candidates.count() // max(1, max_broadcast // 2))
     parts = []
     for b in range(n_blocks):
-        block = bucketed.where(F.col("_block") == b).drop("_block")
+        block = candidates.where(F.pmod(F.xxhash64(candidate_name), F.lit(n_blocks)) == b)
         gathered = gather_candidates(block, candidate_name, vector, dim, max_broadcast)
         if gathered is None:
             raise ValueError("a candidate block exceeds the broadcast bound")
-        parts.append(_search_block(spark, queries, key_cols, vector, gathered[0], gathered[1],
-                                   k, dim))
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    order = [F.round("similarity", 9).desc(), F.col("_neighbor").asc()]
-    w = Window.partitionBy(*key_cols).orderBy(*order)
-    return (merged.withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= k)
-            .withColumnRenamed("_neighbor", neighbor))
-
-
-def nearest_to_vector(spark: SparkSession, q: list[float], candidates: DataFrame, k: int,
-                      dim: int = DIM) -> DataFrame:
+        parts.append(_search_block(queries, key_cols, vector, gathered, k, dim, exclude, prepare))
+    merged = reduce(DataFrame.unionByName, parts).groupBy(*key_cols).agg(
+        F.flatten(F.collect_list("recs")).alias("recs"))
+    ranked = F.array_sort(F.transform("recs", lambda r: F.struct(
+        (-F.round(r["similarity"], 9)).alias("order"), r["community"].alias("community"),
+        r["similarity"].alias("similarity"))))
+    return merged.select(*key_cols, F.transform(F.slice(ranked, 1, k), lambda r: F.struct(
+        r["community"].alias("community"), r["similarity"].alias("similarity"))).alias("recs"))
+
+
+def ranked_rows(lists: DataFrame, key_cols: list[str], neighbor: str = "community") -> DataFrame:
+    """``(*key_cols, rank, neighbor, similarity)``: one row per entry of the ranked lists."""
+    return lists.select(*key_cols, F.posexplode("recs").alias("_place", "_rec")).select(
+        *key_cols, (F.col("_place") + 1).alias("rank"), F.col("_rec.community").alias(neighbor),
+        F.col("_rec.similarity").alias("similarity"))
+
+
+def cosine_top_k(queries: DataFrame, key_cols: list[str], candidates: DataFrame, k: int,
+                 neighbor: str = "neighbor", **options) -> DataFrame:
+    """``(*key_cols, rank, neighbor, similarity)``: the lists of :func:`cosine_lists` as rows."""
+    return ranked_rows(cosine_lists(queries, key_cols, candidates, k, **options), key_cols, neighbor)
+
+
+def nearest_to_vector(q: list[float], candidates: DataFrame, k: int, dim: int = DIM) -> DataFrame:
     """``(rank, community, similarity)`` for one query vector; none when ``q`` is all zeros."""
-    query = spark.createDataFrame([(0, [float(x) for x in q])], "qid int, vector array<double>")
-    found = cosine_top_k(query, ["qid"], candidates, k, neighbor="community", dim=dim)
-    return found.select("rank", "community", "similarity")
+    query = F.array(*[F.lit(float(x)) for x in q])
+    nearest = (candidates.select("community", "vector", query.alias("_q"))
+               .select("community", cosine("vector", "_q", dim).alias("similarity"))
+               .where(F.col("similarity").isNotNull())
+               .orderBy(F.round("similarity", 9).desc(), "community").limit(k))
+    # At most k rows are left, so one task can number them.
+    order = Window.partitionBy(F.lit(0)).orderBy(F.round("similarity", 9).desc(), "community")
+    return nearest.select(F.row_number().over(order).alias("rank"), "community", "similarity")

@@ -208,8 +208,24 @@ def recommend_for_authors(spark: SparkSession, data_dir: str, max_count: int = S
 def recommendation_lists(spark: SparkSession, data_dir: str, max_count: int = SAMPLE_MAX_COUNT,
                          k: int = TOP_K) -> DataFrame:
     """Each author's recommendations as one ordered list."""
-    recs = recommend_for_authors(spark, data_dir, max_count, k)
-    return serving.ranked_lists(recs, "author")
+    p = _profiles(spark, data_dir)
+    cands = _candidates(spark, data_dir, p, max_count)
+    return (neighbors.cosine_lists(p.authors.select("author", "vector"), ["author"], cands, k)
+            .where(F.size("recs") > 0))
+
+
+def recommend_excluding_seen(spark: SparkSession, data_dir: str, max_count: int = SAMPLE_MAX_COUNT,
+                             k: int = TOP_K) -> DataFrame:
+    """For every author, the ``k`` most similar active communities the author has not posted in."""
+    p = _profiles(spark, data_dir)
+    cands = pipeline.cut_lineage(_candidates(spark, data_dir, p, max_count))
+    # Only candidates can be recommended, so other communities need not be listed as seen.
+    seen = (_comments(spark, data_dir, ["author", "subreddit"]).distinct()
+            .join(cands.select(F.col("community").alias("subreddit")), "subreddit", "left_semi")
+            .groupBy("author").agg(F.collect_list("subreddit").alias("seen")))
+    authors = (pipeline.nonzero(p.authors).select("author", "vector").join(seen, "author", "left")
+               .withColumn("seen", F.coalesce("seen", F.array().cast("array<string>"))))
+    return neighbors.cosine_top_k(authors, ["author"], cands, k, neighbor="community", exclude="seen")
 
 
 def nearest_to_vector(spark: SparkSession, data_dir: str, q: list[float] | None = None,
@@ -217,7 +233,7 @@ def nearest_to_vector(spark: SparkSession, data_dir: str, q: list[float] | None
     """The active communities nearest to one vector."""
     p = _profiles(spark, data_dir)
     cands = _candidates(spark, data_dir, p, max_count)
-    return neighbors.nearest_to_vector(spark, q or PROBE_VECTOR, cands, k)
+    return neighbors.nearest_to_vector(q or PROBE_VECTOR, cands, k)
 
 
 # ------------------------------------------------------------------- store
@@ -252,7 +268,7 @@ def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- serving
 
 
-def _all_recommendations(spark: SparkSession, data_dir: str, max_count: int, k: int) -> DataFrame:
+def _all_lists(spark: SparkSession, data_dir: str, max_count: int, k: int) -> DataFrame:
     p = _profiles(spark, data_dir)
     counts = activity.community_counts(_comments(spark, data_dir, ["subreddit"]))
     inactive = activity.inactive_communities(counts, max_count)
@@ -262,7 +278,7 @@ def _all_recommendations(spark: SparkSession, data_dir: str, max_count: int, k:
 def serving_records(spark: SparkSession, data_dir: str, max_count: int = SAMPLE_MAX_COUNT,
                     k: int = TOP_K) -> DataFrame:
     """Key-value records of every author's and active community's ranked list."""
-    return serving.serving_records(_all_recommendations(spark, data_dir, max_count, k))
+    return serving.serving_records(_all_lists(spark, data_dir, max_count, k))
 
 
 def publish_bucket_store(spark: SparkSession, data_dir: str, max_count: int = SAMPLE_MAX_COUNT,
@@ -540,18 +556,15 @@ def parameter_sweep(spark: SparkSession, data_dir: str,
 
 # ------------------------------------------------------- approximate search
 
-# Measured on the sample tables: 16 tables of 8 bits with a pool of 8k
-# candidates per key return over 95% of the exact top 100 among ~1,700
-# candidates; a pool of 3k returned 66%.
 LSH_TABLES = 16
 LSH_BITS = 8
-LSH_TARGET_FACTOR = 8
+SEARCH_BITS = 10  # one table; more bits give smaller buckets, which are visited in a finer order
 
 
 def cosine_lsh_index(spark: SparkSession, data_dir: str, max_count: int = SAMPLE_MAX_COUNT,
                      n_tables: int = LSH_TABLES, n_bits: int = LSH_BITS,
                      out_path: str | None = None) -> DataFrame:
-    """Buckets of every active community in each hash table; the index is written for search."""
+    """Buckets of every active community in each hash table; the index is written."""
     out_path = out_path or scratch_path(spark, "lsh_index")
     p = _profiles(spark, data_dir)
     cands = _candidates(spark, data_dir, p, max_count)
@@ -560,66 +573,63 @@ def cosine_lsh_index(spark: SparkSession, data_dir: str, max_count: int = SAMPLE
     return spark.read.parquet(out_path)
 
 
-def _approximate(spark: SparkSession, data_dir: str, kind: str, max_count: int, k: int,
-                 n_tables: int, n_bits: int, factor: int) -> DataFrame:
+def _approximate(spark: SparkSession, data_dir: str, of_authors: bool, max_count: int, k: int,
+                 n_bits: int, recall: float) -> DataFrame:
     p = _profiles(spark, data_dir)
     cands = pipeline.cut_lineage(_candidates(spark, data_dir, p, max_count))
-    planes = lsh.hyperplanes(n_tables, n_bits)
-    index = pipeline.cut_lineage(lsh.build_index(cands, planes))
-    if kind == "author":
-        queries, key = p.authors.select("author", "vector"), "author"
-    else:
-        queries, key = cands.select(F.col("community").alias("key"), "vector"), "key"
-    return lsh.widening_search(queries, key, cands, index, planes, k, target=factor * k)
+    planes = lsh.hyperplanes(1, n_bits)[0]
+    if of_authors:
+        authors = pipeline.cut_lineage(p.authors.select("author", "vector"))
+        return lsh.approximate_top_k(authors, "author", cands, planes, k, recall)
+    return lsh.approximate_top_k(cands, "community", cands, planes, k, recall, neighbor="neighbor")
 
 
 def approximate_recommend_for_authors(spark: SparkSession, data_dir: str,
                                       max_count: int = SAMPLE_MAX_COUNT, k: int = TOP_K,
-                                      n_tables: int = LSH_TABLES, n_bits: int = LSH_BITS,
-                                      factor: int = LSH_TARGET_FACTOR) -> DataFrame:
-    """Author recommendations scoring only pairs that share hash buckets."""
-    return _approximate(spark, data_dir, "author", max_count, k, n_tables, n_bits, factor)
+                                      n_bits: int = SEARCH_BITS, recall: float = lsh.RECALL) -> DataFrame:
+    """Author recommendations that score only communities in the hash buckets nearest to the author."""
+    return _approximate(spark, data_dir, True, max_count, k, n_bits, recall)
 
 
 def approximate_similar_communities(spark: SparkSession, data_dir: str,
                                     max_count: int = SAMPLE_MAX_COUNT, k: int = TOP_K,
-                                    n_tables: int = LSH_TABLES, n_bits: int = LSH_BITS,
-                                    factor: int = LSH_TARGET_FACTOR) -> DataFrame:
-    """Similar communities scoring only pairs that share hash buckets."""
-    found = _approximate(spark, data_dir, "community", max_count, k, n_tables, n_bits, factor)
-    return found.select(F.col("key").alias("community"), "rank",
-                        F.col("community").alias("neighbor"), "similarity")
+                                    n_bits: int = SEARCH_BITS, recall: float = lsh.RECALL) -> DataFrame:
+    """Similar communities among those in the nearest hash buckets."""
+    return _approximate(spark, data_dir, False, max_count, k, n_bits, recall)
 
 
 def widening_lsh_search(spark: SparkSession, data_dir: str, max_count: int = SAMPLE_MAX_COUNT,
-                        k: int = TOP_K, n_tables: int = LSH_TABLES, n_bits: int = LSH_BITS,
-                        factor: int = LSH_TARGET_FACTOR) -> DataFrame:
-    """Author search widening buckets until every author has at least ``factor * k`` candidates.
+                        k: int = TOP_K, n_bits: int = SEARCH_BITS, enough: int | None = None) -> DataFrame:
+    """Author search that widens bucket by bucket until an author has ``enough`` candidates.
 
-    The pool is larger than ``k`` because the best ``k`` by cosine are not
-    the first ``k`` that share a bucket; the pool size sets the recall.
+    By default as many as a sample of the authors needs for the usual recall.
     """
-    return _approximate(spark, data_dir, "author", max_count, k, n_tables, n_bits, factor)
+    if enough is None:
+        return _approximate(spark, data_dir, True, max_count, k, n_bits, lsh.RECALL)
+    p = _profiles(spark, data_dir)
+    cands = pipeline.cut_lineage(_candidates(spark, data_dir, p, max_count))
+    search = lsh.nearest_buckets(lsh.hyperplanes(1, n_bits)[0], enough / max(cands.count(), 1))
+    return neighbors.cosine_top_k(p.authors, ["author"], cands, k, neighbor="community", prepare=search)
 
 
 def lsh_recall_report(spark: SparkSession, data_dir: str, max_count: int = SAMPLE_MAX_COUNT,
-                      k: int = 20, settings: list[tuple[int, int, int]] | None = None) -> DataFrame:
-    """Recall against exact search and share of pairs scored, per (tables, bits, factor)."""
+                      k: int = 20, settings: list[tuple[int, float]] | None = None) -> DataFrame:
+    """Recall against exact search and share of pairs scored, per (bits, wanted recall)."""
     p = _profiles(spark, data_dir)
     cands = pipeline.cut_lineage(_candidates(spark, data_dir, p, max_count))
     authors = pipeline.cut_lineage(pipeline.nonzero(p.authors).select("author", "vector"))
     exact = pipeline.cut_lineage(neighbors.cosine_top_k(authors, ["author"], cands, k,
                                                         neighbor="community"))
     out = []
-    for n_tables, n_bits, factor in settings or [(8, 8, 3), (16, 8, 8)]:
-        planes = lsh.hyperplanes(n_tables, n_bits)
-        index = pipeline.cut_lineage(lsh.build_index(cands, planes))
-        approx = pipeline.cut_lineage(
-            lsh.widening_search(authors, "author", cands, index, planes, k, factor * k))
-        share = lsh.scored_share(authors, "author", cands, index, planes, factor * k)
-        out.append((n_tables, n_bits, factor, k, lsh.recall(approx, exact, "author"), share))
-    return spark.createDataFrame(out, "n_tables int, n_bits int, target_factor int, k int, "
-                                      "recall double, share_scored double")
+    for n_bits, wanted in settings or [(8, 0.8), (SEARCH_BITS, 0.8), (SEARCH_BITS, lsh.RECALL)]:
+        planes = lsh.hyperplanes(1, n_bits)[0]
+        share = lsh.share_for_recall(authors, "author", cands, planes, k, wanted)
+        approx = neighbors.cosine_top_k(authors, ["author"], cands, k, neighbor="community",
+                                        prepare=lsh.nearest_buckets(planes, share))
+        out.append((n_bits, wanted, k, lsh.recall(approx, exact, "author"),
+                    lsh.scored_share(authors, cands, planes, share, k)))
+    return spark.createDataFrame(out, "n_bits int, wanted_recall double, k int, recall double, "
+                                      "share_scored double")
 
 
 # ------------------------------------------------------------ incremental
@@ -673,13 +683,12 @@ def refresh_touched_recommendations(spark: SparkSession, data_dir: str,
     touched = (dump.convert(tables.comment_dump(spark, data_dir)).where(author_exists())
                .select("author").distinct())
     authors = p.authors.join(touched, "author", "left_semi").select("author", "vector")
-    recs = neighbors.cosine_top_k(authors, ["author"], cands, k, neighbor="community")
-    recs = pipeline.cut_lineage(recs)
+    lists = pipeline.cut_lineage(neighbors.cosine_lists(authors, ["author"], cands, k))
     served = pipeline.nonzero(p.authors).groupBy(F.lower("author")).agg(F.min("author").alias("author"))
-    records = serving.serving_records(recs.join(served.select("author"), "author", "left_semi").select(
-        F.lit("author").alias("kind"), F.col("author").alias("key"), "rank", "community", "similarity"))
+    records = serving.serving_records(lists.join(served.select("author"), "author", "left_semi").select(
+        F.lit("author").alias("kind"), F.col("author").alias("key"), "recs"))
     serving.deliver(records, scratch_path(spark, "puts"), make_client)
-    return recs.select("author", "rank", "community", "similarity")
+    return neighbors.ranked_rows(lists, ["author"])
 
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str, max_count: int = SAMPLE_MAX_COUNT,
@@ -704,13 +713,12 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str, max_count: int = SAMP
 
 
 def holdout_ranks_approximate(spark: SparkSession, data_dir: str, n: int = TRIALS,
-                              k: int = TOP_K, n_tables: int = LSH_TABLES,
-                              n_bits: int = LSH_BITS) -> DataFrame:
+                              k: int = TOP_K, n_bits: int = SEARCH_BITS) -> DataFrame:
     """Holdout trials ranked through the hash index instead of exact search.
 
     Each trial's author profile excludes the hidden pair; it is searched with
     the widening hash search over every community with a non-zero comment
-    vector (indexed once, without per-trial changes), and the hidden
+    vector (without per-trial changes), and the hidden
     community's position in the returned list is its rank.
     """
     trials = top_pairs(spark, data_dir, n)
@@ -723,11 +731,9 @@ def holdout_ranks_approximate(spark: SparkSession, data_dir: str, n: int = TRIAL
         .groupBy(F.col("subreddit").alias("community"))
         .agg(F.sum("n_nonzero").alias("nz"), *[F.sum(c).alias(c) for c in comps])
         .where(F.col("nz") > 0).select("community", F.array(*comps).alias("vector")))
-    planes = lsh.hyperplanes(n_tables, n_bits)
-    index = pipeline.cut_lineage(lsh.build_index(cands, planes))
+    tp = pipeline.cut_lineage(tp)
     queries = tp.where(F.col("a_nonzero") > 0).select("trial_id", F.col("a_vec").alias("vector"))
-    found = lsh.widening_search(queries, "trial_id", cands, index, planes, k,
-                                target=LSH_TARGET_FACTOR * k)
+    found = lsh.approximate_top_k(queries, "trial_id", cands, lsh.hyperplanes(1, n_bits)[0], k)
     hits = found.select("trial_id", F.col("community"), F.col("rank").alias("_r"))
     joined = (tp.select("trial_id", "author", "community", "a_nonzero")
               .join(hits, ["trial_id", "community"], "left"))
