@@ -32,7 +32,7 @@ def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of every group of copies and near copies.
 
-    Rows without an id stay.
+    Rows without an id stay, and so do repeated rows of a document that is kept.
     """
     spare = near_duplicates(docs).where(F.col("doc_id") != F.col("class_id")).select("doc_id")
     return docs.join(spare, "doc_id", "left_anti").select(*docs.columns)
@@ -44,10 +44,16 @@ def cut_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeats or leaves out documents so that the sources reach their target shares."""
-    copies = mix_sources(docs).where(F.col("copies") > 0).select("doc_id", F.col("copies").alias("_copies"))
-    return (docs.join(copies, "doc_id")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))
+    """Repeats or leaves out documents so that the sources reach their target shares.
+
+    Repeated rows and rows without an id count as documents of their own, so
+    rows are written with a number first and found again by it.
+    """
+    rows = written(docs.select(F.monotonically_increasing_id().alias("number"),
+                               F.struct(*docs.columns).alias("row")), "numbered-documents")
+    mixed = mix_sources(rows.select("number", "row.doc_id", "row.source", "row.text"), keep=("number",))
+    return (rows.join(mixed.where(F.col("copies") > 0).select("number", "copies"), "number")
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The corpus pipeline on the small sample tables."""
 
+from collections import Counter
+
 import corpus_pipeline
 from threadvec.llm.tables import documents
 
@@ -16,3 +18,14 @@ def test_stages_run_on_an_empty_table(spark, small_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, small_dir)
         assert docs.count() == 0
+
+
+def test_mix_counts_repeated_rows_and_missing_ids_one_by_one(spark, small_dir):
+    schema = "doc_id long, text string, source string, copies int, number string"
+    rows = [(i, "one two three", "a", None, "x") for i in range(40)]
+    rows += [(7, "one two three", "a", None, "x")] * 10 + [(None, "four five", "b", 1, None)] * 30
+    mixed = corpus_pipeline.mix(spark, spark.createDataFrame(rows, schema), small_dir)
+    assert mixed.columns == ["doc_id", "text", "source", "copies", "number"]
+    taken = Counter(r.source for r in mixed.collect())
+    # 210 words in all, shared 5 : 2, as 150 and 60
+    assert abs(taken["a"] - 50) <= 1 and abs(taken["b"] - 30) <= 1

@@ -51,7 +51,7 @@ def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS,
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
-                max_copies: int = MAX_COPIES, seed: int = 7) -> DataFrame:
+                max_copies: int = MAX_COPIES, seed: int = 7, keep: Sequence[str] = ()) -> DataFrame:
     """How often the mix repeats each document: ``doc_id, source, size, source_size, target, copies, taken``.
 
     Every document of a source is expected ``target / source_size`` times.
@@ -63,9 +63,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
 
     A null text has no words; null sources form one source; a document without
     words may be repeated but adds nothing.  Repeated rows count separately.
-    An empty table gives an empty result.  Other columns are ignored.
+    An empty table gives an empty result.  Columns named in ``keep`` are passed through, others ignored.
     """
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *keep)
     order = [F.col("size"), F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id")]
     rows = numbered(sized, order, within="source")
     targets = source_targets(rows, weights, max_copies).withColumnRenamed("source", "_source")
@@ -76,4 +76,4 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
     return (rows.join(targets, F.col("source").eqNullSafe(F.col("_source")))
             .withColumn("copies", crossed.cast("int"))
             .select("doc_id", "source", "size", "source_size", "target", "copies",
-                    (F.col("copies") * F.col("size")).alias("taken")))
+                    (F.col("copies") * F.col("size")).alias("taken"), *keep))
