@@ -218,6 +218,19 @@ SELECT author, CAST(rank AS INTEGER) AS rank, community, similarity FROM (
 WHERE rank <= {TOP_K}
 """
 
+UNSEEN_RECOMMENDATIONS = "WITH " + _CANDIDATES + f"""
+SELECT author, CAST(rank AS INTEGER) AS rank, community, similarity FROM (
+  SELECT a.author, c.community,
+         greatest(-1.0, least(1.0, {_cosine('a.vector', 'c.vector')})) AS similarity,
+         row_number() OVER (PARTITION BY a.author
+                            ORDER BY round({_cosine('a.vector', 'c.vector')}, 9) DESC, c.community) AS rank
+  FROM aprof a CROSS JOIN cand c
+  WHERE list_max(list_transform(a.vector, lambda x: abs(x))) > 0
+    AND (a.author, c.community) NOT IN (
+      SELECT (author, subreddit) FROM comment_log WHERE author IS NOT NULL AND subreddit IS NOT NULL))
+WHERE rank <= {TOP_K}
+"""
+
 AUTHOR_RECOMMENDATION_LISTS = f"""
 SELECT author, list({{'community': community, 'similarity': similarity}} ORDER BY rank) AS recs
 FROM ({AUTHOR_RECOMMENDATIONS}) GROUP BY author
