@@ -2,6 +2,7 @@
 
 import json
 import os
+from datetime import datetime
 
 import pytest
 
@@ -84,3 +85,20 @@ def test_reader_uses_the_writers_namespace_map(spark, recording_client):
     rows = store.lookup(requests, current, names=names).collect()
     assert rows[0].found and rows[0].community == "Data"
     assert not store.lookup(requests, current).collect()[0].found
+
+
+def test_repair_moves_the_latest_valid_list_to_the_lookup_name(spark):
+    # Made-up puts under older namespaces, mixed-case keys and with broken lists.
+    at = [datetime(2025, 1, day) for day in range(1, 8)]
+    puts = spark.createDataFrame([
+        ("authorknn", "Ann", '[["A", 0.5]]', at[0]), ("author", "ann ", '[["B", 0.5]]', at[1]),
+        ("author", "ann", '[["C", 0.5]] x', at[2]), ("author", "\tBOB", "[]", at[3]),
+        ("subredditknn", "Food", '[["D"]]', at[4]), ("other", "Ann", '[["E", 1]]', at[5]),
+    ], "namespace string, key string, value string, written_at timestamp")
+    once = store.repaired_records(puts)
+    got = {(r.namespace, r.key): (r.value, r.n_names) for r in once.collect()}
+    assert got == {("author", "ann"): ('[["B", 0.5]]', 3), ("author", "bob"): ("[]", 1),
+                   ("subreddit", "food"): (None, 1), ("other", "ann"): ('[["E", 1]]', 1)}
+    again = store.repaired_records(once.where("value is not null"))
+    assert {(r.namespace, r.key): r.value for r in again.collect()} == {
+        name: value for name, (value, _) in got.items() if value}

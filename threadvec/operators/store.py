@@ -57,6 +57,24 @@ def decoded_items(value: Column) -> tuple[Column, Column]:
     return valid, F.when(valid, items)
 
 
+def repaired_records(puts: DataFrame) -> DataFrame:
+    """``(namespace, key, value, written_at, n_names)``: every put moved to the name that lookups use.
+
+    Older namespaces get their present name, keys are trimmed and lower-cased.
+    The latest valid list of a name is kept; ``value`` is null if it has none.
+    ``n_names`` counts the names its puts were stored under.
+    """
+    namespace = (F.when(F.col("namespace") == "authorknn", "author")
+                 .when(F.col("namespace") == "subredditknn", "subreddit").otherwise(F.col("namespace")))
+    valid, _ = decoded_items(F.col("value"))
+    moved = puts.select(namespace.alias("namespace"), F.lower(strip_space("key")).alias("key"),
+                        F.struct("namespace", "key").alias("_name"),
+                        F.when(valid, F.struct("written_at", "value")).alias("_put"))
+    return (moved.groupBy("namespace", "key")
+            .agg(F.max("_put").alias("_put"), F.count_distinct("_name").alias("n_names"))
+            .select("namespace", "key", "_put.value", "_put.written_at", "n_names"))
+
+
 def decode_payloads(current: DataFrame) -> DataFrame:
     """``(namespace, key, valid, n_items, top_community, top_similarity)``."""
     valid, items = decoded_items(F.col("value"))

@@ -249,6 +249,18 @@ def decode_store_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.decode_payloads(latest_store_records(spark, data_dir))
 
 
+def repair_recommendation_store(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Rewrites the store so that lookups find every valid list; returns the new content.
+
+    Names without a valid list are set aside in a table next to it.
+    """
+    out_path = out_path or scratch_path(spark, "repaired_store")
+    found = pipeline.cut_lineage(store.repaired_records(tables.store_puts(spark, data_dir)))
+    found.where(F.col("value").isNotNull()).write.parquet(out_path)
+    found.where(F.col("value").isNull()).select("namespace", "key", "n_names").write.parquet(f"{out_path}_set_aside")
+    return spark.read.parquet(out_path)
+
+
 def explode_store_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listed community of every current, valid stored list."""
     return store.explode_lists(latest_store_records(spark, data_dir))
