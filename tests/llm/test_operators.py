@@ -175,27 +175,32 @@ def test_repeated_lines_match_brute_force(spark):
         return row[-1]
 
     rng = random.Random(3)
-    base = ["".join(rng.choice("abcdé ") for _ in range(rng.randrange(18, 40))) for _ in range(8)]
+    base = ["".join(rng.choice("abcdé ") for _ in range(size)) for size in (1, 2, 3, 4, 5, 6, 8, 11, 15, 19, 20, 24, 28, 33, 39)]
 
     def edited(line):
         for _ in range(rng.randrange(5)):
-            at = rng.randrange(len(line))
-            line = line[:at] + rng.choice(["", "q", line[at] + "z"]) + line[at + 1:]
+            at = rng.randrange(len(line) or 1)
+            line = line[:at] + rng.choice(["", "q", line[at:at + 1] + "z"]) + line[at + 1:]
         return line
 
-    texts = {i: "\n".join(edited(rng.choice(base)) for _ in range(rng.randrange(1, 6))) for i in range(40)} | {40: "", 41: None}
+    texts = {i: "\n".join(edited(rng.choice(base)) for _ in range(rng.randrange(1, 6))) for i in range(60)} | {60: "", 61: None, 62: " \n\n \n\u00a0"}
     found = repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
     seen, expected = [], {}
     for i, text in texts.items():
         expected[i] = []
         for k, line in enumerate((text or "").split("\n")):
-            if len(line) >= 20:
-                if any(distance(line, s) <= 2 for s in seen):
+            if line.strip():
+                if any(line == s or min(len(line), len(s)) > 2 >= distance(line, s) for s in seen):
                     expected[i].append(k)
                 seen.append(line)
     assert {r.doc_id: r.repeated for r in found} == expected
 
 
+def test_short_lines_are_repeated_too(spark):
+    docs = spark.createDataFrame([(1, "Menu\nNo\n\nSign in"), (2, "\nSign in\nMenus\nOK\nNo")], "doc_id long, text string")
+    assert {r.doc_id: r.repeated for r in repeated_lines(docs).collect()} == {1: [], 2: [1, 2, 4]}
+
+
 def test_personal_data_keeps_exact_formats_and_adds_looser_ones(spark):
     # Made-up addresses and numbers.
     texts = {1: "a@b.com%x@y.z 1.2.3.4.5 300.1.1.1", 2: "4111-1111-1111-1111 é +49 30 1234567", 3: None, 4: "9" * 9000,

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from threadvec.llm.tables import probably_in, written
 
 MAX_EDITS = 2
-MIN_CHARS = 20     # shorter lines may recur in any text and are left alone
 BLOCK_LINES = 200  # lines compared at a time with one other line
 
 
@@ -18,6 +17,7 @@ def segment_keys(line: Column, max_edits: int = MAX_EDITS) -> Column:
     A line is cut into one segment more than there may be edits, so one of them
     recurs unchanged in any line that close.  The longer line looks
     for each segment of every possible length of the shorter one, only where it can stand.
+    Where the shorter one would be too short for that many segments, the key is null.
     """
     length, parts = F.char_length(line), max_edits + 1
     keys = []
@@ -29,7 +29,7 @@ def segment_keys(line: Column, max_edits: int = MAX_EDITS) -> Column:
             size = short + (F.lit(k) >= n_short).cast("int")
             start = short * k + F.greatest(F.lit(k) - n_short, F.lit(0)) + 1
             for shift in range(max(-k, less - (max_edits - k)), min(k, less + max_edits - k) + 1):
-                keys.append(F.xxhash64(other, F.lit(k), F.substring(line, start + shift, size)))
+                keys.append(F.when(short > 0, F.xxhash64(other, F.lit(k), F.substring(line, start + shift, size))))
     return F.array(*keys)
 
 
@@ -43,16 +43,16 @@ def letter_parity(line: Column) -> Column:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    """``(doc_id, line_no, line, a, b)`` for every line; ``a`` and ``b`` identify a text that is long enough."""
-    long_enough = F.char_length("line") >= MIN_CHARS
+    """``(doc_id, line_no, line, a, b)`` for every line; ``a`` and ``b`` identify a text that is not blank."""
+    filled = F.col("line").rlike(r"(?U)\S")
     return (docs.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
-            .withColumn("a", F.when(long_enough, F.xxhash64("line")))
-            .withColumn("b", F.when(long_enough, F.hash("line"))))
+            .withColumn("a", F.when(filled, F.xxhash64("line")))
+            .withColumn("b", F.when(filled, F.hash("line"))))
 
 
 def _near_earlier(docs: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
     """``(a)``: texts of lines that differ by 1 to ``max_edits`` edits from a line that occurs earlier."""
-    keyed = lines.select("a", F.explode("keys").alias("key"))
+    keyed = lines.select("a", F.explode("keys").alias("key")).where(F.col("key").isNotNull())
     shared = written(keyed.groupBy("key").agg(F.min("a").alias("low"), F.max("a").alias("high"))
                      .where(F.col("low") != F.col("high")).select("key"), "shared-segments")
     members = written(probably_in(keyed, "key", shared).distinct().join(shared, "key"), "segment-members")
@@ -74,8 +74,9 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
 
     Lines are in order of ``doc_id`` and line number.  A line is repeated if
     an earlier one equals it or turns into it by at most ``max_edits`` inserted, deleted or
-    replaced characters.  So the first of every group of like lines stays.  Lines under
-    ``MIN_CHARS`` characters never count as repeated.
+    replaced characters.  So the first of every group of like lines stays.  Edits could turn a
+    line of at most ``max_edits`` characters into any other as short, so such a line is
+    repeated only if an earlier one equals it.  Blank lines never count as repeated.
 
     Lines that share a segment meet in blocks of bounded size; each looks for
     an earlier like line there, and no pair of lines becomes a row.
@@ -83,7 +84,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     A null text has no lines, an empty one has one.  Rows with equal ids count
     as one document with the lines of all of them.  Other columns are ignored.
     """
-    keys = F.when(F.col("a").isNotNull(), segment_keys(F.col("line"), max_edits))
+    keys = F.when(F.col("a").isNotNull() & (F.char_length("line") > max_edits), segment_keys(F.col("line"), max_edits))
     lines = written(_texts(docs).select("doc_id", "line_no", "a", "b", keys.alias("keys")), "lines")
     near = _near_earlier(docs, lines, max_edits).withColumn("near", F.lit(True))
     numbered = lines.where(F.col("a").isNotNull()).select("doc_id", "line_no", "a", "b")
