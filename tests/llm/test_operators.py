@@ -223,6 +223,62 @@ def test_licenses_come_from_notices_or_folders(spark):
                    "a/b/c/d/w.txt": ("GPL-3.0", "folder"), None: (None, None)}
 
 
+def test_licenses_are_found_in_wrapped_headers_and_tags(spark):
+    gnu = """{0} Copyright (C) 2001 A. Writer
+{0}
+{0} This program is free software{2} you can redistribute it and/or modify
+{0} it under the terms of the GNU General Public License as published by
+{0} the Free Software Foundation{3} either version {1} of the License, or
+{0} (at your option) any later version.
+{0}
+{0} This program is distributed in the hope that it will be useful,
+{0} but WITHOUT ANY WARRANTY; without even the implied warranty of
+{0} MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+{0} GNU General Public License for more details.
+"""
+    texts = {
+        "GPL-2.0": [gnu.format(" *", 2, ";", ";"), "SPDX-License-Identifier: GPL-2.0", "// SPDX-License-Identifier: GPL-2.0-or-later\nint x;",
+                    """                    GNU GENERAL PUBLIC LICENSE
+                       Version 2, June 1991
+
+ Copyright (C) 1989, 1991 Free Software Foundation, Inc.,
+ 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA
+ Everyone is permitted to copy and distribute verbatim copies
+ of this license document, but changing it is not allowed.
+"""],
+        "GPL-3.0": [gnu.format("#", 3, ":", ","), "/* SPDX-License-Identifier: GPL-3.0-only WITH Classpath-exception-2.0 */"],
+        "MPL-2.0": ["""/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at http://mozilla.org/MPL/2.0/. */
+"""],
+        "Apache-2.0": ["""# Licensed to the Apache Software Foundation (ASF) under one or more
+# contributor license agreements.  See the NOTICE file distributed with
+# this work for additional information regarding copyright ownership.
+# The ASF licenses this file to You under the Apache License, Version 2.0
+# (the "License"); you may not use this file except in compliance with
+# the License.  You may obtain a copy of the License at
+""", "SPDX-License-Identifier: Apache-2.0"],
+        "MIT": ["""Copyright (c) 2001 A. Writer
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+""", "SPDX-License-Identifier: MIT", "# SPDX-License-Identifier: (MIT OR Apache-2.0)"],
+        "BSD-3-Clause": ["SPDX-License-Identifier: BSD-3-Clause", """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:
+"""],
+        "CC0-1.0": ["Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n    CREATIVE COMMONS CORPORATION IS NOT A LAW FIRM"],
+        None: ["SPDX-License-Identifier: NONE", "The driver showed a license\nto the officer."],
+    }
+    rows = [(f"{name}-{k}/LICENSE", text, name) for name, group in texts.items() for k, text in enumerate(group)]
+    found = scan_licenses(spark.createDataFrame(rows, "path string, text string, name string")).collect()
+    assert {r.path: r.license for r in found} == {path: name for path, _, name in rows}
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     assert [f(none).count() for f in (mix_sources, shard_documents, near_duplicates, fingerprint_edits, repeated_lines,
