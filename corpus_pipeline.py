@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadvec.llm.decontamination import remove_contamination
-from threadvec.llm.languages import UNDETERMINED, identify_languages, language_profiles
+from threadvec.llm.languages import identify_languages, language_profiles
 from threadvec.llm.mixing import mix_sources
 from threadvec.llm.near_duplicates import near_duplicates
 from threadvec.llm.sharding import shard_documents
@@ -20,13 +20,14 @@ from threadvec.llm.tables import documents, written
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents whose text has no language: null texts and those without a letter.
+    """Drops documents in no known language: null texts, and those that share no n-gram with any language.
 
+    So texts without a letter go, and those in a script that no known language uses.
     The profiles are learned from the documents that name their language.
     """
     rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
     found = identify_languages(rows, language_profiles(docs), keep=("row",))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select("row.*")
+    return found.where(F.col("score") > 0).select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

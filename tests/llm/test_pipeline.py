@@ -20,6 +20,13 @@ def test_stages_run_on_an_empty_table(spark, small_dir):
         assert docs.count() == 0
 
 
+def test_texts_in_an_unknown_script_are_dropped(spark, small_dir):
+    rows = [(1, "the dog and the fox", "en"), (2, "der hund und der fuchs", "de"), (3, "собака и лиса", None),
+            (4, "the fox", None), (5, "12 !", None), (6, None, None)]
+    kept = corpus_pipeline.keep_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), small_dir)
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 4]
+
+
 def test_mix_counts_repeated_rows_and_missing_ids_one_by_one(spark, small_dir):
     schema = "doc_id long, text string, source string, copies int, number string"
     rows = [(i, "one two three", "a", None, "x") for i in range(40)]
