@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadvec.llm.clustering import cluster_vectors
 from threadvec.llm.decontamination import find_contamination
 from threadvec.llm.fingerprints import fingerprint_edits
 from threadvec.llm.languages import identify_languages, language_profiles
 from threadvec.llm.mixing import mix_sources
 from threadvec.llm.near_duplicates import near_duplicates
 from threadvec.llm.personal_data import KINDS, find_personal_data
+from threadvec.llm.phrases import find_phrases
 from threadvec.llm.quality import learn_preferences, score_quality
 from threadvec.llm.repeated_lines import repeated_lines
 from threadvec.llm.sharding import shard_documents
 from threadvec.llm.tables import documents
+from threadvec.llm.vector_links import link_vectors
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +91,29 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def lines_seen_before(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of every document that repeat an earlier line but for two edits at most."""
     return repeated_lines(documents(spark, data_dir)).withColumn("n_repeated", F.size("repeated"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return find_phrases(documents(spark, data_dir))
+
+
+def _embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+
+
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of near-equal vectors, its group, and whether it is the one to keep."""
+    return (link_vectors(_embeddings(spark, data_dir))
+            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest of 40 centroids for every vector, with the distances summed up per cluster and in all."""
+    assigned, centroids = cluster_vectors(_embeddings(spark, data_dir))
+    sums = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    digest = F.sha2(F.array_join(F.transform("centroid", lambda c: c.cast("string")), ","), 256)
+    about = (sums.join(sums.agg(F.sum("cluster_inertia").alias("inertia")))
+             .join(centroids.select("cluster", digest.alias("centroid_sha256")), "cluster"))
+    return assigned.join(F.broadcast(about), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
