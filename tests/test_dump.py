@@ -5,6 +5,7 @@ import os
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from threadvec.sources import dump, tables
 
@@ -115,3 +116,13 @@ def test_schema_drift_and_inference(spark, small_dir):
     inferred = {r.field: r.sql_type for r in dump.infer_schema(lines).collect()}
     assert inferred["created_utc"] == "string"
     assert inferred["retrieved_on"] == "bigint"
+
+
+def test_times_outside_the_calendar_are_null(spark):
+    values = ["0", "1735689600.5", "-62135596800", "253402300799", "253402300800", "50000000000000", "-1e300", '"1e400"', '"7"', "1e15"]
+    lines = [("f", i, f'{{"id": "a{i}", "created_utc": {v}, "retrieved_on": {v}}}', None) for i, v in enumerate(values)]
+    rows = dump.convert(spark.createDataFrame(lines, "dump_file string, line_no long, line string, received_at timestamp"))
+    got = rows.select("id", F.unix_micros("created_utc").alias("t"), F.unix_micros("retrieved_on").alias("r")).collect()
+    assert all(r.t == r.r for r in got)
+    assert [r.t for r in sorted(got)] == [0, 1735689600500000, -62135596800 * 10**6, 253402300799 * 10**6, None, None, None, None,
+                                          7000000, None]

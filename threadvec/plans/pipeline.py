@@ -71,9 +71,12 @@ def usable_rows(comments: DataFrame, stop_words: list[str]) -> DataFrame:
     return with_filtered_tokens(rows, stop_words)
 
 
-def holdout_rows(comments: DataFrame, stop_words: list[str]) -> DataFrame:
-    """Rows of existing authors with every kind of body; a null body has no tokens."""
-    rows = spread(comments.select("author", "subreddit", "body").where(author_exists()))
+def holdout_rows(comments: DataFrame, stop_words: list[str], *keep: str) -> DataFrame:
+    """Rows of existing authors with every kind of body; a null body has no tokens.
+
+    ``keep`` names further columns to keep.
+    """
+    rows = spread(comments.select("author", "subreddit", "body", *keep).where(author_exists()))
     return with_filtered_tokens(rows, stop_words)
 
 

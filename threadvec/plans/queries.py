@@ -11,25 +11,29 @@ production runs pass the library constants from ``threadvec.plans.pipeline``
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadvec.functions.vectors import DIM
-from threadvec.operators import (activity, embedding, evaluation, lsh, neighbors, profiles_view,
-                                 serving, store, training, vocabulary)
+from threadvec.operators import (activity, embedding, evaluation, explain, lsh, neighbors, profiles_view,
+                                 serving, store, training, unseen, vocabulary)
 from threadvec.operators.cleaning import author_exists, with_filtered_tokens, with_tokens
 from threadvec.operators.cleaning import clean_comments as clean_rows
 from threadvec.operators.dedupe import latest_by_id
 from threadvec.plans import incremental, ingest, jobs, pipeline, validation
 from threadvec.plans.pipeline import TOP_K
 from threadvec.session import scratch_path
-from threadvec.sources import dump, tables
+from threadvec.sources import dump, files, tables
 from threadvec.sources.stopwords import clean_stop_words, stop_word_list
 from threadvec.sources.word_model import load_word_model, save_word_model
 from threadvec.streaming import merge
 
+log = logging.getLogger(__name__)
+
 SAMPLE_MAX_COUNT = 5
 SAMPLE_MIN_COUNT = 5
 TRIALS = 51
@@ -219,13 +223,21 @@ def recommend_excluding_seen(spark: SparkSession, data_dir: str, max_count: int
     """For every author, the ``k`` most similar active communities the author has not posted in."""
     p = _profiles(spark, data_dir)
     cands = pipeline.cut_lineage(_candidates(spark, data_dir, p, max_count))
-    # Only candidates can be recommended, so other communities need not be listed as seen.
-    seen = (_comments(spark, data_dir, ["author", "subreddit"]).distinct()
-            .join(cands.select(F.col("community").alias("subreddit")), "subreddit", "left_semi")
-            .groupBy("author").agg(F.collect_list("subreddit").alias("seen")))
-    authors = (pipeline.nonzero(p.authors).select("author", "vector").join(seen, "author", "left")
-               .withColumn("seen", F.coalesce("seen", F.array().cast("array<string>"))))
-    return neighbors.cosine_top_k(authors, ["author"], cands, k, neighbor="community", exclude="seen")
+    posted = unseen.posted_pairs(_comments(spark, data_dir, ["author", "subreddit"]))
+    lists = unseen.unseen_lists(pipeline.nonzero(p.authors), posted, cands, k)
+    return neighbors.ranked_rows(lists, ["author"])
+
+
+def explain_recommendations(spark: SparkSession, data_dir: str, max_count: int = SAMPLE_MAX_COUNT,
+                            shown: int = pipeline.SHOWN, m: int = explain.WORDS) -> DataFrame:
+    """For each of an author's first ``shown`` recommendations, the author's words that speak most for it."""
+    rows = pipeline.usable_rows(_comments(spark, data_dir), _stop_words(spark, data_dir))
+    vectors = tables.word_vectors(spark, data_dir)
+    p = pipeline.build_profiles(rows, vectors)
+    cands = pipeline.cut_lineage(_candidates(spark, data_dir, p, max_count))
+    lists = neighbors.cosine_lists(p.authors.select("author", "vector"), ["author"], cands, shown)
+    words = explain.author_words(rows, embedding.sized_for_broadcast(embedding.word_table(vectors)))
+    return explain.explain(lists, p.authors, cands, words, m)
 
 
 def nearest_to_vector(spark: SparkSession, data_dir: str, q: list[float] | None = None,
@@ -338,7 +350,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str,
     out_path = out_path or scratch_path(spark, "quarantine")
     bad = dump.bad_lines(tables.comment_dump(spark, data_dir))
     bad.write.mode("overwrite").partitionBy("dump_file").parquet(out_path)
-    return spark.read.parquet(out_path).select("dump_file", "line_no", "reason", "line")
+    return files.read_by_file(spark, out_path, "dump_file").select("dump_file", "line_no", "reason", "line")
 
 
 def dump_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,9 +369,8 @@ def ingest_dump_to_table(spark: SparkSession, data_dir: str, table_path: str | N
     table_path = table_path or scratch_path(spark, "comment_table")
     quarantine_path = quarantine_path or f"{table_path}_quarantine"
     known = _comments(spark, data_dir, ["source_file"])
-    files = ingest.ingest(tables.comment_dump(spark, data_dir), table_path, quarantine_path,
-                          known_files=known)
-    return ingest.read_comments(spark, table_path, files)
+    new = ingest.ingest(tables.comment_dump(spark, data_dir), table_path, quarantine_path, known_files=known)
+    return ingest.read_comments(spark, table_path, new)
 
 
 def restart_ingest_after_stop(spark: SparkSession, data_dir: str,
@@ -421,14 +432,16 @@ def holdout_split(spark: SparkSession, data_dir: str, author: str | None = None,
                   community: str | None = None) -> DataFrame:
     """The comment table without one author's comments in one community.
 
-    Without arguments the busiest pair is hidden.
+    Without arguments the busiest pair is hidden, if there is any.
     """
     cols = ["id", "author", "subreddit", "body", "created_utc", "score", "source_file",
             "retrieved_on"]
     comments = _comments(spark, data_dir, cols)
     if author is None or community is None:
-        first = top_pairs(spark, data_dir, 1).collect()[0]
-        author, community = first.author, first.community
+        busiest = top_pairs(spark, data_dir, 1).first()
+        if busiest is None:
+            return comments
+        author, community = busiest.author, busiest.community
     return evaluation.holdout_split(comments, author, community)
 
 
@@ -439,9 +452,14 @@ def sample_training_subset(spark: SparkSession, data_dir: str, fraction: float =
     A row is chosen by a hash of its place in the table's files, so the sample
     does not depend on how the files are split into tasks.
     """
+    rows = _drawn_comments(spark, data_dir, ["id", "author", "subreddit", "body"], seed)
+    return clean_rows(rows.where(validation.in_sample("draw", fraction))).drop("draw")
+
+
+def _drawn_comments(spark: SparkSession, data_dir: str, columns: list[str], seed: int) -> DataFrame:
+    """``columns`` of the comment table and a repeatable random ``draw`` for each row."""
     place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
-    return (clean_comments(spark, data_dir)
-            .where(F.pmod(place, F.lit(1 << 30)) < int(fraction * (1 << 30))))
+    return _comments(spark, data_dir).select(*columns, F.pmod(place, F.lit(validation.DRAWS)).alias("draw"))
 
 
 # -------------------------------------------------------------- evaluation
@@ -483,24 +501,47 @@ def random_holdout_ranks(spark: SparkSession, data_dir: str, seed: str = "42",
             .select("author", "community", "n_comments", "rank", "status"))
 
 
-# ---------------------------------------------------------------- training
+def next_month_validation(spark: SparkSession, data_dir: str, max_count: int = SAMPLE_MAX_COUNT,
+                          k: int = TOP_K) -> DataFrame:
+    """Where the communities that authors newly post in next month stood for them before.
 
+    Only the comment table counts for the ranks.  The shares of new pairs
+    among the first 20, by similarity and by popularity, are logged;
+    ``threadvec.operators.unseen.shown_shares`` gives them for the result.
+    """
+    posted = unseen.posted_pairs(_comments(spark, data_dir, ["author", "subreddit"]))
+    arrivals = dump.convert(tables.comment_dump(spark, data_dir))
+    pairs = pipeline.cut_lineage(unseen.posted_pairs(arrivals).join(posted, ["author", "community"], "left_anti"), "new_pairs")
+    p = _profiles(spark, data_dir)
+    counts = activity.community_counts(_comments(spark, data_dir, ["subreddit"]))
+    cands = pipeline.cut_lineage(pipeline.candidates(p.communities, counts, max_count)
+                                 .select("community", "vector").join(counts, "community"))
+    ranks = pipeline.cut_lineage(unseen.rank_new_pairs(pairs, posted, pipeline.nonzero(p.authors), cands, k), "ranks")
+    log.info("new pairs among the first %d: %s", unseen.SHOWN, unseen.shown_shares(ranks).first())
+    return ranks
 
-def _usable_token_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline.usable_rows(_comments(spark, data_dir), _stop_words(spark, data_dir))
+
+# ---------------------------------------------------------------- training
 
 
 def _training_rows(spark: SparkSession, data_dir: str, sample_fraction: float | None,
                    seed: int = 42) -> DataFrame:
-    """Token rows to train on: all clean comments, or a repeatable Bernoulli sample of them.
+    """Token rows to train on: all clean comments, or the sample of :func:`sample_training_subset`.
 
     Spark ML gathers the model on the driver, so large inputs train on a
     sample; the vocabulary check in training bounds what is gathered.
     """
-    rows = _usable_token_rows(spark, data_dir)
-    if sample_fraction is not None and sample_fraction < 1.0:
-        rows = rows.sample(withReplacement=False, fraction=sample_fraction, seed=seed)
-    return rows
+    rows = sample_training_subset(spark, data_dir, 1.0 if sample_fraction is None else sample_fraction, seed)
+    return pipeline.usable_rows(rows, _stop_words(spark, data_dir))
+
+
+def _sampled_comments(spark: SparkSession, data_dir: str, sample_fraction: float | None, seed: int = 42) -> DataFrame:
+    """The comments, with a mark on those that models may learn from if a fraction is given."""
+    columns = ["author", "subreddit", "body"]
+    if sample_fraction is None:
+        return _comments(spark, data_dir, columns)
+    return _drawn_comments(spark, data_dir, columns, seed).select(
+        *columns, validation.in_sample("draw", sample_fraction).alias(validation.SAMPLED))
 
 
 def train_word_model(spark: SparkSession, data_dir: str, min_count: int = SAMPLE_MIN_COUNT,
@@ -549,10 +590,21 @@ def holdout_validation_retrain(spark: SparkSession, data_dir: str, n: int = TRIA
     ``sample_fraction`` trains each model on a repeatable sample, for inputs
     too large to train on whole.
     """
-    comments = _comments(spark, data_dir, ["author", "subreddit", "body"])
+    comments = _sampled_comments(spark, data_dir, sample_fraction)
     return validation.retrain_trials(comments, tables.stop_words(spark, data_dir),
-                                     top_pairs(spark, data_dir, n), vector_size, min_count, k,
-                                     sample_fraction, num_partitions=num_partitions)
+                                     top_pairs(spark, data_dir, n), vector_size, min_count, k, num_partitions)
+
+
+def retrain_on_sample(spark: SparkSession, data_dir: str, fractions: tuple[float, ...] = (0.25, 0.5),
+                      n: int = TRIALS, min_count: int = 500, vector_size: int = DIM, seed: int = 42,
+                      num_partitions: int = training.PARTITIONS) -> DataFrame:
+    """Holdout hit rates of models trained on samples of the comments, and on all of them.
+
+    Samples are nested, so a better rate comes from more text and not from other text.
+    """
+    comments = _drawn_comments(spark, data_dir, ["author", "subreddit", "body"], seed)
+    return validation.compare_samples(comments, tables.stop_words(spark, data_dir), top_pairs(spark, data_dir, n),
+                                      list(fractions), vector_size, min_count, num_partitions=num_partitions)
 
 
 def parameter_sweep(spark: SparkSession, data_dir: str,
@@ -560,10 +612,10 @@ def parameter_sweep(spark: SparkSession, data_dir: str,
                     sample_fraction: float | None = None,
                     num_partitions: int = training.PARTITIONS) -> DataFrame:
     """Vocabulary size and retrained holdout hit rate for each (vector_size, min_count)."""
-    comments = _comments(spark, data_dir, ["author", "subreddit", "body"])
+    comments = _sampled_comments(spark, data_dir, sample_fraction)
     return validation.sweep(comments, tables.stop_words(spark, data_dir),
                             top_pairs(spark, data_dir, n), grid or [(25, 500), (10, 500)],
-                            sample_fraction=sample_fraction, num_partitions=num_partitions)
+                            num_partitions=num_partitions)
 
 
 # ------------------------------------------------------- approximate search
@@ -703,6 +755,33 @@ def refresh_touched_recommendations(spark: SparkSession, data_dir: str,
     return neighbors.ranked_rows(lists, ["author"])
 
 
+def publish_delta_records(spark: SparkSession, data_dir: str, last_publish: datetime | None = None,
+                          max_count: int = SAMPLE_MAX_COUNT, k: int = TOP_K, names: dict[str, str] | None = None,
+                          make_client: Callable[[], object] | None = None) -> DataFrame:
+    """Publishes only the records whose list changed since ``last_publish``; returns them.
+
+    The lists are made from the comments as they stood then and as they are now.  By default the last
+    publish was a day before the newest line arrived.
+    """
+    lines = tables.comment_dump(spark, data_dir)
+    if last_publish is None:
+        newest = lines.agg(F.max("received_at").alias("at")).first().at
+        last_publish = newest - timedelta(hours=24) if newest else datetime(1970, 1, 1)
+    received = dump.convert(lines.where(F.col("received_at") <= F.lit(last_publish)))
+    stop, vectors = _stop_words(spark, data_dir), tables.word_vectors(spark, data_dir)
+
+    def records(arrivals: DataFrame) -> DataFrame:
+        rows = _comments(spark, data_dir, dump.COMMENT_COLUMNS).unionByName(arrivals)
+        current = pipeline.cut_lineage(latest_by_id(rows, dump.COMMENT_COLUMNS).select("author", "subreddit", "body"))
+        p = pipeline.build_profiles(pipeline.usable_rows(current, stop), vectors)
+        inactive = activity.inactive_communities(activity.community_counts(current), max_count)
+        return serving.serving_records(jobs.search_keys(p.authors, p.communities, inactive, k), with_names=True)
+
+    changed = pipeline.cut_lineage(serving.changed_records(records(received), records(dump.convert(lines))), "changed_records")
+    serving.deliver(changed, scratch_path(spark, "puts"), make_client, names)
+    return changed
+
+
 def end_to_end_refresh(spark: SparkSession, data_dir: str, max_count: int = SAMPLE_MAX_COUNT,
                        k: int = TOP_K, work_dir: str | None = None,
                        make_client: Callable[[], object] | None = None) -> DataFrame:

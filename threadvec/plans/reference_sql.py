@@ -231,6 +231,24 @@ SELECT author, CAST(rank AS INTEGER) AS rank, community, similarity FROM (
 WHERE rank <= {TOP_K}
 """
 
+# Each word's part of the similarity, for the first 20 recommendations and 5 words each.
+RECOMMENDATION_WORDS = "WITH " + _CANDIDATES + f""",
+recs AS ({AUTHOR_RECOMMENDATIONS[AUTHOR_RECOMMENDATIONS.index("SELECT author, CAST(rank"):]}),
+weights AS (
+  SELECT c.author, k.word, sum(1.0 / n.n_tokens) AS weight
+  FROM kept k JOIN clean c ON c.rid = k.rid JOIN ntok n ON n.rid = k.rid GROUP BY c.author, k.word),
+parts AS (
+  SELECT r.author, r.rank, r.community, w.word,
+         w.weight * list_dot_product(CAST(v.vector AS DOUBLE[]), c.vector)
+         / (sqrt(list_dot_product(a.vector, a.vector)) * sqrt(list_dot_product(c.vector, c.vector))) AS contribution
+  FROM recs r JOIN weights w ON w.author = r.author JOIN word_vectors v ON v.word = w.word
+  JOIN aprof a ON a.author = r.author JOIN cand c ON c.community = r.community
+  WHERE r.rank <= 20)
+SELECT author, rank, community, CAST(position AS INTEGER) AS position, word, contribution FROM (
+  SELECT *, row_number() OVER (PARTITION BY author, rank ORDER BY round(contribution, 9) DESC, word) AS position FROM parts)
+WHERE position <= 5 AND round(contribution, 9) > 0
+"""
+
 AUTHOR_RECOMMENDATION_LISTS = f"""
 SELECT author, list({{'community': community, 'similarity': similarity}} ORDER BY rank) AS recs
 FROM ({AUTHOR_RECOMMENDATIONS}) GROUP BY author
@@ -502,6 +520,23 @@ AUTHOR_AND_COMMUNITY_RECOMMENDATIONS = "WITH " + _CANDIDATES + "\n" + _BOTH_KIND
 REFRESHED_RECOMMENDATIONS = ("WITH " + _CURRENT_COMMENTS + "," + _over_current(_CANDIDATES)
                              + "\n" + _BOTH_KINDS)
 
+
+
+def changed_lists(last_publish: str) -> str:
+    """The names listed under every serving key whose list changed after a time; null where it is gone."""
+    def state(arrived: str) -> str:
+        recs = REFRESHED_RECOMMENDATIONS.replace("FROM dump_rows))", f"FROM dump_rows WHERE {arrived}))")
+        return f"""(
+  SELECT kind AS namespace, lower(key) AS key, min(key) AS source_name, arg_min(names, key) AS names
+  FROM (SELECT kind, key, list(community ORDER BY rank) AS names FROM ({recs}) GROUP BY kind, key)
+  GROUP BY kind, lower(key))"""
+    return f"""
+SELECT namespace, key, n.source_name, n.names
+FROM {state(f"received_at <= TIMESTAMPTZ '{last_publish}'")} o FULL JOIN {state("true")} n USING (namespace, key)
+WHERE o.names IS DISTINCT FROM n.names
+"""
+
+
 TOUCHED_AUTHOR_RECOMMENDATIONS = ("WITH " + _CURRENT_COMMENTS + "," + _over_current(_CANDIDATES)
                                   + """,
 touched AS (SELECT DISTINCT author FROM dump_rows
@@ -532,6 +567,28 @@ FROM arrivals GROUP BY subreddit
 HAVING max(start) <= {MAX_COUNT} AND max(running) > {MAX_COUNT}
 """
 
+# Pairs first seen in the dump, ranked by what the comment table alone gives.
+NEW_PAIR_RANKS = "WITH " + _DUMP_ROWS + "," + _CANDIDATES + f""",
+posted AS (SELECT DISTINCT author, subreddit AS community FROM comment_log
+           WHERE author IS NOT NULL AND author <> '[deleted]' AND subreddit IS NOT NULL),
+fresh AS (SELECT DISTINCT author, subreddit AS community FROM dump_rows
+          WHERE author IS NOT NULL AND author <> '[deleted]' AND subreddit IS NOT NULL
+          EXCEPT SELECT author, community FROM posted),
+unseen AS (SELECT f.author, c.community, c.vector, a.n FROM (SELECT DISTINCT author FROM fresh) f CROSS JOIN cand c
+           JOIN activity a ON a.community = c.community ANTI JOIN posted p ON p.author = f.author AND p.community = c.community),
+popular AS (SELECT author, community, row_number() OVER (PARTITION BY author ORDER BY n DESC, community) AS r FROM unseen),
+known AS (SELECT author, vector FROM aprof WHERE list_max(list_transform(vector, lambda x: abs(x))) > 0),
+alike AS (SELECT u.author, u.community, row_number() OVER (
+            PARTITION BY u.author ORDER BY round({_cosine('k.vector', 'u.vector')}, 9) DESC, u.community) AS r
+          FROM unseen u JOIN known k ON k.author = u.author)
+SELECT f.author, f.community, CAST(CASE WHEN s.r <= {TOP_K} THEN s.r END AS INTEGER) AS rank,
+       CAST(CASE WHEN p.r <= {TOP_K} THEN p.r END AS INTEGER) AS popularity_rank,
+       CASE WHEN k.author IS NULL THEN 'no_profile' WHEN s.r <= {TOP_K} THEN 'ranked' ELSE 'miss' END AS status
+FROM fresh f LEFT JOIN known k ON k.author = f.author
+LEFT JOIN alike s ON s.author = f.author AND s.community = f.community
+LEFT JOIN popular p ON p.author = f.author AND p.community = f.community
+"""
+
 QUARANTINED_LINES = r"""
 SELECT dump_file, line_no,
        CASE WHEN regexp_full_match(line, '\s*') THEN 'empty'

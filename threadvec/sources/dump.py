@@ -6,8 +6,8 @@ is one JSON object whose ``id`` is a non-null string; otherwise it gets a
 reason (``empty``, ``malformed``, ``not_object``, ``no_id``) and is set aside.
 
 Good lines are typed against a declared schema: text fields are copied,
-epoch seconds (numbers or numeric strings) become timestamps, counts become
-int, ``edited`` keeps the JSON text of its value as written, and fields
+epoch seconds (numbers or numeric strings) become timestamps, or null outside
+the years 1 to 9999, counts become int, ``edited`` keeps the JSON text of its value as written, and fields
 outside the schema are kept in ``extra_fields`` as JSON text by name.
 """
 
@@ -38,6 +38,10 @@ COMMENT_COLUMNS = [
     "retrieved_on",
 ]
 
+# Epoch seconds of the years 1 to 9999; no timestamp lies outside.
+FIRST_SECOND = -62_135_596_800
+END_SECOND = 253_402_300_800
+
 _NUMERIC_TYPE = r"^(BIGINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 
@@ -85,6 +89,12 @@ def number(v: Column, name: str) -> Column:
             .when(t == "STRING", F.try_variant_get(v, f"$.{name}", "string").try_cast("decimal(20,6)")))
 
 
+def epoch_time(v: Column, name: str) -> Column:
+    """Top-level field ``name`` as a timestamp, or null if it is no number of seconds in the years 1 to 9999."""
+    seconds = number(v, name)
+    return F.when((seconds >= FIRST_SECOND) & (seconds < END_SECOND), F.timestamp_seconds(seconds))
+
+
 def _edited(v: Column, line: Column) -> Column:
     t = field_type(v, "edited")
     return (F.when(t.isNull() | (t == "VOID"), F.lit(None).cast("string"))
@@ -98,7 +108,7 @@ def to_comments(good: DataFrame, keep_extra: bool = False) -> DataFrame:
     v = F.col("_v")
     cols = {name: F.try_variant_get(v, f"$.{name}", "string").alias(name) for name in TEXT_FIELDS}
     for name in TIME_FIELDS:
-        cols[name] = F.timestamp_seconds(number(v, name)).alias(name)
+        cols[name] = epoch_time(v, name).alias(name)
     for name in INT_FIELDS:
         cols[name] = number(v, name).try_cast("int").alias(name)
     cols["edited"] = _edited(v, F.col("line")).alias("edited")

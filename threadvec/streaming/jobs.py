@@ -61,22 +61,26 @@ def run_daily_counts(lines: DataFrame, out_path: str, checkpoint: str,
     """Distinct ids per community and UTC day of creation, dropping late lines.
 
     A line is late when it arrives more than ``lateness`` after its creation
-    time.  The watermark on creation time lets Spark drop deduplication and
-    window state older than the bound; lines are read in arrival order, so
-    on-time lines are never behind the watermark.  Each batch appends the
-    updated counts; the latest update of a window is its count.
+    time.  The watermark lets Spark drop deduplication and window state older
+    than the bound.  It follows the creation times, but never runs ahead of the
+    arrival times, so a line dated in the future makes no later line late;
+    lines are read in arrival order, so on-time lines are never behind it.
+    Each batch appends the updated counts; the latest update of a window is its count.
     """
     p = dump.parsed(lines).where(F.col("reason").isNull())
     rows = p.select(
         F.try_variant_get("_v", "$.subreddit", "string").alias("community"),
         F.try_variant_get("_v", "$.id", "string").alias("id"),
-        F.timestamp_seconds(F.try_variant_get("_v", "$.created_utc", "decimal(20,6)"))
-        .alias("created"),
+        dump.epoch_time(F.col("_v"), "created_utc").alias("created"),
         "received_at")
     on_time = rows.where(F.col("community").isNotNull() & F.col("created").isNotNull()
                          & (F.col("received_at") <= F.col("created") + F.expr(
-                             f"INTERVAL {lateness}")))
-    dedup = (on_time.withWatermark("created", lateness)
+                             f"INTERVAL {lateness}"))).select("community", "id", "created")
+    # Of several watermarks Spark follows the lowest.  This one sees every arrival and adds no row.
+    arrivals = (lines.select("received_at").withWatermark("received_at", lateness)
+                .where(F.unix_seconds("received_at") < dump.FIRST_SECOND)
+                .select(F.lit("").alias("community"), F.lit("").alias("id"), F.col("received_at").alias("created")))
+    dedup = (on_time.withWatermark("created", lateness).union(arrivals)
              .withColumn("day", utc_day("created"))
              .dropDuplicatesWithinWatermark(["community", "day", "id"]))
     counts = dedup.groupBy(F.window("created", "1 day"), "community").agg(
