@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from threadvec.llm import near_duplicates as near_duplicates_module
 from threadvec.llm.decontamination import find_contamination, remove_contamination
 from threadvec.llm.fingerprints import fingerprint_edits
 from threadvec.llm.languages import identify_languages, language_profiles
@@ -133,6 +134,17 @@ def test_near_duplicates_match_all_pairs(docs):
         assert (r.class_id, r.n_links) == (group[first], links[first])
 
 
+def test_links_do_not_depend_on_the_block_size(spark, monkeypatch):
+    rng = random.Random(8)
+    base = prose(rng, 200).split()
+    rows = [(i, " ".join([*base[:i], f"changed{i}", *base[i + 1:]])) for i in range(6)]
+    docs = spark.createDataFrame([*rows, (9, "nothing like it")], "doc_id long, text string")
+    for size in (near_duplicates_module.BLOCK_BYTES, 3000, 1):
+        monkeypatch.setattr(near_duplicates_module, "BLOCK_BYTES", size)
+        got = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates(docs).collect()}
+        assert got == {**{i: (0, 5) for i in range(6)}, 9: (9, 0)}
+
+
 def test_fingerprints_survive_edits(docs):
     got = {r.doc_id: r for r in fingerprint_edits(docs).collect()}
     assert set(got) == {i for i, *_ in ROWS}

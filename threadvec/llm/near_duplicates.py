@@ -42,12 +42,9 @@ def least_agreement(similarity: float, tolerance: float, step: int = STEP) -> li
     return least
 
 
-def similar_pairs(texts: list[bytes], block: np.ndarray, similarity: float,
+def similar_pairs(texts: list[bytes], block: np.ndarray, across: bool, similarity: float,
                   least: list[int]) -> Iterator[tuple[int, np.ndarray]]:
-    """For each text, the later texts whose shingle sets are similar.
-
-    With two values in ``block``, only texts of different blocks are compared.
-    """
+    """For each text, the later texts whose shingle sets are similar; with ``across`` those of other blocks only."""
     hashes, counts = shingles(texts)
     signatures = minhashes(hashes, counts)
     owner = np.repeat(np.arange(len(texts)), counts)
@@ -57,7 +54,6 @@ def similar_pairs(texts: list[bytes], block: np.ndarray, similarity: float,
     sizes = np.bincount(owner, minlength=len(texts))
     starts = np.cumsum(sizes) - sizes
     marked = np.zeros(int(numbers.max(initial=0)) + 1, bool)
-    across = len(np.unique(block)) > 1
     for a in range(len(texts) - 1):
         later = np.arange(a + 1, len(texts))
         later = later[sizes[later] > 0]
@@ -99,14 +95,18 @@ def _bands(docs: DataFrame) -> DataFrame:
 
 
 def _compare(texts: DataFrame, similarity: float) -> DataFrame:
-    """``(id, root, links)`` from ``texts (id, block, text)`` grouped by candidate group and pair of blocks."""
+    """``(id, root, links)`` from ``texts (id, block, text)`` grouped by candidate group and pair of blocks.
+
+    A block paired with itself is compared within, and two blocks with each other only, even if one is empty.
+    """
     least = least_agreement(similarity, TOLERANCE)
 
-    def compare(table: pa.Table) -> pa.Table:
+    def compare(key: tuple, table: pa.Table) -> pa.Table:
+        across = key[1] != key[2]
         table = table.sort_by("id").combine_chunks()
         label = np.arange(table.num_rows)
         links = np.zeros(table.num_rows, np.int64)
-        for a, later in similar_pairs(utf8(table["text"].chunk(0)), table["block"].to_numpy(), similarity, least):
+        for a, later in similar_pairs(utf8(table["text"].chunk(0)), table["block"].to_numpy(), across, similarity, least):
             links[a] += len(later)
             links[later] += 1
             joined = np.unique(np.append(label[later], label[a]))
@@ -116,7 +116,7 @@ def _compare(texts: DataFrame, similarity: float) -> DataFrame:
                          "links": links[linked]})
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.groupBy("group", "pair").applyInArrow(compare, f"id {kind}, root {kind}, links bigint")
+    return texts.groupBy("group", "left", "right").applyInArrow(compare, f"id {kind}, root {kind}, links bigint")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -158,8 +158,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     paired = (texts.join(blocks, "group").withColumn("block", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("id", "group", "block", "text",
-                      F.struct(F.least("block", "other"), F.greatest("block", "other")).alias("pair")))
+              .select("id", "group", "block", "text", F.least("block", "other").alias("left"),
+                      F.greatest("block", "other").alias("right")))
     linked = written(_compare(paired, similarity), "linked-texts")
     roots = components(linked.select(F.col("id").alias("a"), F.col("root").alias("b")))
     links = linked.groupBy("id").agg(F.sum("links").alias("links"))
