@@ -149,6 +149,16 @@ def _search_block(queries: DataFrame, key_cols: list[str], vector: str, gathered
     return queries.select(*key_cols, vector, *([exclude] if exclude else [])).mapInArrow(run, schema)
 
 
+def merged_lists(parts: DataFrame, key_cols: list[str], k: int) -> DataFrame:
+    """One ranked list of the ``k`` best entries for each key, from several lists ``(*key_cols, recs)``."""
+    merged = parts.groupBy(*key_cols).agg(F.flatten(F.collect_list("recs")).alias("recs"))
+    ranked = F.array_sort(F.transform("recs", lambda r: F.struct(
+        (-F.round(r["similarity"], 9)).alias("order"), r["community"].alias("community"),
+        r["similarity"].alias("similarity"))))
+    return merged.select(*key_cols, F.transform(F.slice(ranked, 1, k), lambda r: F.struct(
+        r["community"].alias("community"), r["similarity"].alias("similarity"))).alias("recs"))
+
+
 def cosine_lists(queries: DataFrame, key_cols: list[str], candidates: DataFrame, k: int,
                  vector: str = "vector", candidate_name: str = "community", dim: int = DIM,
                  max_broadcast: int = MAX_BROADCAST_CANDIDATES, exclude: str | None = None,
@@ -174,13 +184,7 @@ def cosine_lists(queries: DataFrame, key_cols: list[str], candidates: DataFrame,
         if gathered is None:
             raise ValueError("a candidate block exceeds the broadcast bound")
         parts.append(_search_block(queries, key_cols, vector, gathered, k, dim, exclude, prepare))
-    merged = reduce(DataFrame.unionByName, parts).groupBy(*key_cols).agg(
-        F.flatten(F.collect_list("recs")).alias("recs"))
-    ranked = F.array_sort(F.transform("recs", lambda r: F.struct(
-        (-F.round(r["similarity"], 9)).alias("order"), r["community"].alias("community"),
-        r["similarity"].alias("similarity"))))
-    return merged.select(*key_cols, F.transform(F.slice(ranked, 1, k), lambda r: F.struct(
-        r["community"].alias("community"), r["similarity"].alias("similarity"))).alias("recs"))
+    return merged_lists(reduce(DataFrame.unionByName, parts), key_cols, k)
 
 
 def ranked_rows(lists: DataFrame, key_cols: list[str], neighbor: str = "community") -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadvec.functions.vectors import DIM
-from threadvec.operators import (activity, embedding, evaluation, explain, lsh, neighbors, profiles_view,
+from threadvec.operators import (activity, cells, embedding, evaluation, explain, lsh, neighbors, profiles_view,
                                  serving, store, training, unseen, vocabulary)
 from threadvec.operators.cleaning import author_exists, with_filtered_tokens, with_tokens
 from threadvec.operators.cleaning import clean_comments as clean_rows
@@ -240,6 +240,17 @@ def explain_recommendations(spark: SparkSession, data_dir: str, max_count: int =
     return explain.explain(lists, p.authors, cands, words, m)
 
 
+def similar_authors(spark: SparkSession, data_dir: str, k: int = TOP_K, index_path: str | None = None,
+                    recall: float = cells.RECALL) -> DataFrame:
+    """For every author, the ``k`` other authors who write most alike, from an index that is written first.
+
+    About ``recall`` of the exact lists are found; later searches can open the index again.
+    """
+    authors = pipeline.cut_lineage(_profiles(spark, data_dir).authors.select("author", "vector"))
+    index = cells.build_index(authors, index_path or scratch_path(spark, "author_index"))
+    return cells.search(index, authors, k, recall=recall)
+
+
 def nearest_to_vector(spark: SparkSession, data_dir: str, q: list[float] | None = None,
                       max_count: int = SAMPLE_MAX_COUNT, k: int = TOP_K) -> DataFrame:
     """The active communities nearest to one vector."""
