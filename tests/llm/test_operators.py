@@ -296,3 +296,59 @@ def test_empty_tables_give_empty_results(spark, docs):
     assert [f(none).count() for f in (mix_sources, shard_documents, near_duplicates, fingerprint_edits, repeated_lines,
                                       find_personal_data)] == [0] * 6
     assert find_contamination(none, none.select(F.col("doc_id").alias("item_id"), "text")).count() == 0
+
+
+def test_licenses_with_similar_wordings_are_told_apart(spark):
+    bsd = """Copyright (c) 2001, A. Writer
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    texts = {
+        "AGPL-3.0": ["""    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU Affero General Public License as published
+    by the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+""", """                    GNU AFFERO GENERAL PUBLIC LICENSE
+                       Version 3, 19 November 2007
+
+ Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>
+"""],
+        "BSD-2-Clause": [bsd],
+        "BSD-3-Clause": [bsd + """
+3. Neither the name of the University nor the names of its contributors may be
+   used to endorse or promote products derived from this software without
+   specific prior written permission.
+"""],
+        "ISC": ["""Copyright (c) 2001, A. Writer
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+"""],
+        "EPL-2.0": ["""/*******************************************************************************
+ * Copyright (c) 2019 A. Writer
+ *
+ * This program and the accompanying materials are made available under the
+ * terms of the Eclipse Public License 2.0 which is available at
+ * https://www.eclipse.org/legal/epl-2.0/
+ *
+ * SPDX-License-Identifier: EPL-2.0
+ *******************************************************************************/
+""", "Eclipse Public License - v 2.0\n\n    THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC"],
+        "CC-BY-ND-4.0": ["This work is licensed under a\nCreative Commons Attribution-NoDerivatives 4.0 International License."],
+        "CC-BY-NC-SA-4.0": ["This work is licensed under CC BY-NC-SA 4.0.", "Text is available under the Creative Commons "
+                            "Attribution-NonCommercial-ShareAlike 4.0 International License."],
+        "CC-BY-SA-4.0": ["This work is licensed under CC BY-SA 4.0."],
+        "CC-BY-4.0": ["This work is licensed under CC BY 4.0.", "Licensed under a Creative Commons Attribution 4.0 International License"],
+    }
+    rows = [(f"{name}-{k}/LICENSE", text, name) for name, group in texts.items() for k, text in enumerate(group)]
+    found = scan_licenses(spark.createDataFrame(rows, "path string, text string, name string")).collect()
+    assert {r.path: r.license for r in found} == {path: name for path, _, name in rows}
