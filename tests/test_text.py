@@ -40,3 +40,18 @@ def test_stop_word_removal_keeps_order_and_repeats(spark):
     row = with_filtered_tokens(df, ["about"]).collect()[0]
     assert row.filtered == ["pasta", "pasta", "table"]
     assert row.n_removed == 2
+
+
+def test_a_long_stop_word_list_removes_the_same_words(spark, small_dir):
+    from threadvec.operators.cleaning import with_filtered_tokens
+    from threadvec.sources import tables
+    rows = tables.comment_log(spark, small_dir, ["id", "body"])
+    common = stop_word_list(tables.stop_words(spark, small_dir))
+    lines = (spark.range(200_000).selectExpr("concat('made', id) AS word")
+             .union(spark.createDataFrame([(w,) for w in common], "word string")).union(rows.selectExpr("substring(body, 1, 6)")))
+    table = stop_word_list(lines)
+    assert not isinstance(table, list) and table.count() > 200_000
+    short = stop_word_list(lines.where("word NOT LIKE 'made%'"))
+    assert isinstance(short, list) and set(common) < set(short)
+    by_join, by_list = (sorted(map(tuple, with_filtered_tokens(rows, words).collect()), key=repr) for words in (table, short))
+    assert by_join == by_list and any(r[-1] for r in by_list)

@@ -65,13 +65,13 @@ class Profiles:
         return embedding.author_profiles(self.pairs, self.dim)
 
 
-def usable_rows(comments: DataFrame, stop_words: list[str]) -> DataFrame:
+def usable_rows(comments: DataFrame, stop_words: list[str] | DataFrame) -> DataFrame:
     """Clean comments with their stop-word-free tokens in ``filtered``."""
     rows = spread(clean_comments(comments.select("author", "subreddit", "body")))
     return with_filtered_tokens(rows, stop_words)
 
 
-def holdout_rows(comments: DataFrame, stop_words: list[str], *keep: str) -> DataFrame:
+def holdout_rows(comments: DataFrame, stop_words: list[str] | DataFrame, *keep: str) -> DataFrame:
     """Rows of existing authors with every kind of body; a null body has no tokens.
 
     ``keep`` names further columns to keep.

@@ -41,7 +41,7 @@ TRIALS = 51
 PROBE_VECTOR = [((i * 7) % 11 - 5) / 5.0 for i in range(DIM)]
 
 
-def _stop_words(spark: SparkSession, data_dir: str) -> list[str]:
+def _stop_words(spark: SparkSession, data_dir: str) -> list[str] | DataFrame:
     return stop_word_list(tables.stop_words(spark, data_dir))
 
 

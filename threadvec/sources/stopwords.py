@@ -1,8 +1,8 @@
 """The stop-word file: one word per line, possibly dirty.
 
 Lines are trimmed and lower-cased; blank lines drop out and copies merge.
-The cleaned list is small and fixed by the model setup, so it is gathered
-once (behind a size check) and compiled into the tokenizer expressions.
+The cleaned list is usually small, so it is gathered once (behind a size
+check) and compiled into the tokenizer expressions.  Longer lists stay a table.
 """
 
 from __future__ import annotations
@@ -25,16 +25,17 @@ def clean_stop_words(lines: DataFrame, column: str = "word") -> DataFrame:
             .withColumn("can_match", F.col("word").rlike(TOKEN_SHAPE)))
 
 
-def stop_word_list(lines: DataFrame, column: str = "word", only_matching: bool = True) -> list[str]:
+def stop_word_list(lines: DataFrame, column: str = "word", only_matching: bool = True,
+                   most: int = MAX_STOP_WORDS) -> list[str] | DataFrame:
     """The cleaned words as a sorted Python list, for use inside expressions.
 
     Words that can never equal a token are left out by default; they could
-    not remove anything.  The list is bounded by ``MAX_STOP_WORDS``.
+    not remove anything.  More than ``most`` words stay a table ``(word)``,
+    which removes them by a join.
     """
     cleaned = clean_stop_words(lines, column)
     if only_matching:
         cleaned = cleaned.where("can_match")
-    rows = cleaned.select("word").limit(MAX_STOP_WORDS + 1).collect()
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"stop-word list exceeds {MAX_STOP_WORDS} words")
-    return sorted(r.word for r in rows)
+    words = cleaned.select("word")
+    rows = words.limit(most + 1).collect()
+    return words if len(rows) > most else sorted(r.word for r in rows)
