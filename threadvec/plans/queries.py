@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadvec.functions.vectors import DIM
-from threadvec.operators import (activity, cells, embedding, evaluation, explain, lsh, neighbors, profiles_view,
+from threadvec.operators import (activity, cells, cooccurrence, embedding, evaluation, explain, lsh, neighbors, profiles_view,
                                  serving, store, training, unseen, vocabulary)
 from threadvec.operators.cleaning import author_exists, with_filtered_tokens, with_tokens
 from threadvec.operators.cleaning import clean_comments as clean_rows
@@ -568,6 +568,19 @@ def train_word_model(spark: SparkSession, data_dir: str, min_count: int = SAMPLE
     return table
 
 
+def train_full_corpus_vectors(spark: SparkSession, data_dir: str, min_count: int = SAMPLE_MIN_COUNT,
+                              vector_size: int = DIM, model_path: str | None = None, overwrite: bool = False,
+                              seed: int = 42) -> DataFrame:
+    """Learns word vectors from all clean comments and saves them; no process holds the vocabulary.
+
+    Unlike :func:`train_word_model` it needs no sample and no bound on the number of words.
+    """
+    rows = pipeline.usable_rows(_comments(spark, data_dir), _stop_words(spark, data_dir))
+    words = pipeline.cut_lineage(cooccurrence.train_vectors(rows, min_count, vector_size, seed), "word_vectors")
+    save_word_model(words.select("word", "vector"), model_path or scratch_path(spark, "word_model"), overwrite)
+    return words
+
+
 def save_and_load_word_model(spark: SparkSession, data_dir: str,
                              model_path: str | None = None) -> DataFrame:
     """Saves the word table as a model at a new location and loads it back."""
