@@ -290,3 +290,23 @@ def test_trials_ranked_together_match_a_plain_rebuild(spark, small_dir):
     got = validation.rank_trials(validation.word_weights(rows, 1), trials, words, 100, 25)
     cols = ["trial_id", "author", "community", "rank", "status"]
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, expected.select(*cols).collect()))
+
+
+def test_a_known_dump_changes_no_stored_profile(spark, small_dir, scratch):
+    from threadvec.streaming import profiles
+    root = f"{scratch}/live"
+    first = {(r.kind, r.name): r.vector for r in queries.incremental_profile_update(spark, small_dir, root).collect()}
+    queries.refresh_touched_recommendations(spark, small_dir, root=root)
+    for table in profiles.state(root):
+        folders = table.folders(spark)
+        sizes = [spark.read.parquet(f"{table.root}/{folders[v]}").count() for v in sorted(folders)]
+        assert len(sizes) == 3 and 0 < sizes[1] < sizes[0] and sizes[2] == 0
+    assert first == {(r.kind, r.name): r.vector for r in profiles.read(spark, root).collect()}
+
+
+def test_a_stopped_update_is_replaced_by_the_next(spark, scratch):
+    from threadvec.plans import incremental
+    table = incremental.profile_table(f"{scratch}/p")
+    for attempt in range(5):
+        table.write(spark.createDataFrame([("author", "a", [float(attempt)], 1, 1)], table.schema), 1)
+        assert [r.vector for r in table.read(spark).collect()] == [[float(attempt)]]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threadvec.functions.vectors import DIM, cosine
 from threadvec.operators.cleaning import author_exists, body_exists
+from threadvec.sources.keyed import only_keys
 
 KINDS = ("author", "subreddit")
 
@@ -23,13 +24,18 @@ def normalized_kind(col: str = "kind") -> F.Column:
 
 
 def profile_lookup(requests: DataFrame, authors: DataFrame, communities: DataFrame) -> DataFrame:
-    """``(request_id, kind, name, vector)`` for requests of a known kind; null vector on a miss."""
-    keyed = (authors.select(F.lit("author").alias("kind"), F.col("author").alias("name"), "vector")
-             .unionByName(communities.select(F.lit("subreddit").alias("kind"),
-                                             F.col("community").alias("name"), "vector")))
+    """``(request_id, kind, name, vector)`` for requests of a known kind; null vector on a miss.
+
+    A few requests read only their own profiles from tables written by key.
+    """
     reqs = (requests.select("request_id", normalized_kind().alias("kind"),
                             strip_space("query").alias("name"))
             .where(F.col("kind").isNotNull()))
+    authors = only_keys(authors, "author", reqs.where("kind = 'author'").select("name"))
+    communities = only_keys(communities, "community", reqs.where("kind = 'subreddit'").select("name"))
+    keyed = (authors.select(F.lit("author").alias("kind"), F.col("author").alias("name"), "vector")
+             .unionByName(communities.select(F.lit("subreddit").alias("kind"),
+                                             F.col("community").alias("name"), "vector")))
     return reqs.join(keyed, ["kind", "name"], "left").select("request_id", "kind", "name", "vector")
 
 

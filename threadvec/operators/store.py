@@ -96,11 +96,16 @@ def explode_lists(current: DataFrame) -> DataFrame:
                     F.col("_item.similarity").alias("similarity"))
 
 
-def _served(current: DataFrame) -> DataFrame:
-    valid, items = decoded_items(F.col("value"))
-    return (current.select(F.col("namespace").alias("_ns"), F.col("key").alias("_key"),
-                           items.alias("_items"))
-            .where(F.col("_items").isNotNull()))
+def _with_lists(wanted: DataFrame, current: DataFrame) -> DataFrame:
+    """Adds ``_items``, the stored list of ``(_ns, _key)``, or null.
+
+    Records that nobody asks for are dropped first, so only lists that are shown get decoded, each once.
+    """
+    stored = current.select(F.col("namespace").alias("_ns"), F.col("key").alias("_key"), "value")
+    _, items = decoded_items(F.col("value"))
+    served = (stored.join(wanted.select("_ns", "_key").distinct(), ["_ns", "_key"], "left_semi")
+              .select("_ns", "_key", items.alias("_items")))
+    return wanted.join(served.where(F.col("_items").isNotNull()), ["_ns", "_key"], "left")
 
 
 def _normalized_requests(requests: DataFrame, names: dict[str, str] | None = None) -> DataFrame:
@@ -125,7 +130,7 @@ def lookup(requests: DataFrame, current: DataFrame, shown: int = SHOWN,
     A request that is not found, or finds an empty list, gives one row with
     null position, community and similarity.
     """
-    joined = _normalized_requests(requests, names).join(_served(current), ["_ns", "_key"], "left")
+    joined = _with_lists(_normalized_requests(requests, names), current)
     found = F.col("_items").isNotNull()
     listed = joined.select("request_id", found.alias("found"),
                            F.posexplode_outer(F.slice(F.col("_items"), 1, shown))
@@ -138,7 +143,7 @@ def lookup(requests: DataFrame, current: DataFrame, shown: int = SHOWN,
 def lookup_misses(requests: DataFrame, current: DataFrame,
                   names: dict[str, str] | None = None) -> DataFrame:
     """``(kind_norm, n_requests, n_found, n_missing)`` per normalized kind, ``invalid`` for the rest."""
-    joined = _normalized_requests(requests, names).join(_served(current), ["_ns", "_key"], "left")
+    joined = _with_lists(_normalized_requests(requests, names), current)
     found = F.col("_items").isNotNull()
     return (joined.groupBy(F.coalesce("_kind", F.lit("invalid")).alias("kind_norm"))
             .agg(F.count(F.lit(1)).alias("n_requests"),

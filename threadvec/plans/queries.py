@@ -24,13 +24,14 @@ from threadvec.operators import (activity, cells, cooccurrence, embedding, evalu
 from threadvec.operators.cleaning import author_exists, with_filtered_tokens, with_tokens
 from threadvec.operators.cleaning import clean_comments as clean_rows
 from threadvec.operators.dedupe import latest_by_id
-from threadvec.plans import incremental, ingest, jobs, pipeline, validation
+from threadvec.plans import ingest, jobs, pipeline, validation
 from threadvec.plans.pipeline import TOP_K
 from threadvec.session import scratch_path
 from threadvec.sources import dump, files, tables
 from threadvec.sources.stopwords import clean_stop_words, stop_word_list
 from threadvec.sources.word_model import load_word_model, save_word_model
 from threadvec.streaming import merge
+from threadvec.streaming import profiles as live_profiles
 
 log = logging.getLogger(__name__)
 
@@ -127,11 +128,17 @@ def empty_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles_view.empty_profiles(p.authors, p.communities)
 
 
-def profile_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profile vector named by each lookup request of a known kind."""
-    p = _profiles(spark, data_dir)
-    return profiles_view.profile_lookup(tables.lookup_requests(spark, data_dir), p.authors,
-                                        p.communities)
+def profile_lookup(spark: SparkSession, data_dir: str, profile_dir: str | None = None) -> DataFrame:
+    """The profile vector named by each lookup request of a known kind.
+
+    Profiles are read from ``profile_dir``, where ``build_profiles`` wrote them; without it they are built first.
+    """
+    if profile_dir is None:
+        profile_dir = scratch_path(spark, "profiles")
+        build_profiles(spark, data_dir, profile_dir)
+    return profiles_view.profile_lookup(tables.lookup_requests(spark, data_dir),
+                                        spark.read.parquet(f"{profile_dir}/author_profiles"),
+                                        spark.read.parquet(f"{profile_dir}/community_profiles"))
 
 
 def pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -412,12 +419,6 @@ def upsert_redelivered_comments(spark: SparkSession, data_dir: str,
     return table.read(spark).select(*dump.COMMENT_COLUMNS)
 
 
-def _current_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    old = _comments(spark, data_dir, dump.COMMENT_COLUMNS)
-    new = dump.convert(tables.comment_dump(spark, data_dir))
-    return latest_by_id(old.unionByName(new), dump.COMMENT_COLUMNS)
-
-
 def dedupe_comment_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per comment id of the comment table, with its number of copies."""
     cols = ["id", "author", "subreddit", "body", "created_utc", "score", "source_file",
@@ -727,56 +728,47 @@ def lsh_recall_report(spark: SparkSession, data_dir: str, max_count: int = SAMPL
 # ------------------------------------------------------------ incremental
 
 
-def _profiles_long(p: pipeline.Profiles) -> DataFrame:
-    a = p.authors.select(F.lit("author").alias("kind"), F.col("author").alias("name"), "vector",
-                         "n_comments", "n_nonzero")
-    c = p.communities.select(F.lit("community").alias("kind"), F.col("community").alias("name"),
-                             "vector", "n_comments", "n_nonzero")
-    return a.unionByName(c)
+def _absorb_dump(spark: SparkSession, data_dir: str, root: str) -> None:
+    """Starts the stored comments and profiles below ``root`` if need be, then applies the dump to them."""
+    stop, vectors = _stop_words(spark, data_dir), tables.word_vectors(spark, data_dir)
+    live_profiles.start(root, _comments(spark, data_dir, dump.COMMENT_COLUMNS), stop, vectors)
+    live_profiles.absorb_dump(root, tables.comment_dump(spark, data_dir), stop, vectors)
 
 
 def incremental_profile_update(spark: SparkSession, data_dir: str,
                                root: str | None = None) -> DataFrame:
-    """Brings stored profiles up to date with a new dump by applying only the changes."""
+    """Brings stored profiles up to date with a new dump by applying only the changes.
+
+    The first call on a ``root`` builds the profiles; later calls only add what their dump changes.
+    """
     root = root or scratch_path(spark, "profile_versions")
-    cols = incremental.KEY_COLUMNS
-    base = pipeline.cut_lineage(latest_by_id(_comments(spark, data_dir, cols), cols))
-    stop = _stop_words(spark, data_dir)
-    base_profiles = pipeline.build_profiles(pipeline.usable_rows(base, stop),
-                                            tables.word_vectors(spark, data_dir))
-    profiles = incremental.profile_table(root)
-    version = (profiles.latest(spark) or 0) + 1
-    profiles.write(_profiles_long(base_profiles), version, full=True)
-    arrivals = dump.convert(tables.comment_dump(spark, data_dir)).select(*cols)
-    delta = incremental.profile_delta(
-        incremental.changed_versions(base, arrivals), stop,
-        embedding.sized_for_broadcast(embedding.word_table(tables.word_vectors(spark, data_dir))))
-    incremental.update(profiles, delta, version + 1)
-    return profiles.read(spark).select("kind", "name", "vector", "n_comments")
-
-
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline.cut_lineage(_current_comments(spark, data_dir))
+    _absorb_dump(spark, data_dir, root)
+    return live_profiles.read(spark, root).select("kind", "name", "vector", "n_comments")
 
 
 def refresh_touched_recommendations(spark: SparkSession, data_dir: str,
                                     max_count: int = SAMPLE_MAX_COUNT, k: int = TOP_K,
-                                    make_client: Callable[[], object] | None = None) -> DataFrame:
+                                    make_client: Callable[[], object] | None = None,
+                                    root: str | None = None) -> DataFrame:
     """Recomputes and republishes recommendations of authors with new comments only.
 
+    Profiles come from the tables below ``root``, to which the dump is applied first.
     Of the spellings that share a serving key the smallest keeps it, whether
     or not it has new comments; the lists of others are not published.
     """
-    current = _current(spark, data_dir)
-    p = pipeline.build_profiles(pipeline.usable_rows(current, _stop_words(spark, data_dir)),
-                                tables.word_vectors(spark, data_dir))
-    counts = activity.community_counts(current)
-    cands = pipeline.candidates(p.communities, counts, max_count)
+    root = root or scratch_path(spark, "profile_versions")
+    _absorb_dump(spark, data_dir, root)
+    comments, profiles = live_profiles.state(root)
+    known = pipeline.cut_lineage(pipeline.nonzero(profiles.read(spark).where("n_nonzero > 0")), "profiles")
+    all_authors = known.where("kind = 'author'").select(F.col("name").alias("author"), "vector")
+    communities = known.where("kind = 'community'").select(F.col("name").alias("community"), "vector")
+    cands = pipeline.candidates(communities, activity.community_counts(comments.read(spark, columns=["id", "subreddit"])),
+                                max_count)
     touched = (dump.convert(tables.comment_dump(spark, data_dir)).where(author_exists())
                .select("author").distinct())
-    authors = p.authors.join(touched, "author", "left_semi").select("author", "vector")
+    authors = all_authors.join(touched, "author", "left_semi")
     lists = pipeline.cut_lineage(neighbors.cosine_lists(authors, ["author"], cands, k))
-    served = pipeline.nonzero(p.authors).groupBy(F.lower("author")).agg(F.min("author").alias("author"))
+    served = all_authors.groupBy(F.lower("author")).agg(F.min("author").alias("author"))
     records = serving.serving_records(lists.join(served.select("author"), "author", "left_semi").select(
         F.lit("author").alias("kind"), F.col("author").alias("key"), "recs"))
     serving.deliver(records, scratch_path(spark, "puts"), make_client)
@@ -821,8 +813,11 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str, max_count: int = SAMP
     ingest.ingest(lines, table, f"{work_dir}/quarantine", known_files=old)
     comments = merge.comment_table(f"{work_dir}/current_comments")
     merge.start(comments, old)
-    # All converted files, not only new ones: an earlier run may have stopped before its merge.
-    merge.merge_rows(comments, ingest.read_comments(spark, table), comments.latest(spark) + 1)
+    # An earlier run may have stopped before its merge, so this takes more than the files just converted.
+    new = ingest.unmerged_files(spark, table)
+    if new:
+        merge.merge_rows(comments, ingest.read_comments(spark, table, new), comments.latest(spark) + 1)
+        ingest.mark_merged(spark, table, new)
     current = comments.read(spark)
     jobs.build_profiles(current, tables.stop_words(spark, data_dir),
                         tables.word_vectors(spark, data_dir), f"{work_dir}/profiles")
