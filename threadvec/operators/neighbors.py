@@ -23,12 +23,13 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 
 from threadvec.functions.vectors import DIM, cosine, is_nonzero
-from threadvec.session import ship_package
+from threadvec.session import cut_lineage, ship_package
 
 # 25 doubles and a name per candidate: about 250 bytes, so 400k candidates
 # broadcast as roughly 100 MB.
@@ -117,11 +118,9 @@ def _left_out(lists: pa.Array, names: pa.Array) -> tuple[np.ndarray, np.ndarray]
             places.filter(known).to_numpy(zero_copy_only=False))
 
 
-def _search_block(queries: DataFrame, key_cols: list[str], vector: str, gathered: tuple, k: int,
+def _search_block(queries: DataFrame, key_cols: list[str], vector: str, bc: Broadcast, k: int,
                   dim: int, exclude: str | None, prepare: Callable[[np.ndarray], Search]) -> DataFrame:
-    spark = queries.sparkSession
-    ship_package(spark)
-    bc = spark.sparkContext.broadcast(gathered)
+    ship_package(queries.sparkSession)
 
     def run(batches):
         names, unit = bc.value
@@ -173,8 +172,9 @@ def cosine_lists(queries: DataFrame, key_cols: list[str], candidates: DataFrame,
     candidates = candidates.where(is_nonzero(vector))
     queries = queries.where(is_nonzero(vector))
     gathered = gather_candidates(candidates, candidate_name, vector, dim, max_broadcast)
+    broadcast = queries.sparkSession.sparkContext.broadcast
     if gathered is not None:
-        return _search_block(queries, key_cols, vector, gathered, k, dim, exclude, prepare)
+        return _search_block(queries, key_cols, vector, broadcast(gathered), k, dim, exclude, prepare)
     # Blocks of half the bound on average, since hashing fills them unevenly.
     n_blocks = -(-candidates.count() // max(1, max_broadcast // 2))
     parts = []
@@ -183,7 +183,10 @@ def cosine_lists(queries: DataFrame, key_cols: list[str], candidates: DataFrame,
         gathered = gather_candidates(block, candidate_name, vector, dim, max_broadcast)
         if gathered is None:
             raise ValueError("a candidate block exceeds the broadcast bound")
-        parts.append(_search_block(queries, key_cols, vector, gathered, k, dim, exclude, prepare))
+        block = broadcast(gathered)
+        # Written, so that the block can be released before the next one.
+        parts.append(cut_lineage(_search_block(queries, key_cols, vector, block, k, dim, exclude, prepare), "block_lists"))
+        block.destroy()
     return merged_lists(reduce(DataFrame.unionByName, parts), key_cols, k)
 
 

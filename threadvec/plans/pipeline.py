@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from threadvec.functions.vectors import DIM, is_nonzero
 from threadvec.operators import activity, embedding
 from threadvec.operators.cleaning import author_exists, clean_comments, with_filtered_tokens
-from threadvec.session import scratch_path
+from threadvec.session import cut_lineage
 
 # Library defaults are the production constants.
 MAX_COUNT = 10_000
@@ -24,18 +24,6 @@ TOP_K = 100
 SHOWN = 20
 
 
-def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Writes ``df`` as Parquet below the shared checkpoint folder and reads it back.
-
-    The written table ends the lineage (a lost executor recomputes from it,
-    not from the comments) and later reads prune columns.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin repartitions ``df`` when its scan gives fewer tasks than the cluster has cores.
 

@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadvec.functions.vectors import DIM
-from threadvec.operators import (activity, cells, cooccurrence, embedding, evaluation, explain, lsh, neighbors, profiles_view,
+from threadvec.operators import (activity, cells, cooccurrence, embedding, evaluation, explain, keywords, lsh, neighbors, profiles_view,
                                  serving, store, training, unseen, vocabulary)
 from threadvec.operators.cleaning import author_exists, with_filtered_tokens, with_tokens
 from threadvec.operators.cleaning import clean_comments as clean_rows
 from threadvec.operators.dedupe import latest_by_id
-from threadvec.plans import ingest, jobs, pipeline, validation
+from threadvec.plans import erasure, ingest, jobs, pipeline, validation
 from threadvec.plans.pipeline import TOP_K
 from threadvec.session import scratch_path
 from threadvec.sources import dump, files, tables
@@ -147,6 +147,14 @@ def pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles_view.pair_similarity(p.pairs, p.authors, p.communities)
 
 
+def community_keywords(spark: SparkSession, data_dir: str, max_count: int = SAMPLE_MAX_COUNT,
+                       m: int = keywords.WORDS) -> DataFrame:
+    """The words that set each active community apart from the rest."""
+    rows = pipeline.usable_rows(_comments(spark, data_dir), _stop_words(spark, data_dir))
+    counts = activity.community_counts(_comments(spark, data_dir, ["subreddit"]))
+    return keywords.community_keywords(rows, activity.active_communities(counts, max_count), m)
+
+
 def author_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Author names sharing one lower-cased serving key, and the published spelling."""
     return profiles_view.author_key_collisions(_comments(spark, data_dir, ["author", "body"]))
@@ -419,6 +427,18 @@ def upsert_redelivered_comments(spark: SparkSession, data_dir: str,
     return table.read(spark).select(*dump.COMMENT_COLUMNS)
 
 
+def erase_withdrawn_comments(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Erases deleted texts and authors from every copy in the comment table; returns the table.
+
+    The table at ``table_path`` is rewritten in place where it holds such rows; without it, a copy of the comments is.
+    """
+    if table_path is None:
+        table_path = scratch_path(spark, "comment_table")
+        files.write_comment_table(_comments(spark, data_dir, dump.COMMENT_COLUMNS), table_path)
+    erasure.erase_withdrawn(spark, table_path, dump.convert(tables.comment_dump(spark, data_dir)))
+    return ingest.read_comments(spark, table_path)
+
+
 def dedupe_comment_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per comment id of the comment table, with its number of copies."""
     cols = ["id", "author", "subreddit", "body", "created_utc", "score", "source_file",

@@ -640,3 +640,36 @@ LEFT JOIN (SELECT source_file, count(*) AS n FROM dump_rows GROUP BY source_file
   ON g.source_file = f.dump_file
 LEFT JOIN (SELECT dump_file, count(*) AS n FROM bad GROUP BY dump_file) b ON b.dump_file = f.dump_file
 """
+
+COMMUNITY_KEYWORDS = "WITH " + _CLEAN_TOKENS + f""",
+said AS (SELECT DISTINCT c.rid, c.subreddit AS community, k.word FROM clean c JOIN kept k ON k.rid = c.rid
+         WHERE c.subreddit IS NOT NULL),
+here AS (SELECT community, word, count(*) AS n FROM said GROUP BY community, word),
+everywhere AS (SELECT word, count(*) AS n FROM said GROUP BY word),
+sizes AS (SELECT subreddit AS community, count(*) AS n FROM clean WHERE subreddit IS NOT NULL GROUP BY subreddit),
+scored AS (
+  SELECT h.community, h.word, h.n AS n_comments,
+         h.n / s.n * ln((h.n / s.n) / (e.n / (SELECT sum(n) FROM sizes))) AS score
+  FROM here h JOIN everywhere e ON e.word = h.word JOIN sizes s ON s.community = h.community
+  WHERE h.community IN (SELECT subreddit FROM comment_log GROUP BY subreddit HAVING count(*) > {MAX_COUNT}))
+SELECT community, row_number() OVER (PARTITION BY community ORDER BY round(score, 9) DESC, word) AS rank,
+       word, n_comments, score
+FROM scored WHERE round(score, 9) > 0 QUALIFY rank <= 10
+"""
+
+COMMENTS_WITHOUT_WITHDRAWN_TEXT = "WITH " + _DUMP_ROWS + f""",
+versions AS (
+  SELECT id, body, author, rank() OVER (PARTITION BY id ORDER BY retrieved_on DESC NULLS LAST) AS age
+  FROM (SELECT id, body, author, retrieved_on FROM comment_log
+        UNION ALL SELECT id, body, author, retrieved_on FROM dump_rows)),
+marks AS (
+  SELECT id, coalesce(bool_or(body = '[deleted]'), false) AS deleted, coalesce(bool_or(body = '[removed]'), false) AS removed,
+         coalesce(bool_or(author = '[deleted]'), false) AS author_gone
+  FROM versions WHERE age = 1 GROUP BY id)
+SELECT {_COMMENT_COLUMNS}
+FROM (SELECT c.* REPLACE (
+        CASE WHEN m.deleted THEN '[deleted]' WHEN m.removed THEN '[removed]' ELSE c.body END AS body,
+        CASE WHEN m.author_gone THEN '[deleted]' ELSE c.author END AS author,
+        CASE WHEN NOT m.author_gone THEN c.author_flair_text END AS author_flair_text)
+      FROM comment_log c JOIN marks m ON m.id = c.id)
+"""

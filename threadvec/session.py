@@ -7,7 +7,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -60,6 +60,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/threadvec/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Writes ``df`` as Parquet below the shared checkpoint folder and reads it back.
+
+    The written table ends the lineage (a lost executor recomputes from it,
+    not from the input) and later reads prune columns.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python code can inspect a local folder."""
     if path.startswith("file://"):
