@@ -23,3 +23,20 @@ def test_a_line_from_the_future_makes_no_later_line_late(spark, scratch):
     counts = {r.day: r.n_comments for r in jobs.latest_counts(spark, f"{scratch}/out").collect()}
     assert counts == {date(2025, 4, 1): 2, date(2025, 3, 30): 1, date(2025, 5, 1): 1, date(2025, 4, 3): 1, date(2025, 4, 2): 1,
                       date(2025, 4, 9): 1}
+
+
+def test_crossings_match_a_plain_count(spark):
+    import random
+    from datetime import datetime, timedelta
+    rng, start = random.Random(1), datetime(2025, 4, 1)
+    rows = [(rng.choice("aaaaaaabc"), start + timedelta(seconds=rng.randrange(400))) for _ in range(300)] + [("new", start)]
+    known = {"a": 3, "b": 40, "unseen": 1}
+    max_count, expected = 20, {}
+    for name in {name for name, _ in rows}:
+        times, before = sorted(at for n, at in rows if n == name), known.get(name, 0)
+        place = max_count - before  # of the comment that exceeds the bound
+        expected[name] = (len(times), before, times[place] if 0 <= place < len(times) else None)
+    got = jobs.crossings(spark.createDataFrame(rows, "community string, received_at timestamp"),
+                         spark.createDataFrame(list(known.items()), "community string, before long"), max_count)
+    assert {r.community: (r.added, r.before, r.crossed_at) for r in got.collect()} == expected
+    assert expected["a"][2] and expected["c"][2] and not expected["b"][2] and not expected["new"][2]

@@ -113,37 +113,55 @@ def run_lookups(requests: DataFrame, current_store: DataFrame, out_path: str,
     _run(requests, checkpoint, handle)
 
 
+def _first_beyond(counts: DataFrame, before: DataFrame, max_count: int) -> DataFrame:
+    """``(community, at, before)``: when the running count first exceeds ``max_count``, and the count until then.
+
+    ``counts`` are ``(community, at, n)``, ``before`` the starting counts ``(community, before)``.
+    """
+    running = F.sum("n").over(Window.partitionBy("community").orderBy("at"))
+    reached = counts.join(before, "community").withColumn("after", F.col("before") + running)
+    return (reached.where((F.col("after") > max_count) & (F.col("after") - F.col("n") <= max_count))
+            .select("community", "at", (F.col("after") - F.col("n")).alias("before")))
+
+
+def crossings(rows: DataFrame, known: DataFrame, max_count: int) -> DataFrame:
+    """``(community, added, before, crossed_at)`` of the communities in ``rows (community, received_at)``.
+
+    ``known (community, before)`` are the counts so far, 0 where missing.  Rows are counted by minute first; only
+    the minute in which a community crosses ``max_count`` is looked at more closely, so
+    a busy community's rows are never put in order.
+    """
+    minute = F.date_trunc("minute", "received_at").alias("at")
+    by_minute = rows.groupBy("community", minute).agg(F.count(F.lit(1)).alias("n"))
+    summary = (by_minute.groupBy("community").agg(F.sum("n").alias("added")).join(known, "community", "left")
+               .withColumn("before", F.coalesce("before", F.lit(0))))
+    crossing = summary.where((F.col("before") <= max_count) & (F.col("before") + F.col("added") > max_count))
+    minutes = _first_beyond(by_minute, crossing.select("community", "before"), max_count)
+    within = (rows.select("community", "received_at", minute).join(minutes.select("community", "at"), ["community", "at"], "left_semi")
+              .groupBy("community", F.col("received_at").alias("at")).agg(F.count(F.lit(1)).alias("n")))
+    moments = _first_beyond(within, minutes.select("community", "before"), max_count)
+    return summary.join(moments.select("community", F.col("at").alias("crossed_at")), "community", "left")
+
+
 def run_activity(lines: DataFrame, base_counts: DataFrame, out_path: str, checkpoint: str,
                  max_count: int) -> None:
     """Records, per batch, the running count of each community and when it crossed ``max_count``.
 
-    Within a batch lines are ordered by arrival, then file and line number;
-    counts before the batch come from the starting counts plus earlier
+    Counts before the batch come from the starting counts plus earlier
     batches' increments.  Only communities seen in the batch are touched.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         p = dump.parsed(batch).where(F.col("reason").isNull())
         rows = p.select(F.try_variant_get("_v", "$.subreddit", "string").alias("community"),
-                        "received_at", "dump_file", "line_no").where(
-            F.col("community").isNotNull())
+                        "received_at").where(F.col("community").isNotNull()).persist()
         earlier = _earlier_increments(spark, out_path, batch_id)
-        before = (rows.select("community").distinct()
-                  .join(base_counts, "community", "left")
-                  .join(earlier, "community", "left")
-                  .select("community", (F.coalesce("n_comments", F.lit(0))
-                                        + F.coalesce("added", F.lit(0))).alias("before")))
-        w = Window.partitionBy("community").orderBy("received_at", "dump_file", "line_no")
-        running = rows.withColumn("_i", F.row_number().over(w)).join(before, "community")
-        running = running.withColumn("count_after", F.col("before") + F.col("_i"))
-        crossed = running.where((F.col("before") + F.col("_i") - 1 <= max_count)
-                                & (F.col("count_after") > max_count))
-        summary = running.groupBy("community").agg(
-            F.count(F.lit(1)).alias("added"), F.first("before").alias("before"))
-        out = (summary.join(crossed.select("community", F.col("received_at").alias("crossed_at")),
-                            "community", "left")
-               .withColumn("batch_id", F.lit(batch_id).cast("long")))
-        out.write.mode("overwrite").parquet(_batch_dir(out_path, batch_id))
+        known = (base_counts.select("community", "n_comments")
+                 .unionByName(earlier.withColumnRenamed("added", "n_comments"))
+                 .groupBy("community").agg(F.sum("n_comments").alias("before")))
+        (crossings(rows, known, max_count).withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").parquet(_batch_dir(out_path, batch_id)))
+        rows.unpersist()
     _run(lines, checkpoint, handle)
 
 
