@@ -177,6 +177,18 @@ def test_quality_ranks_held_out_documents(spark):
     assert learn_preferences(docs, docs.limit(0).select("doc_id", "label")) is None
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    # Made-up texts; only the ids with the greatest hashes, few among many, have label 0.
+    order = spark.range(20_050).orderBy(F.xxhash64("id"))
+    bad = {r.id for r in order.collect()[-50:]}
+    docs = spark.createDataFrame([(i, f"| {i} | |" if i in bad else f"some plain words {i}", int(i not in bad)) for i in range(20_050)],
+                                 "doc_id long, text string, label int")
+    learned = learn_preferences(docs, docs.select("doc_id", "label"))
+    asked = spark.createDataFrame([(1, "| 7 | |"), (2, "some plain words 7")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in score_quality(asked, learned).collect()}
+    assert scores[1] < 0.5 < scores[2]
+
+
 def test_repeated_lines_match_brute_force(spark):
     def distance(a, b):
         row = list(range(len(b) + 1))

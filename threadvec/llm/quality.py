@@ -8,15 +8,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from threadvec.llm.tables import text_slices, utf8, written
+from threadvec.llm.tables import numbered, probably_in, text_slices, utf8, written
 from threadvec.session import ship_package
 
-SAMPLE = 20_000    # most labelled documents used for learning
-RIVALS = 4         # preference pairs per document of the rarer label
+RIVALS = 4  # preference pairs per document of the rarer label
 SLICE_BYTES = 4 << 20
 ASCII = 128
 WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -44,27 +43,35 @@ def _described(docs: DataFrame, keep: list[str]) -> DataFrame:
     return docs.select("text", *keep).mapInArrow(describe, docs.select(*keep).schema.add("features", ArrayType(DoubleType())))
 
 
-def learn_preferences(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, float, float] | None:
+def _quantiles(scores: DataFrame, n: int, shares: list[float]) -> list[float]:
+    """The exact quantiles of the ``n`` rows of ``scores (doc_id, score)``, between two ranks in proportion."""
+    places = [share * (n - 1) for share in shares]
+    wanted = {int(p) for p in places} | {min(int(p) + 1, n - 1) for p in places}
+    ranked = numbered(scores, [F.col("score"), F.col("doc_id")]).where(F.col("position").isin(*wanted))
+    at = {r.position: r.score for r in ranked.collect()}
+    return [at[int(p)] + (p - int(p)) * (at[min(int(p) + 1, n - 1)] - at[int(p)]) for p in places]
+
+
+def learn_preferences(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float, float] | None:
     """Weights, threshold and scale of a score that ranks documents of label 1 above those of label 0.
 
-    Learns from at most ``sample`` rows of ``labels (doc_id, label)``, chosen by a hash of
-    the id; other labels than 0 and 1 are ignored, and so are repeated ids.  A document beats each of a few rivals of the other
+    Learns from all rows of ``labels (doc_id, label)``; other labels than 0 and 1 are ignored, and
+    so are repeated ids.  A document beats each of a few rivals of the other
     label; the chance of that is the logistic function of the difference of
     their scores, which are linear in :func:`features`.  The threshold is the quantile of
-    the sample's scores at the share of label 0.  Returns ``None`` if a label is missing.
+    the labelled documents' scores at the share of label 0.  Returns ``None`` if a label is missing.
     """
     ship_package(docs.sparkSession)
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    ids = labels.where(F.col("label").isin(0, 1)).select("doc_id", "label").orderBy(*order).limit(sample)
-    chosen = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").dropDuplicates(["doc_id"])
-    rows = written(_described(chosen, ["doc_id", "label"]), "quality-sample")
+    ids = labels.where(F.col("label").isin(0, 1)).select("doc_id", "label").dropDuplicates(["doc_id"])
+    chosen = probably_in(docs.select("doc_id", "text"), "doc_id", ids.select("doc_id"))
+    described = _described(chosen, ["doc_id"]).join(ids, "doc_id").dropDuplicates(["doc_id"])
+    rows = written(numbered(described, order, within="label", out="place"), "quality-features")
     sizes = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(sizes) < 2:
         return None
-    place = F.row_number().over(Window.partitionBy("label").orderBy(*order)) - 1
-    placed = rows.withColumn("place", place)
-    good = placed.where("label = 1").select(F.col("features").alias("good"), F.col("place").alias("a"))
-    bad = placed.where("label = 0").select(F.col("features").alias("bad"), F.col("place").alias("b"))
+    good = rows.where("label = 1").select(F.col("features").alias("good"), F.col("place").alias("a"))
+    bad = rows.where("label = 0").select(F.col("features").alias("bad"), F.col("place").alias("b"))
     n_pairs = RIVALS * max(sizes.values())
     pairs = (rows.sparkSession.range(n_pairs)
              .select((F.col("id") % sizes[1]).alias("a"), (F.xxhash64("id") % sizes[0]).alias("b"), F.col("id"))
@@ -78,8 +85,7 @@ def learn_preferences(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE)
     score = F.aggregate(F.zip_with("features", F.array(*[F.lit(float(w)) for w in weights]), lambda x, w: x * w),
                         F.lit(0.0), lambda total, x: total + x)
     share = sizes[0] / (sizes[0] + sizes[1])
-    scores = rows.select("label", score.alias("score"))
-    threshold, low, high = scores.agg(F.percentile("score", F.array(F.lit(share), F.lit(0.05), F.lit(0.95)))).first()[0]
+    threshold, low, high = _quantiles(rows.select("doc_id", score.alias("score")), sum(sizes.values()), [share, 0.05, 0.95])
     return weights, float(threshold), max(high - low, 1e-9) / 8
 
 
