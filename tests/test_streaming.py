@@ -3,6 +3,8 @@
 import json
 from datetime import date, datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from threadvec.sources import dump
 from threadvec.streaming import jobs
 
@@ -40,3 +42,11 @@ def test_crossings_match_a_plain_count(spark):
                          spark.createDataFrame(list(known.items()), "community string, before long"), max_count)
     assert {r.community: (r.added, r.before, r.crossed_at) for r in got.collect()} == expected
     assert expected["a"][2] and expected["c"][2] and not expected["b"][2] and not expected["new"][2]
+
+
+def test_filters_on_parsed_fields_do_not_parse_lines_again(spark):
+    rows = dump.parsed(spark.createDataFrame([("f", 1, '{"id": "a", "created_utc": 5}', datetime(2025, 4, 1))], dump.DUMP_SCHEMA))
+    created = rows.where("reason is null").select(dump.epoch_time(F.col("_v"), "created_utc").alias("created"), "received_at")
+    late = created.where("created is not null and received_at > created + interval 48 hours")
+    plan = late._jdf.queryExecution().optimizedPlan().toString()
+    assert late.count() == 1 and 1 <= plan.lower().count("parse_json") + plan.count("parseJson") <= 6
