@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import functions as F
 
 from threadvec.sources import dump
-from threadvec.streaming import jobs
+from threadvec.streaming import jobs, merge
 
 
 def test_a_line_from_the_future_makes_no_later_line_late(spark, scratch):
@@ -50,3 +50,23 @@ def test_filters_on_parsed_fields_do_not_parse_lines_again(spark):
     late = created.where("created is not null and received_at > created + interval 48 hours")
     plan = late._jdf.queryExecution().optimizedPlan().toString()
     assert late.count() == 1 and 1 <= plan.lower().count("parse_json") + plan.count("parseJson") <= 6
+
+
+def test_merging_orders_only_arriving_ids(spark, scratch):
+    # Made-up comments: one changes, one arrives again unchanged, one is new and one does not arrive.
+    def rows(*found):
+        made = spark.createDataFrame(found, "id string, body string, at long")
+        return made.select(*[(F.timestamp_seconds("at") if c == "retrieved_on" else F.col(c) if c in made.columns else F.lit(None)
+                              ).cast(t).alias(c) for c, t in (f.split() for f in merge.COMMENT_SCHEMA.split(", "))])
+
+    table = merge.comment_table(f"{scratch}/comments")
+    merge.start(table, rows(("a", "old", 1), ("b", "same", 1), ("c", "kept", 1)))
+    for version, body in ((1, "new"), (2, "newer")):
+        arrivals = rows(("a", body, version + 1), ("b", "same", 1), ("d", "added", 1))
+        known = merge.known_versions(table, arrivals, version, ["id", "body"])
+        plan = known._jdf.queryExecution().optimizedPlan().toString()
+        assert version == 1 or plan.index("Aggregate") < plan.index("LeftSemi")  # other ids are gone before
+        merge.merge_rows(table, arrivals, version)
+    written = {name: spark.read.parquet(f"{scratch}/comments/{name}").count() for name in table.folders(spark).values()}
+    assert sorted(written.values()) == [1, 2, 3]
+    assert {(r.id, r.body) for r in table.read(spark).collect()} == {("a", "newer"), ("b", "same"), ("c", "kept"), ("d", "added")}
