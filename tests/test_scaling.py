@@ -17,3 +17,12 @@ def test_word_vectors_are_not_shuffled_with_the_words_of_an_author(spark):
     assert plan.index("BroadcastHashJoin") < plan.index("Exchange hashpartitioning")
     assert {r.author: [(w.word, w.vector) for w in r.words] for r in found.collect()} == {
         "a": [("x", [pytest.approx(2 / 3), 0.0]), ("y", [0.0, pytest.approx(2 / 3)])], "b": [("y", [0.0, 2.0])]}
+
+
+def test_lines_that_lie_together_are_parsed_by_several_tasks(spark):
+    lines = spark.range(0, 9000, 1, 1).select(F.col("id").cast("string").alias("line"))
+    spread = dump.spread_lines(lines)
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 2 * min(sizes)
+    assert spread.distinct().count() == 9000
+    assert dump.spread_lines(lines.limit(0)).count() == 0
