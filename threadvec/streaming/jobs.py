@@ -35,7 +35,7 @@ def _run(stream: DataFrame, checkpoint: str, handle) -> None:
 def run_ingest(lines: DataFrame, table_path: str, quarantine_path: str, checkpoint: str) -> None:
     """Converts arriving lines: good rows to the comment table, bad lines to quarantine."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = dump.parsed(batch).persist()
+        parsed = dump.parsed(dump.spread_lines(batch)).persist()
         good = dump.to_comments(parsed.where(F.col("reason").isNull()), keep_extra=True)
         good.write.mode("overwrite").parquet(_batch_dir(table_path, batch_id))
         bad = parsed.where(F.col("reason").isNotNull()).select("dump_file", "line_no", "reason",
