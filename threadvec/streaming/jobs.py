@@ -152,7 +152,7 @@ def run_activity(lines: DataFrame, base_counts: DataFrame, out_path: str, checkp
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        p = dump.parsed(batch).where(F.col("reason").isNull())
+        p = dump.parsed(dump.spread_lines(batch)).where(F.col("reason").isNull())
         rows = p.select(F.try_variant_get("_v", "$.subreddit", "string").alias("community"),
                         "received_at").where(F.col("community").isNotNull()).persist()
         earlier = _earlier_increments(spark, out_path, batch_id)
