@@ -19,6 +19,20 @@ def test_word_vectors_are_not_shuffled_with_the_words_of_an_author(spark):
         "a": [("x", [pytest.approx(2 / 3), 0.0]), ("y", [0.0, pytest.approx(2 / 3)])], "b": [("y", [0.0, 2.0])]}
 
 
+@pytest.mark.parametrize("max_broadcast", [100, 0])
+def test_current_rows_equal_the_latest_of_every_id(spark, max_broadcast):
+    ids = ["once", "twice", "twice", "same", "same", None, None, "other"]
+    rows = spark.createDataFrame([(i, n // 5, f"text {n // 5}") for n, i in enumerate(ids)], "id string, score int, body string")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in spark.createDataFrame([], merge.COMMENT_SCHEMA).schema
+               if f.name not in rows.columns]
+    comments = rows.select("*", *missing)
+    found = merge.current_rows(comments, max_broadcast)
+    assert found.count() == 5
+    assert sorted(map(str, found.collect())) == sorted(map(str, latest_by_id(comments, dump.COMMENT_COLUMNS).collect()))
+    # Comparing whole rows is left to the ids that repeat.
+    assert ("LeftAnti" in found._jdf.queryExecution().optimizedPlan().toString()) == (max_broadcast > 0)
+
+
 def test_lines_that_lie_together_are_parsed_by_several_tasks(spark):
     lines = spark.range(0, 9000, 1, 1).select(F.col("id").cast("string").alias("line"))
     spread = dump.spread_lines(lines)
