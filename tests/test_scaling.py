@@ -40,3 +40,16 @@ def test_lines_that_lie_together_are_parsed_by_several_tasks(spark):
     assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 2 * min(sizes)
     assert spread.distinct().count() == 9000
     assert dump.spread_lines(lines.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("train", [lambda rows: training.train(rows, 3, 2)[1].count()])
+def test_token_lists_are_made_once_for_training(spark, train):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def tokens(n):
+        made.add(1)
+        return [f"word{n % 3}", f"word{n % 4}", "common"]
+
+    assert train(spark.range(40).select(tokens("id").alias("filtered"))) == 5
+    assert made.value == 40
