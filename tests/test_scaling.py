@@ -42,7 +42,8 @@ def test_lines_that_lie_together_are_parsed_by_several_tasks(spark):
     assert dump.spread_lines(lines.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("train", [lambda rows: training.train(rows, 3, 2)[1].count()])
+@pytest.mark.parametrize("train", [lambda rows: training.train(rows, 3, 2)[1].count(),
+                                   lambda rows: cooccurrence.train_vectors(rows, 2, 3).count()])
 def test_token_lists_are_made_once_for_training(spark, train):
     made = spark.sparkContext.accumulator(0)
 
