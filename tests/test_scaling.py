@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from threadvec.operators import cooccurrence, embedding, explain, training
+from threadvec.operators import cooccurrence, embedding, explain, serving, training
 from threadvec.operators.dedupe import latest_by_id
+from threadvec.plans import versions
 from threadvec.sources import dump
 from threadvec.streaming import merge
 
@@ -54,3 +55,29 @@ def test_token_lists_are_made_once_for_training(spark, train):
 
     assert train(spark.range(40).select(tokens("id").alias("filtered"))) == 5
     assert made.value == 40
+
+
+@pytest.mark.parametrize("max_broadcast", [100, 0])
+def test_unchanged_rows_of_a_table_with_versions_are_not_shuffled(spark, scratch, monkeypatch, max_broadcast):
+    monkeypatch.setattr(versions, "MAX_BROADCAST_KEYS", max_broadcast)
+    table = versions.VersionedTable(f"{scratch}/t", ("k",), "k string, v string")
+    for version, rows in enumerate([[("a", "old"), ("b", "kept"), (None, "old"), ("c", "old")], [("a", "new"), ("d", "old"), ("c", "gone")],
+                                    [(None, "new"), ("d", "new")]]):
+        table.write(spark.createDataFrame(rows, table.schema), version, full=version == 0, removed="v = 'gone'")
+        found = table.read(spark)
+        if version == 1:
+            assert ("Aggregate" in found._jdf.queryExecution().optimizedPlan().toString()) == (max_broadcast == 0)
+            assert sorted(r.v for r in found.collect()) == ["kept", "new", "old", "old"]
+    assert {r.k: r.v for r in found.collect()} == {"a": "new", "b": "kept", None: "new", "d": "new"}
+
+
+def test_lists_stay_where_they_are_when_spellings_share_a_key(spark):
+    lists = spark.createDataFrame([("author", "Ann", [("x", 0.5)]), ("author", "ann", [("y", 0.5)]), ("author", "BOB", []), ("author", "bob", [("x", 0.1)]),
+                                   ("subreddit", "ann", [("z", 1.0)])], "kind string, key string, recs array<struct<community: string, similarity: double>>")
+    records = serving.serving_records(lists)
+    assert "Aggregate" not in records._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, records.collect())) == [("author", "ann", "Ann", 1, '[["x", 0.5]]'), ("author", "bob", "bob", 1, '[["x", 0.1]]'),
+                                                     ("subreddit", "ann", "ann", 1, '[["z", 1.0]]')]
+    # A smaller spelling keeps the key even if its own list is not among these.
+    known = serving.serving_records(lists.where("key = 'bob'"), known=lists.select("kind", "key"))
+    assert known.count() == 0
