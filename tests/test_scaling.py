@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from threadvec.operators import cooccurrence, embedding, explain, serving, training
 from threadvec.operators.dedupe import latest_by_id
-from threadvec.plans import versions
+from threadvec.plans import incremental, versions
 from threadvec.sources import dump
 from threadvec.streaming import merge
 
@@ -81,3 +81,14 @@ def test_lists_stay_where_they_are_when_spellings_share_a_key(spark):
     # A smaller spelling keeps the key even if its own list is not among these.
     known = serving.serving_records(lists.where("key = 'bob'"), known=lists.select("kind", "key"))
     assert known.count() == 0
+
+
+def test_old_and_new_versions_come_from_one_shuffle_of_their_rows(spark):
+    schema = "id string, author string, subreddit string, body string, retrieved_on timestamp, source_file string, score int"
+    def row(name, body, score):
+        return name, "ann", None, body, None, "f", score
+    current = spark.createDataFrame([row("a", "old", 1), row("b", "same", 1), row("c", "later", 5), row("d", "kept", 1)], schema)
+    arrivals = spark.createDataFrame([row("a", "new", 2), row("b", "same", 1), row("c", "late", 4), row("e", "first", 1), row("e", "second", 2)], schema)
+    changed = incremental.changed_versions(current, arrivals)
+    assert sorted((r.body, r.sign) for r in changed.collect()) == [("new", 1), ("old", -1), ("second", 1)]
+    assert changed._jdf.queryExecution().optimizedPlan().toString().count("max(") == 2
