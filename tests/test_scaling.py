@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from threadvec.operators import cooccurrence, embedding, explain, serving, training
 from threadvec.operators.dedupe import latest_by_id
-from threadvec.plans import incremental, versions
+from threadvec.plans import incremental, pipeline, queries, versions
 from threadvec.sources import dump
 from threadvec.streaming import merge
 
@@ -92,3 +92,35 @@ def test_old_and_new_versions_come_from_one_shuffle_of_their_rows(spark):
     changed = incremental.changed_versions(current, arrivals)
     assert sorted((r.body, r.sign) for r in changed.collect()) == [("new", 1), ("old", -1), ("second", 1)]
     assert changed._jdf.queryExecution().optimizedPlan().toString().count("max(") == 2
+
+
+def test_both_states_of_comments_come_from_one_comparison(spark):
+    # Made-up comments: unchanged, replaced, new, arriving late with an older version, repeated, and without an id.
+    rows = spark.createDataFrame([("same", 1, "a", False), ("changed", 1, "b", False), ("changed", 2, "c", True), ("new", 1, "d", True),
+                                  ("older", 5, "e", False), ("older", 4, "f", True), ("again", 1, "g", False), ("again", 1, "g", True),
+                                  (None, 1, None, False), (None, None, "h", True)], "id string, score int, body string, later boolean")
+    rows = rows.select("*", F.lit("s").alias("source_file"), F.lit(None).cast("timestamp").alias("retrieved_on"))
+    columns = ["id", "score", "body"]
+    found = latest_by_id(rows, columns, later="later")
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    for state, part in (("before", rows.where("not later")), ("after", rows)):
+        assert sorted(map(str, found.where(state).select(*columns).collect())) == sorted(map(str, latest_by_id(part, columns).collect()))
+    assert found.count() == 7  # only the changed comment comes twice
+
+
+def test_ranked_lists_are_compared_without_shuffling_them(spark):
+    schema = "namespace string, key string, source_name string, n_items int, value string, names array<string>"
+    old = [("author", key, key, 1, '[["x", 0.5]]', ["x"]) for key in ("same", "moved", "gone", None)]
+    new = [("author", key, key, 1, f'[["{name}", 0.4]]', [name]) for key, name in (("same", "x"), ("moved", "y"), ("new", "x"), (None, "x"))]
+    changed = serving.changed_records(spark.createDataFrame(old, schema), spark.createDataFrame(new, schema))
+    assert "hashpartitioning" not in changed._jdf.queryExecution().executedPlan().toString()
+    assert sorted((str(r.key), r.n_items, r.value) for r in changed.collect()) == [
+        ("None", 0, "[]"), ("None", 1, '[["x", 0.4]]'), ("gone", 0, "[]"), ("moved", 1, '[["y", 0.4]]'), ("new", 1, '[["x", 0.4]]')]
+
+
+def test_unchanged_comments_are_summed_once_for_both_states(spark, small_dir, monkeypatch):
+    summed = []
+    build = pipeline.build_profiles
+    monkeypatch.setattr(pipeline, "build_profiles", lambda rows, *rest: summed.append(rows.count()) or build(rows, *rest))
+    assert queries.publish_delta_records(spark, small_dir).count() > 0
+    assert min(summed) < max(summed) / 4

publish_delta_records: compare and sum unchanged comments once

Symptom: Publishing changed lists parsed, compared and summed every comment twice, and shuffled whole lists to find those that changed.
Evidence: On 0.11 GB it read 8.2 million rows, shuffled 850 MB and was stopped at 0.77 GB of disk. Two comparisons of all comments shuffled 174 MB each, two sums of their words 103 MB each, and the comparison of lists 219 MB.
Fix: One shuffle finds the current comments of both states. Words of the earlier state are summed again only where an author's comments in a community changed. Lists are compared by digest and stay where they are.
Effect: at 1 GB of input CPU 1821 -> 1568 s, shuffle 8.54 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 9.52 -> 9.05 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 9026 -> 5603 s, shuffle 53.95 -> 23.71 GB, spill 0.00 -> 0.00 GB, read 55.27 -> 52.46 GB, longest task 44 -> 35 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 2338 -> 1352 s, shuffle 8.19 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 9.24 -> 8.75 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -801,21 +801,35 @@ def publish_delta_records(spark: SparkSession, data_dir: str, last_publish: date
     if last_publish is None:
         newest = lines.agg(F.max("received_at").alias("at")).first().at
         last_publish = newest - timedelta(hours=24) if newest else datetime(1970, 1, 1)
-    received = dump.convert(lines.where(F.col("received_at") <= F.lit(last_publish)))
     stop, vectors = _stop_words(spark, data_dir), tables.word_vectors(spark, data_dir)
 
     # What decides which version of a comment is current, and what profiles are made of.
     needed = ["id", "author", "subreddit", "body", "retrieved_on", "source_file", "score"]
 
-    def records(arrivals: DataFrame) -> DataFrame:
-        rows = _comments(spark, data_dir, needed).unionByName(arrivals.select(*needed))
-        current = pipeline.cut_lineage(latest_by_id(rows, needed).select("author", "subreddit", "body"))
-        p = pipeline.build_profiles(pipeline.usable_rows(current, stop), vectors)
-        inactive = activity.inactive_communities(activity.community_counts(current), max_count)
+    # Each comment is parsed and compared once for both states.
+    published = F.coalesce(F.col("received_at") <= F.lit(last_publish), F.lit(False))
+    arrivals = dump.convert(lines, keep=("received_at",)).select(*needed, (~published).alias("later"))
+    rows = _comments(spark, data_dir, needed).withColumn("later", F.lit(False)).unionByName(arrivals)
+    current = pipeline.cut_lineage(latest_by_id(rows, needed, later="later").select("author", "subreddit", "body", "before", "after"))
+
+    def profiles(comments: DataFrame) -> pipeline.Profiles:
+        return pipeline.build_profiles(pipeline.usable_rows(comments, stop), vectors)
+
+    # The words of the earlier comments are summed again only where an author's comments in a community changed.
+    new = profiles(current.where("after"))
+    changed_pairs = current.where("before != after").select(F.col("author").alias("_author"), F.col("subreddit").alias("_subreddit")).distinct()
+    touched = embedding.sized_for_broadcast(pipeline.cut_lineage(changed_pairs, "changed_pairs"), serving.MAX_BROADCAST_NAMES)
+    same_pair = F.col("author").eqNullSafe(F.col("_author")) & F.col("subreddit").eqNullSafe(F.col("_subreddit"))
+    summed_again = profiles(current.where("before").join(touched, same_pair, "left_semi")).pairs
+    old = pipeline.Profiles(new.pairs.join(touched, same_pair, "left_anti").unionByName(summed_again))
+
+    def records(p: pipeline.Profiles, state: str) -> DataFrame:
+        # Written, as the search reads it twice.
+        inactive = pipeline.cut_lineage(activity.inactive_communities(activity.community_counts(current.where(state)), max_count), "inactive")
         lists = pipeline.cut_lineage(jobs.search_keys(p.authors, p.communities, inactive, k), "lists")
         return serving.serving_records(lists, with_names=True)
 
-    changed = pipeline.cut_lineage(serving.changed_records(records(received), records(dump.convert(lines))), "changed_records")
+    changed = pipeline.cut_lineage(serving.changed_records(records(old, "before"), records(new, "after")), "changed_records")
     serving.deliver(changed, scratch_path(spark, "puts"), make_client, names)
     return changed
 

@@ -118,8 +118,11 @@ def _edited(v: Column, line: Column) -> Column:
             .otherwise(F.to_json(F.try_variant_get(v, "$.edited", "variant"))))
 
 
-def to_comments(good: DataFrame, keep_extra: bool = False) -> DataFrame:
-    """Comment rows from parsed good lines (``_v`` present, ``reason`` null)."""
+def to_comments(good: DataFrame, keep_extra: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Comment rows from parsed good lines (``_v`` present, ``reason`` null).
+
+    ``keep`` names columns of the lines to keep.
+    """
     v = F.col("_v")
     cols = {name: F.try_variant_get(v, f"$.{name}", "string").alias(name) for name in TEXT_FIELDS}
     for name in TIME_FIELDS:
@@ -135,13 +138,13 @@ def to_comments(good: DataFrame, keep_extra: bool = False) -> DataFrame:
         declared = F.array(*[F.lit(f) for f in DECLARED_FIELDS])
         extra = F.map_filter(everything, lambda k, _: ~F.array_contains(declared, k))
         out.append(extra.alias("extra_fields"))
-    return good.select(*out)
+    return good.select(*out, *keep)
 
 
-def convert(lines: DataFrame, keep_extra: bool = False) -> DataFrame:
+def convert(lines: DataFrame, keep_extra: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Comment rows of the good lines, one per line, repeated lines included."""
     p = parsed(lines)
-    return to_comments(p.where(F.col("reason").isNull()), keep_extra)
+    return to_comments(p.where(F.col("reason").isNull()), keep_extra, keep)
 
 
 def list_dump_files(lines: DataFrame) -> DataFrame:
