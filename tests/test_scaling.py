@@ -124,3 +124,17 @@ def test_unchanged_comments_are_summed_once_for_both_states(spark, small_dir, mo
     monkeypatch.setattr(pipeline, "build_profiles", lambda rows, *rest: summed.append(rows.count()) or build(rows, *rest))
     assert queries.publish_delta_records(spark, small_dir).count() > 0
     assert min(summed) < max(summed) / 4
+
+
+def test_an_update_reads_only_the_profiles_it_changes(spark, scratch, monkeypatch):
+    # Made-up profiles: one changes, one gets a change of nothing, one is new, one loses its last comment and one is not named.
+    table = incremental.profile_table(f"{scratch}/profiles")
+    table.write(spark.createDataFrame([("author", name, [1.0], 1, 1) for name in "abcd"], table.schema), 0, full=True)
+    delta = spark.createDataFrame([("author", "a", 1, 1, 0.5), ("author", "b", 0, 0, 0.0), ("author", "c", -1, -1, -1.0),
+                                   ("community", "a", 1, 1, 2.0)], "kind string, name string, n_comments long, n_nonzero long, v0 double")
+    read, found = versions.VersionedTable.read, []
+    monkeypatch.setattr(versions.VersionedTable, "read", lambda *args, **options: found.append(read(*args, **options)) or found[-1])
+    incremental.update(table, delta, 1, dim=1)
+    assert sorted(r.name for r in found[0].collect()) == ["a", "c"]
+    assert sorted((r.kind, r.name, r.vector, r.n_comments) for r in table.read(spark).collect()) == [
+        ("author", "a", [1.5], 2), ("author", "b", [1.0], 1), ("author", "d", [1.0], 1), ("community", "a", [2.0], 1)]
